@@ -72,8 +72,13 @@ def decimal_amount(value: Column, precision: int = 16, scale: int = 2) -> Column
 
 
 def value_text(value: Column) -> Column:
-    """Text of a present scalar (strings unquoted); null for missing or JSON null."""
-    return F.when(is_present(value), as_text(value))
+    """Text of a present value (strings unquoted); null for missing or JSON null."""
+    return as_text(value)
+
+
+def text_at(parsed: Column, path: str) -> Column:
+    """Text of the value at ``path``; null when missing or JSON null."""
+    return F.try_variant_get(parsed, path, "string")
 
 
 def to_message(*cols) -> Column:

@@ -42,17 +42,18 @@ def decode(app_log: DataFrame) -> DataFrame:
     null). Rejected messages have null fields. Redelivered copies are kept;
     see :func:`distinct_messages`.
 
-    The message is parsed once, inside one struct that ``inline`` unpacks:
-    filters on the decoded fields then stay above the parse instead of being
-    pushed below it and parsing the message a second time.
+    The message is parsed once, in a projection below an ``inline`` that
+    unpacks the decoded fields: filters on those fields then stay above the
+    parse instead of being pushed below it and parsing the message again.
     """
-    pv = J.parse(F.col("value"))
+    parsed = app_log.select(*app_log.columns, J.parse(F.col("value")).alias("_v"))
+    pv = F.col("_v")
     fields = [J.is_object_text(F.col("value"), pv).alias("_is_obj")]
     fields.append(J.string_field(J.field(pv, "$.common.mid")).alias("_mid"))
     fields.append(J.whole_number(J.field(pv, "$.ts")).alias("_ts"))
-    fields += [J.value_text(J.field(pv, f"$.common.{name}")).alias(f"_{name}") for name in COMMON_FIELDS[1:]]
+    fields += [J.text_at(pv, f"$.common.{name}").alias(f"_{name}") for name in COMMON_FIELDS[1:]]
     fields.append(J.is_present(J.field(pv, "$.start")).alias("_start"))
-    unpacked = app_log.select(*app_log.columns, F.inline(F.array(F.struct(*fields))))
+    unpacked = parsed.select(*app_log.columns, F.inline(F.array(F.struct(*fields))))
     reason = (
         F.when(~F.col("_is_obj"), F.lit(NOT_JSON))
         .when(F.col("_mid").isNull(), F.lit(NO_MID))
@@ -114,9 +115,10 @@ def routed(app_log: DataFrame) -> DataFrame:
 
 def time_parts(app_log: DataFrame) -> DataFrame:
     """msg_offset, ts, and UTC ``dt`` and two-digit ``hr`` of each message with a readable ts."""
-    pv = J.parse(F.col("value"))
+    parsed = distinct_messages(app_log).select("msg_offset", "value", J.parse(F.col("value")).alias("_v"))
+    pv = F.col("_v")
     ts = F.when(J.is_object_text(F.col("value"), pv), J.whole_number(J.field(pv, "$.ts")))
-    msgs = distinct_messages(app_log).select("msg_offset", F.inline(F.array(F.struct(ts.alias("ts")))))
+    msgs = parsed.select("msg_offset", F.inline(F.array(F.struct(ts.alias("ts")))))
     readable = msgs.filter(F.col("ts").isNotNull())
     return readable.select("msg_offset", "ts", epoch_ms_date(F.col("ts")).alias("dt"), epoch_ms_hour(F.col("ts")).alias("hr"))
 
