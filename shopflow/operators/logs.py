@@ -140,28 +140,32 @@ def start_logs(app_log: DataFrame) -> DataFrame:
     )
 
 
-def _pick_per_device_day(starts: DataFrame, order_cols, use_max: bool) -> DataFrame:
-    values = [c for c in DAU_COLUMNS if c not in ("dt", "mid")]
+def pick_per_device_day(starts: DataFrame, order_cols, use_max: bool = False, keep_offset: bool = False) -> DataFrame:
+    """One start log per (dt, mid): the smallest (or largest) by ``order_cols``.
+
+    A single aggregation keyed on (dt, mid), combined map-side, so a device
+    sending a large share of all logs costs one row per task before the shuffle.
+    """
+    values = ["uid", "ar", "ch", "vc", "hr", "mi", "ts", "msg_offset"]
     key = F.struct(*[F.col(c) for c in order_cols])
     row = F.struct(*[F.col(c) for c in values])
     pick = (F.max_by if use_max else F.min_by)(row, key).alias("_row")
     picked = starts.groupBy("dt", "mid").agg(pick)
-    return picked.select("mid", *[F.col(f"_row.{c}").alias(c) for c in ("uid", "ar", "ch", "vc")], "dt",
-                         F.col("_row.hr").alias("hr"), F.col("_row.mi").alias("mi"), F.col("_row.ts").alias("ts"))
+    out = [F.col("mid"), *[F.col(f"_row.{c}").alias(c) for c in ("uid", "ar", "ch", "vc")], F.col("dt")]
+    out += [F.col(f"_row.{c}").alias(c) for c in ("hr", "mi", "ts")]
+    if keep_offset:
+        out.append(F.col("_row.msg_offset").alias("msg_offset"))
+    return picked.select(*out)
 
 
 def daily_active(app_log: DataFrame) -> DataFrame:
-    """One row per (dt, mid): the device's earliest start log of the UTC day (ties by offset).
-
-    A single aggregation keyed on (dt, mid), combined map-side, so a device
-    sending a large share of all logs costs one row per task before the shuffle.
-    """
-    return _pick_per_device_day(start_logs(app_log), ("ts", "msg_offset"), use_max=False)
+    """One row per (dt, mid): the device's earliest start log of the UTC day (ties by offset)."""
+    return pick_per_device_day(start_logs(app_log), ("ts", "msg_offset"), use_max=False)
 
 
 def latest_start_per_day(app_log: DataFrame) -> DataFrame:
     """One row per (dt, mid): the start log with the largest offset (a keyed daily overwrite)."""
-    return _pick_per_device_day(start_logs(app_log), ("msg_offset",), use_max=True)
+    return pick_per_device_day(start_logs(app_log), ("msg_offset",), use_max=True)
 
 
 def new_devices(app_log: DataFrame) -> DataFrame:
@@ -180,7 +184,7 @@ def dau_total(app_log: DataFrame, day) -> DataFrame:
 def dau_by_hour(app_log: DataFrame, day) -> DataFrame:
     """Active devices of ``day`` by the hour of each device's first start log."""
     d = F.to_date(F.lit(str(day)))
-    firsts = _pick_per_device_day(start_logs(app_log).filter(F.col("dt") == d), ("ts", "msg_offset"), use_max=False)
+    firsts = pick_per_device_day(start_logs(app_log).filter(F.col("dt") == d), ("ts", "msg_offset"), use_max=False)
     return firsts.groupBy("hr").agg(F.count(F.lit(1)).alias("dau"))
 
 

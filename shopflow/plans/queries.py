@@ -68,6 +68,13 @@ def latest_start_per_device_day(spark: SparkSession, folder: str) -> DataFrame:
     return logs.latest_start_per_day(_wh(spark, folder).raw.app_log)
 
 
+def topic_from_offsets(spark: SparkSession, folder: str, start=None) -> DataFrame:
+    """Stored log messages from per-partition starting offsets (left-out partitions start at the latest)."""
+    from shopflow.sources.topic import from_offsets
+
+    return from_offsets(_wh(spark, folder).raw.app_log, defaults.TOPIC_START_OFFSETS if start is None else start)
+
+
 # ---- change feeds ----------------------------------------------------------------
 
 
