@@ -376,3 +376,54 @@ def brand_stat_job(spark: SparkSession, folder: str, out: str = None, as_of=defa
 def committed_brand_series(series: CommittedSeries) -> DataFrame:
     """The committed brand deltas summed per (stat_time, tm_id, tm_name)."""
     return series.read().groupBy("stat_time", "tm_id", "tm_name").agg(F.sum("amount").cast(reports.SUM_TYPE).alias("amount"))
+
+
+# ---- the daily run ---------------------------------------------------------------
+
+
+def warehouse_daily_run(spark: SparkSession, folder: str, out: str = None, day=defaults.REPORT_DAY, as_of=defaults.AS_OF) -> DataFrame:
+    """Bring every warehouse table up to date for ``day`` in one run.
+
+    Logs (routing, archive, DAU), change routing, the six dimensions, enriched
+    orders and lines, the wide fact, the brand series, and the day's reports
+    are written under ``out``. Each step is incremental where its input has a
+    position, so running again for the next day only adds the new input.
+    Returns one row per written table with its row count read back.
+    """
+    prepare(spark)
+    out = _out(spark, out, "daily-run")
+    counts = []
+
+    def keep(name, df):
+        counts.append((name, df.count()))
+
+    keep("log_routes", log_collect_job(spark, folder, f"{out}/logs"))
+    keep("dau", dau_job(spark, folder, f"{out}/dau"))
+    keep("ods_changes", maxwell_route_job(spark, folder, f"{out}/changes"))
+    keep("ods_batch_changes", canal_route_job(spark, folder, f"{out}/batch_changes"))
+    keep("dim_province", dim_province_job(spark, folder, f"{out}/dim_province"))
+    keep("dim_category", dim_category_job(spark, folder, f"{out}/dim_category"))
+    keep("dim_trademark", dim_trademark_job(spark, folder, f"{out}/dim_trademark"))
+    keep("dim_spu", dim_spu_job(spark, folder, f"{out}/dim_spu"))
+    keep("dim_user", dim_user_job(spark, folder, f"{out}/dim_user", as_of))
+    keep("dim_sku", dim_sku_job(spark, folder, f"{out}/dim_sku"))
+    keep("orders", order_info_job(spark, folder, f"{out}/orders", as_of))
+    keep("lines", order_detail_job(spark, folder, f"{out}/lines"))
+    wide = order_wide_job(spark, folder, f"{out}/wide", as_of)
+    keep("order_wide", wide)
+    series = CommittedSeries(spark, f"{out}/brand_series")
+    series.commit(reports.brand_stat(wide), 0, _max(wide, "order_detail_id"))
+    keep("brand_series", committed_brand_series(series))
+    dau_rows = dau_table(spark, f"{out}/dau").read()
+    day_reports = {
+        "gmv_by_hour": reports.gmv_by_hour(wide, day),
+        "dau_by_hour": dau_rows.filter(F.col("dt") == F.to_date(F.lit(str(day)))).groupBy("hr").count(),
+        "kpi_summary": reports.kpi_summary(
+            dau_rows.filter(F.col("dt") == F.to_date(F.lit(str(day)))).agg(F.count(F.lit(1)).alias("dau")),
+            reports.gmv_total(wide, day),
+        ),
+    }
+    for name, df in day_reports.items():
+        df.write.mode("overwrite").parquet(f"{out}/reports/{name}/dt={day}")
+        keep(name, spark.read.parquet(f"{out}/reports/{name}/dt={day}"))
+    return spark.createDataFrame(counts, "table string, rows long")
