@@ -35,14 +35,24 @@ FIRST = "1"
 NOT_FIRST = "0"
 
 
+def distinct_copies(df: DataFrame, key: str) -> DataFrame:
+    """Drop redelivered copies (identical rows), hash-partitioned by ``key``.
+
+    A hash aggregation over whole rows, clustered by the key's partitioning:
+    one shuffle, no sort, and the output stays partitioned by ``key`` for the
+    joins and windows that follow.
+    """
+    return df.repartition(key).distinct()
+
+
 def distinct_orders(order_info: DataFrame) -> DataFrame:
     """One row per order id (redelivered headers are identical copies)."""
-    return order_info.dropDuplicates(["id"])
+    return distinct_copies(order_info, "id")
 
 
 def distinct_lines(order_detail: DataFrame) -> DataFrame:
     """One row per line id (redelivered lines are identical copies)."""
-    return order_detail.dropDuplicates(["id"])
+    return distinct_copies(order_detail, "id")
 
 
 def order_time_parts(orders: DataFrame) -> DataFrame:
@@ -148,7 +158,7 @@ def enrich_orders(order_info: DataFrame, provinces: DataFrame, users: DataFrame)
     # Copies of a header are identical and get identical attributes, so they
     # are dropped after the buyer join; the result is then hash-partitioned
     # by order id, as the join with the lines wants it.
-    enriched = add_province(order_time_parts(flagged.dropDuplicates(["id"])), provinces)
+    enriched = add_province(order_time_parts(distinct_copies(flagged, "id")), provinces)
     return enriched.select(
         *ORDER_COLUMNS,
         "create_date",
@@ -186,11 +196,11 @@ def enrich_lines(order_detail: DataFrame, skus: DataFrame) -> DataFrame:
 def lines_by_order(order_detail: DataFrame) -> DataFrame:
     """Distinct lines, hash-partitioned by ``order_id``.
 
-    Copies of a line are identical, so deduplicating on ``(order_id, id)``
-    equals deduplicating on ``id``; that grouping is satisfied by the order-id
-    partitioning, which the header join and the allocation window reuse.
+    Copies of a line are identical rows, so whole-row distinct within the
+    order-id partitioning removes them; the header join and the allocation
+    window reuse that partitioning.
     """
-    return order_detail.repartition("order_id").dropDuplicates(["order_id", "id"])
+    return distinct_copies(order_detail, "order_id")
 
 
 def join_headers(lines: DataFrame, headers: DataFrame, header_columns) -> DataFrame:

@@ -10,6 +10,8 @@ changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,7 +86,7 @@ def log_collect_job(spark: SparkSession, folder: str, out: str = None) -> DataFr
     archive.archive_lines(batch.select("value", "archive_dt"), f"{out}/archive/run_id={run}")
     top = _max(batch, "msg_offset")
     progress.record(run, top if top is not None else last)
-    return spark.read.parquet(f"{out}/routed").dropDuplicates(["msg_offset"]).select("msg_offset", "route", "archive_dt")
+    return spark.read.parquet(f"{out}/routed").select("msg_offset", "route", "archive_dt").distinct()
 
 
 def log_archive(spark: SparkSession, folder: str, out: str = None) -> DataFrame:
@@ -147,7 +149,10 @@ def daily_keyed_sink(spark: SparkSession, folder: str, out: str = None, batches:
     """
     prepare(spark)
     out = _out(spark, out, "daily-keyed")
-    starts = logs.start_logs(Tables(spark, folder).app_log)
+    # Start logs are decoded once into a staging table that every batch reads.
+    staging = f"{out}/staging/starts-{uuid.uuid4().hex[:12]}"
+    logs.start_logs(Tables(spark, folder).app_log).write.parquet(staging)
+    starts = spark.read.parquet(staging)
     table = KeyedTable(spark, f"{out}/collections", ["dt", "mid"], ["msg_offset"], partition="dt")
     bounds = starts.agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi")).collect()[0]
     if bounds["lo"] is not None:
@@ -174,7 +179,7 @@ def maxwell_route_job(spark: SparkSession, folder: str, out: str = None) -> Data
     batch = spark.read.parquet(f"{out}/topics").filter(F.col("batch_id") == run)
     top = _max(batch, "seq")
     progress.record(run, top if top is not None else last)
-    return spark.read.parquet(f"{out}/topics").dropDuplicates(["seq"]).select("seq", "topic", "value")
+    return spark.read.parquet(f"{out}/topics").select("seq", "topic", "value").distinct()
 
 
 def canal_route_job(spark: SparkSession, folder: str, out: str = None) -> DataFrame:
@@ -194,7 +199,7 @@ def canal_route_job(spark: SparkSession, folder: str, out: str = None) -> DataFr
     batch = spark.read.parquet(f"{out}/topics").filter(F.col("batch_id") == run)
     top = _max(batch, "envelope_id")
     progress.record(run, top if top is not None else last)
-    back = spark.read.parquet(f"{out}/topics").dropDuplicates(["envelope_id", "pos"])
+    back = spark.read.parquet(f"{out}/topics").select("envelope_id", "pos", "topic", "value").distinct()
     return back.select(F.col("envelope_id").alias("batch_id"), F.col("pos").cast("int").alias("pos"), "topic", "value")
 
 
@@ -332,7 +337,7 @@ def order_wide_job(
     skus = dims.dim_sku(r.sku_info, r.spu_info, r.base_trademark, r.base_category3)
     enriched = ords.enrich_orders(r.order_info, dims.dim_province(r.base_province), dims.dim_user(r.user_info, as_of))
     wide = ords.order_wide(enriched, r.order_detail, skus)
-    wide.write.mode("overwrite").partitionBy("dt").parquet(f"{out}/order_wide")
+    wide.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(f"{out}/order_wide")
     stored = spark.read.parquet(f"{out}/order_wide").select(*ords.WIDE_COLUMNS)
     msg = topic.messages(stored, TOPIC_ORDER_WIDE, F.lit(None), F.to_json(F.struct(*stored.columns), MESSAGE_OPTIONS))
     topic.publish(msg, f"{out}/topics", 0)

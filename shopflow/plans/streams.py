@@ -24,7 +24,7 @@ from shopflow.streaming import brands, dau, orders as sorders
 from shopflow.streaming.runner import run_available
 
 # Micro-batches a replay is cut into.
-REPLAY_SEGMENTS = 6
+REPLAY_SEGMENTS = 4
 # State of an order's allocation expires this long after its latest line (event time).
 ALLOCATION_TIMEOUT_MS = 6 * 3600 * 1000
 
@@ -91,9 +91,12 @@ def stream_allocate(spark: SparkSession, folder: str, late: str = defaults.STREA
     prepare(spark)
     out = fresh_folder(spark, "allocate-stream")
     r = Tables(spark, folder)
-    headers = ords.distinct_orders(r.order_info).select(
+    # The header totals are a lookup table of the stream: written once, then
+    # read by every micro-batch's stream-static join.
+    ords.distinct_orders(r.order_info).select(
         F.col("id").alias("_h_id"), "final_total_amount", "original_total_amount"
-    )
+    ).write.parquet(f"{out}/headers")
+    headers = spark.read.parquet(f"{out}/headers")
     stream = _replay(spark, r.order_detail, "arrival_time", f"{out}/lines")
     lines = stream.join(headers, stream["order_id"] == headers["_h_id"], "inner").select(
         F.col("id").alias("order_detail_id"),
@@ -170,27 +173,27 @@ def exactly_once_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_fan_out(spark: SparkSession, folder: str, as_of=defaults.AS_OF) -> DataFrame:
-    """One micro-batch sent to several sinks: orders to buyer state, day index and
-    topic; wide rows to topic. Returns the row count read back from each sink.
+    """Each micro-batch sent to several sinks, computed once (persisted) per batch:
+    enriched orders to buyer state, the per-day order index and the order
+    topic; wide rows to the wide topic and the wide table. Returns the row
+    count read back from each sink.
     """
     prepare(spark)
     out = fresh_folder(spark, "fan-out")
     r = Tables(spark, folder)
-    stream = _replay(spark, r.order_info, "arrival_time", f"{out}/source")
     state = KeyedTable(spark, f"{out}/user_state", ["user_id"], ["first_batch"], lowest_wins=True)
     day_index = KeyedTable(spark, f"{out}/orders", ["create_date", "id"], ["id"], partition="create_date")
-    skus = dims.dim_sku(r.sku_info, r.spu_info, r.base_trademark, r.base_category3)
     provinces = dims.dim_province(r.base_province)
     users = dims.dim_user(r.user_info, as_of)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        orders = batch.dropDuplicates(["id"]).persist()
+    def orders_out(batch: DataFrame, batch_id: int) -> None:
+        orders = batch.dropDuplicates(["id"]).drop("arrival_time").persist()
         try:
             try:
                 known = state.read().filter(F.col("first_batch") < F.lit(batch_id))
             except Exception:
                 known = spark.createDataFrame([], "user_id long, first_order_id long, first_batch long")
-            flagged = sorders.flag_batch_first_orders(orders.drop("arrival_time"), known)
+            flagged = sorders.flag_batch_first_orders(orders, known)
             enriched = ords.add_buyer(ords.add_province(ords.order_time_parts(flagged), provinces), users).persist()
             state.write_batch(
                 enriched.filter(F.col("if_first_order") == F.lit(ords.FIRST)).select(
@@ -204,18 +207,34 @@ def stream_fan_out(spark: SparkSession, folder: str, as_of=defaults.AS_OF) -> Da
                 f"{out}/topics",
                 batch_id,
             )
-            wide = ords.order_wide(enriched, r.order_detail, skus)
-            topic.publish(topic.messages(wide, "DWS_ORDER_WIDE", F.col("order_id"), F.to_json(F.struct(*wide.columns))),
-                          f"{out}/wide_topic", batch_id)
             enriched.unpersist()
         finally:
             orders.unpersist()
 
-    run_available(stream.writeStream.foreachBatch(write), f"{out}/checkpoint")
+    def wide_out(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            topic.publish(
+                topic.messages(rows, "DWS_ORDER_WIDE", F.col("order_id"), F.to_json(F.struct(*rows.columns))),
+                f"{out}/wide_topic",
+                batch_id,
+            )
+            rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("batch_id").parquet(f"{out}/wide_table")
+        finally:
+            rows.unpersist()
+
+    orders = _replay(spark, r.order_info, "arrival_time", f"{out}/orders_source")
+    run_available(orders.writeStream.foreachBatch(orders_out), f"{out}/checkpoint_orders")
+    Warehouse(spark, folder, as_of).wide().write.parquet(f"{out}/wide")
+    wide = _replay(spark, spark.read.parquet(f"{out}/wide"), "order_detail_id", f"{out}/wide_source")
+    run_available(wide.writeStream.foreachBatch(wide_out), f"{out}/checkpoint_wide")
     counts = [
         ("user_state", state.read().count()),
         ("order_day_index", day_index.read().count()),
         ("order_topic", topic.read_topic(spark, f"{out}/topics").distinct().count()),
         ("wide_topic", topic.read_topic(spark, f"{out}/wide_topic").distinct().count()),
+        ("wide_table", spark.read.parquet(f"{out}/wide_table").drop("batch_id").distinct().count()),
     ]
     return spark.createDataFrame(counts, "sink string, rows long")

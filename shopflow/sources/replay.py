@@ -30,7 +30,8 @@ def segment_bounds(table: DataFrame, order: str, segments: int) -> list:
 def write_segments(table: DataFrame, folder: str, order: str, bounds: list, first: int = 0) -> int:
     """Write the rows of each range in ``bounds`` as one segment file, in order.
 
-    Returns the number of segments written; empty ranges write nothing. One
+    Returns the number of segments written (an empty range gives an empty
+    segment, which is an empty micro-batch). One
     task writes a segment, so ``bounds`` should keep segments to a size one
     task handles.
     """
@@ -40,8 +41,6 @@ def write_segments(table: DataFrame, folder: str, order: str, bounds: list, firs
     written = 0
     for i, (lo, hi) in enumerate(bounds):
         part = table.filter((value >= F.lit(lo)) & (value < F.lit(hi)))
-        if part.isEmpty():
-            continue
         part.coalesce(1).sortWithinPartitions(order).write.mode("append").parquet(folder)
         written += 1
     return written
