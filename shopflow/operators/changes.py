@@ -65,15 +65,23 @@ def distinct_changes(binlog: DataFrame) -> DataFrame:
 
 
 def maxwell_filter(binlog: DataFrame) -> DataFrame:
-    """seq, kept and the drop reason of every distinct single-row change."""
+    """seq, kept and the drop reason of every distinct single-row change.
+
+    Copies decide alike, so they are removed after the decision and only the
+    small decision rows are shuffled.
+    """
     reason = drop_reason(binlog)
-    return distinct_changes(binlog).select("seq", reason.isNull().alias("kept"), reason.alias("reason"))
+    return binlog.select("seq", reason.isNull().alias("kept"), reason.alias("reason")).distinct()
 
 
 def maxwell_route(binlog: DataFrame) -> DataFrame:
-    """Kept single-row changes as messages: seq, topic ``ODS_<TABLE>``, value = the row object."""
-    kept = distinct_changes(binlog).filter(drop_reason(binlog).isNull())
-    return kept.select("seq", route_name(F.col("table")).alias("topic"), F.col("data").alias("value"))
+    """Kept single-row changes as messages: seq, topic ``ODS_<TABLE>``, value = the row object.
+
+    The filter runs before copies are removed, so dropped changes never
+    reach the shuffle.
+    """
+    kept = binlog.filter(drop_reason(binlog).isNull())
+    return kept.select("seq", route_name(F.col("table")).alias("topic"), F.col("data").alias("value")).distinct()
 
 
 def canal_route(canal_batch: DataFrame) -> DataFrame:
@@ -99,7 +107,7 @@ def decode_order_inserts(binlog: DataFrame) -> DataFrame:
     UTC. A value that does not convert is null. Adds ``reject`` (true when the
     id is unusable) so the caller can quarantine those rows.
     """
-    inserts = distinct_changes(binlog).filter(
+    inserts = binlog.filter(
         (F.col("table") == F.lit(INSERT_ONLY_TABLE))
         & F.coalesce(F.col("type") == F.lit("insert"), F.lit(False))
         & _non_empty_object(F.col("data"))
@@ -110,7 +118,7 @@ def decode_order_inserts(binlog: DataFrame) -> DataFrame:
     cols.append(J.value_text(J.field(pv, "$.order_status")).alias("order_status"))
     cols += [J.decimal_amount(J.field(pv, f"$.{name}")).alias(name) for name in ORDER_HEADER_FIELDS_MONEY]
     cols += [parse_utc_time(J.value_text(J.field(pv, f"$.{name}"))).alias(name) for name in ORDER_HEADER_FIELDS_TIME]
-    decoded = inserts.select(*cols, "data")
+    decoded = inserts.select(*cols, "data").distinct()
     return decoded.withColumn("reject", F.col("id").isNull())
 
 
@@ -132,4 +140,4 @@ ORDER_HEADER_COLUMNS = (
 
 def decoded_order_headers(binlog: DataFrame) -> DataFrame:
     """Decoded order-header inserts with a usable id."""
-    return decode_order_inserts(binlog).filter(~F.col("reject")).select(*ORDER_HEADER_COLUMNS)
+    return decode_order_inserts(binlog).filter(~F.col("reject")).select(*ORDER_HEADER_COLUMNS).distinct()

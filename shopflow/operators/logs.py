@@ -75,10 +75,13 @@ def distinct_messages(app_log: DataFrame) -> DataFrame:
 
 
 def decode_messages(app_log: DataFrame) -> DataFrame:
-    """Decoded messages, one per offset: msg_offset, mid, uid, ar, ch, vc, ts, has_start, reject_reason."""
-    return decode(distinct_messages(app_log)).select(
-        "msg_offset", *COMMON_FIELDS, "ts", "has_start", "reject_reason"
-    )
+    """Decoded messages, one per offset: msg_offset, mid, uid, ar, ch, vc, ts, has_start, reject_reason.
+
+    Copies of a message decode to identical rows, so they are removed after
+    decoding: the shuffle carries the few decoded fields, not the raw text,
+    and copies within a task are combined before it.
+    """
+    return decode(app_log).select("msg_offset", *COMMON_FIELDS, "ts", "has_start", "reject_reason").distinct()
 
 
 def rejects(decoded: DataFrame) -> DataFrame:
@@ -101,6 +104,13 @@ def route(app_log: DataFrame) -> DataFrame:
     )
 
 
+def routes(app_log: DataFrame) -> DataFrame:
+    """msg_offset, route and UTC arrival day of every distinct message (deduplicated after routing)."""
+    return app_log.select(
+        "msg_offset", route(app_log).alias("route"), utc_date(F.col("arrival_time")).alias("archive_dt")
+    ).distinct()
+
+
 def routed(app_log: DataFrame) -> DataFrame:
     """Each distinct message with its route and the UTC day of arrival (``archive_dt``)."""
     return distinct_messages(app_log).select(
@@ -115,11 +125,11 @@ def routed(app_log: DataFrame) -> DataFrame:
 
 def time_parts(app_log: DataFrame) -> DataFrame:
     """msg_offset, ts, and UTC ``dt`` and two-digit ``hr`` of each message with a readable ts."""
-    parsed = distinct_messages(app_log).select("msg_offset", "value", J.parse(F.col("value")).alias("_v"))
+    parsed = app_log.select("msg_offset", "value", J.parse(F.col("value")).alias("_v"))
     pv = F.col("_v")
     ts = F.when(J.is_object_text(F.col("value"), pv), J.whole_number(J.field(pv, "$.ts")))
     msgs = parsed.select("msg_offset", F.inline(F.array(F.struct(ts.alias("ts")))))
-    readable = msgs.filter(F.col("ts").isNotNull())
+    readable = msgs.filter(F.col("ts").isNotNull()).distinct()
     return readable.select("msg_offset", "ts", epoch_ms_date(F.col("ts")).alias("dt"), epoch_ms_hour(F.col("ts")).alias("hr"))
 
 

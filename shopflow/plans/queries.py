@@ -35,7 +35,7 @@ def log_time_parts(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Route (start, event or reject) and arrival day of every distinct message."""
-    return logs.routed(_wh(spark, folder).raw.app_log).select("msg_offset", "route", "archive_dt")
+    return logs.routes(_wh(spark, folder).raw.app_log)
 
 
 def daily_active_devices(spark: SparkSession, folder: str) -> DataFrame:
