@@ -334,7 +334,16 @@ def order_wide(enriched_orders: DataFrame, order_detail: DataFrame, skus: DataFr
     order id); ``order_detail`` the raw line messages; ``skus`` the named SKU
     dimension.
     """
-    lines = add_sku(lines_by_order(order_detail), skus)
+    return wide_from_enriched(enriched_orders, add_sku(lines_by_order(order_detail), skus))
+
+
+def wide_from_enriched(enriched_orders: DataFrame, enriched_lines: DataFrame) -> DataFrame:
+    """The wide fact from enriched headers and enriched lines (one row per line id).
+
+    Lines meet headers on the order id; the allocation window is partitioned
+    by the same key, so the join's partitioning serves both.
+    """
+    lines = enriched_lines
     header_columns = [
         "order_status",
         F.col("create_time").alias("_h_time"),

@@ -326,17 +326,30 @@ def order_detail_job(spark: SparkSession, folder: str, out: str = None) -> DataF
 
 
 def order_wide_job(
-    spark: SparkSession, folder: str, out: str = None, as_of=defaults.AS_OF, jdbc_url: str = None, jdbc_table: str = "order_wide"
+    spark: SparkSession,
+    folder: str,
+    out: str = None,
+    as_of=defaults.AS_OF,
+    jdbc_url: str = None,
+    jdbc_table: str = "order_wide",
+    enriched_orders: DataFrame = None,
+    enriched_lines: DataFrame = None,
 ) -> DataFrame:
     """Build the line-level wide fact; write it partitioned by dt; publish it
     to the wide topic; append it to a database table when ``jdbc_url`` is given.
+
+    When the stored enriched headers and lines are given (as the daily run
+    does), the wide fact is built from them instead of the raw messages.
     """
     prepare(spark)
     out = _out(spark, out, "order-wide")
     r = Tables(spark, folder)
-    skus = dims.dim_sku(r.sku_info, r.spu_info, r.base_trademark, r.base_category3)
-    enriched = ords.enrich_orders(r.order_info, dims.dim_province(r.base_province), dims.dim_user(r.user_info, as_of))
-    wide = ords.order_wide(enriched, r.order_detail, skus)
+    if enriched_orders is not None and enriched_lines is not None:
+        wide = ords.wide_from_enriched(enriched_orders, enriched_lines.repartition("order_id"))
+    else:
+        skus = dims.dim_sku(r.sku_info, r.spu_info, r.base_trademark, r.base_category3)
+        enriched = ords.enrich_orders(r.order_info, dims.dim_province(r.base_province), dims.dim_user(r.user_info, as_of))
+        wide = ords.order_wide(enriched, r.order_detail, skus)
     wide.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(f"{out}/order_wide")
     stored = spark.read.parquet(f"{out}/order_wide").select(*ords.WIDE_COLUMNS)
     msg = topic.messages(stored, TOPIC_ORDER_WIDE, F.lit(None), F.to_json(F.struct(*stored.columns), MESSAGE_OPTIONS))
@@ -412,9 +425,11 @@ def warehouse_daily_run(spark: SparkSession, folder: str, out: str = None, day=d
     keep("dim_spu", dim_spu_job(spark, folder, f"{out}/dim_spu"))
     keep("dim_user", dim_user_job(spark, folder, f"{out}/dim_user", as_of))
     keep("dim_sku", dim_sku_job(spark, folder, f"{out}/dim_sku"))
-    keep("orders", order_info_job(spark, folder, f"{out}/orders", as_of))
-    keep("lines", order_detail_job(spark, folder, f"{out}/lines"))
-    wide = order_wide_job(spark, folder, f"{out}/wide", as_of)
+    orders = order_info_job(spark, folder, f"{out}/orders", as_of)
+    keep("orders", orders)
+    lines = order_detail_job(spark, folder, f"{out}/lines")
+    keep("lines", lines)
+    wide = order_wide_job(spark, folder, f"{out}/wide", as_of, enriched_orders=orders, enriched_lines=lines)
     keep("order_wide", wide)
     series = CommittedSeries(spark, f"{out}/brand_series")
     series.commit(reports.brand_stat(wide), 0, _max(wide, "order_detail_id"))

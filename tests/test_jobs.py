@@ -69,3 +69,16 @@ def test_upsert_sink_keeps_last_version(spark, odd, tmp_path):
         "QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1",
     )
     assert_same(back, expected, "upsert_sink")
+
+
+def test_daily_run_builds_the_wide_fact_from_stored_tables(spark, odd, tmp_path):
+    out = str(tmp_path / "daily")
+    counts = {r["table"]: r["rows"] for r in jobs.warehouse_daily_run(spark, odd, out).collect()}
+    wide = spark.read.parquet(f"{out}/wide/order_wide")
+    from shopflow.operators.orders import WIDE_COLUMNS
+
+    assert_same(
+        rows_of_spark(wide.select(*WIDE_COLUMNS)), rows_of_duck(duck(odd), reference_sql.statement("order_wide")), "daily wide"
+    )
+    assert counts["order_wide"] == wide.count()
+    assert counts["kpi_summary"] == 3
