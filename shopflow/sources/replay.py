@@ -1,11 +1,13 @@
 """Replaying a stored table as a stream.
 
 A stored topic table (for example the app log with its offsets, or order
-messages with their arrival time) is laid out as numbered segments, one
-Parquet file each, written in order. A file stream over the folder with
-``maxFilesPerTrigger=1`` then reads one segment per micro-batch, in order;
+messages with their arrival time) is laid out as segments of consecutive
+ranges of its order column, each written by its own job as ``files``
+Parquet files (one per task), one segment after the other. A file stream
+takes files oldest first, ``files`` per micro-batch, so each micro-batch
+reads about one segment and batches follow the order of the input;
 segments can be added while a stream is stopped, and a restarted stream
-continues with the first segment it has not read.
+continues with the first file it has not read.
 """
 
 from __future__ import annotations
@@ -27,13 +29,11 @@ def segment_bounds(table: DataFrame, order: str, segments: int) -> list:
     return [(lo + i * step, min(hi, lo + (i + 1) * step)) for i in range(segments) if lo + i * step < hi]
 
 
-def write_segments(table: DataFrame, folder: str, order: str, bounds: list, first: int = 0) -> int:
-    """Write the rows of each range in ``bounds`` as one segment file, in order.
+def write_segments(table: DataFrame, folder: str, order: str, bounds: list, files: int = 4) -> int:
+    """Write the rows of each range in ``bounds`` as one segment of ``files`` files, in order.
 
-    Returns the number of segments written (an empty range gives an empty
-    segment, which is an empty micro-batch). One
-    task writes a segment, so ``bounds`` should keep segments to a size one
-    task handles.
+    Returns the number of segments written. Each segment is spread over
+    ``files`` tasks, so no task holds more than its share of a segment.
     """
     value = F.col(order)
     if dict(table.dtypes)[order] in ("timestamp", "timestamp_ntz"):
@@ -41,11 +41,11 @@ def write_segments(table: DataFrame, folder: str, order: str, bounds: list, firs
     written = 0
     for i, (lo, hi) in enumerate(bounds):
         part = table.filter((value >= F.lit(lo)) & (value < F.lit(hi)))
-        part.coalesce(1).sortWithinPartitions(order).write.mode("append").parquet(folder)
+        part.repartition(files).write.mode("append").parquet(folder)
         written += 1
     return written
 
 
-def read_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Stream the segments of ``folder``, one per micro-batch, oldest first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+def read_stream(spark: SparkSession, folder: str, schema, files: int = 4) -> DataFrame:
+    """Stream the files of ``folder`` oldest first, ``files`` per micro-batch (about one segment)."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(folder)

@@ -111,3 +111,25 @@ def test_hourly_map_matches_hourly_rows(spark, odd):
     gmv = {r["hr"]: r["gmv"] for r in queries.gmv_by_hour(spark, odd).collect()}
     assert {k: int(v) for k, v in maps["dau"].items()} == dau
     assert maps["order_amount"] == gmv
+
+
+def test_fan_out_reaches_every_sink(spark, odd):
+    counts = {r["sink"]: r["rows"] for r in streams.stream_fan_out(spark, odd).collect()}
+    con = duck(odd)
+    orders = con.execute("SELECT count(DISTINCT id), count(DISTINCT user_id) FROM order_info").fetchone()
+    wide = con.execute(
+        "SELECT count(*) FROM (SELECT DISTINCT id, order_id FROM order_detail) l JOIN (SELECT DISTINCT id FROM order_info) h ON l.order_id = h.id"
+    ).fetchone()[0]
+    assert counts == {
+        "user_state": orders[1],
+        "order_day_index": orders[0],
+        "order_topic": orders[0],
+        "wide_topic": wide,
+        "wide_table": wide,
+    }
+
+
+def test_resume_equals_one_run(spark, odd):
+    once = sorted(tuple(r) for r in streams.dau_dedup_stream(spark, odd).collect())
+    resumed = sorted(tuple(r) for r in streams.stream_resume(spark, odd).collect())
+    assert once == resumed
