@@ -23,3 +23,13 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> dict:
             value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
             dropped += int(value or 0)
     return {"batches": batches, "dropped_by_watermark": dropped}
+
+
+def start(writer: DataStreamWriter, checkpoint: str, interval: str = "5 seconds") -> StreamingQuery:
+    """Start ``writer`` as a continuously running query with micro-batches every ``interval``.
+
+    The checkpoint holds the source position and the operator state, so a
+    stopped or failed query restarted with the same checkpoint continues
+    where it left off; the warehouse sinks replace a replayed batch's output.
+    """
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
