@@ -35,24 +35,28 @@ FIRST = "1"
 NOT_FIRST = "0"
 
 
-def distinct_copies(df: DataFrame, key: str) -> DataFrame:
+def distinct_copies(df: DataFrame, key: str, columns=None) -> DataFrame:
     """Drop redelivered copies (identical rows), hash-partitioned by ``key``.
 
-    A hash aggregation over whole rows, clustered by the key's partitioning:
-    one shuffle, no sort, and the output stays partitioned by ``key`` for the
-    joins and windows that follow.
+    ``columns`` (which must include the id) are projected first: copies are
+    identical, so distinct projected rows are one per id, and only the
+    needed columns are read and shuffled. A hash aggregation clustered by
+    the key's partitioning: one shuffle, no sort, and the output stays
+    partitioned by ``key`` for the joins and windows that follow.
     """
+    if columns is not None:
+        df = df.select(*columns)
     return df.repartition(key).distinct()
 
 
-def distinct_orders(order_info: DataFrame) -> DataFrame:
+def distinct_orders(order_info: DataFrame, columns=None) -> DataFrame:
     """One row per order id (redelivered headers are identical copies)."""
-    return distinct_copies(order_info, "id")
+    return distinct_copies(order_info, "id", columns)
 
 
-def distinct_lines(order_detail: DataFrame) -> DataFrame:
+def distinct_lines(order_detail: DataFrame, columns=None) -> DataFrame:
     """One row per line id (redelivered lines are identical copies)."""
-    return distinct_copies(order_detail, "id")
+    return distinct_copies(order_detail, "id", columns)
 
 
 def order_time_parts(orders: DataFrame) -> DataFrame:
@@ -94,7 +98,7 @@ def flag_first_orders(orders: DataFrame, firsts: DataFrame) -> DataFrame:
 
 def first_order_flag(order_info: DataFrame) -> DataFrame:
     """Every order with its buyer's first-order flag over the whole history."""
-    orders = distinct_orders(order_info)
+    orders = distinct_orders(order_info, ["id", "user_id"])
     return flag_first_orders(orders, first_orders(order_info)).select("id", "user_id", "if_first_order")
 
 
@@ -102,7 +106,7 @@ def prior_buyer_flag(order_info: DataFrame, cutoff) -> DataFrame:
     """Orders at or after ``cutoff`` flagged '0' when their buyer had ordered before it, else '1'."""
     cut = F.to_timestamp(F.lit(str(cutoff))) if not isinstance(cutoff, Column) else cutoff
     earliest = order_info.groupBy("user_id").agg(F.min("create_time").alias("_earliest"))
-    recent = distinct_orders(order_info).filter(F.col("create_time") >= cut)
+    recent = distinct_orders(order_info.filter(F.col("create_time") >= cut), ["id", "user_id"])
     joined = recent.join(earliest, "user_id", "left")
     flag = F.when(F.coalesce(F.col("_earliest") < cut, F.lit(False)), F.lit("0")).otherwise(F.lit("1"))
     return joined.select("id", "user_id", flag.alias("prior_buyer_flag"))
@@ -187,20 +191,20 @@ def add_sku(lines: DataFrame, skus: DataFrame) -> DataFrame:
 
 def enrich_lines(order_detail: DataFrame, skus: DataFrame) -> DataFrame:
     """Enriched lines: one row per line id with its SKU's product, brand and category."""
-    lines = distinct_lines(order_detail).select(*LINE_COLUMNS)
+    lines = distinct_lines(order_detail, LINE_COLUMNS)
     return add_sku(lines, skus).select(
         *LINE_COLUMNS, "spu_id", "tm_id", "category3_id", "spu_name", "tm_name", "category3_name"
     )
 
 
-def lines_by_order(order_detail: DataFrame) -> DataFrame:
-    """Distinct lines, hash-partitioned by ``order_id``.
+def lines_by_order(order_detail: DataFrame, columns=LINE_COLUMNS) -> DataFrame:
+    """Distinct lines (``columns``), hash-partitioned by ``order_id``.
 
-    Copies of a line are identical rows, so whole-row distinct within the
+    Copies of a line are identical rows, so distinct rows within the
     order-id partitioning removes them; the header join and the allocation
     window reuse that partitioning.
     """
-    return distinct_copies(order_detail, "order_id")
+    return distinct_copies(order_detail, "order_id", columns)
 
 
 def join_headers(lines: DataFrame, headers: DataFrame, header_columns) -> DataFrame:
@@ -209,38 +213,52 @@ def join_headers(lines: DataFrame, headers: DataFrame, header_columns) -> DataFr
     return lines.join(head, lines["order_id"] == head["_h_id"], "inner").drop("_h_id")
 
 
-def order_line_join(order_info: DataFrame, order_detail: DataFrame) -> DataFrame:
-    """One row per line with a header, carrying the header's time and totals."""
-    headers = distinct_orders(order_info).select(
-        "id",
-        "user_id",
-        "province_id",
-        "order_status",
-        F.col("create_time").alias("_h_time"),
-        "original_total_amount",
-        "final_total_amount",
-    )
-    lines = lines_by_order(order_detail)
-    joined = join_headers(
-        lines,
-        headers,
-        ["user_id", "province_id", "order_status", "_h_time", "original_total_amount", "final_total_amount"],
-    )
-    return joined.select(
-        F.col("id").alias("order_detail_id"),
-        "order_id",
-        "user_id",
-        "province_id",
-        "order_status",
-        F.col("_h_time").alias("create_time"),
-        utc_date(F.col("_h_time")).alias("dt"),
-        "sku_id",
-        F.col("order_price").alias("sku_price"),
-        "sku_num",
-        "sku_name",
-        "original_total_amount",
-        "final_total_amount",
-    )
+def created_between(order_info: DataFrame, first_day, last_day) -> DataFrame:
+    """Headers created on UTC days ``first_day`` .. ``last_day`` (inclusive).
+
+    A range on ``create_time`` that reaches the Parquet scan. An order's
+    allocation depends only on its own header and lines, so reports of a few
+    days restrict the headers first instead of allocating the whole history.
+    """
+    lo = F.to_timestamp(F.concat(F.lit(str(first_day)), F.lit(" 00:00:00 +0000")), "yyyy-MM-dd HH:mm:ss Z")
+    hi = F.to_timestamp(F.concat(F.date_add(F.to_date(F.lit(str(last_day))), 1).cast("string"), F.lit(" 00:00:00 +0000")), "yyyy-MM-dd HH:mm:ss Z")
+    return order_info.filter((F.col("create_time") >= lo) & (F.col("create_time") < hi))
+
+
+JOIN_HEADER_EXTRAS = ("user_id", "province_id", "order_status")
+JOIN_LINE_EXTRAS = ("sku_id", "sku_name")
+
+
+def order_line_join(
+    order_info: DataFrame, order_detail: DataFrame, header_extras=JOIN_HEADER_EXTRAS, line_extras=JOIN_LINE_EXTRAS
+) -> DataFrame:
+    """One row per line with a header, carrying the header's time and totals.
+
+    Always present: order_detail_id, order_id, create_time and dt (the
+    header's), sku_price, sku_num, original_total_amount, final_total_amount.
+    ``header_extras`` and ``line_extras`` name the other columns to carry;
+    reports pass only what they use, so nothing else is read or shuffled.
+    """
+    header_extras, line_extras = list(header_extras), list(line_extras)
+    headers = distinct_orders(
+        order_info, ["id", *header_extras, "create_time", "original_total_amount", "final_total_amount"]
+    ).withColumnRenamed("create_time", "_h_time")
+    lines = lines_by_order(order_detail, ["id", "order_id", *line_extras, "order_price", "sku_num"])
+    joined = join_headers(lines, headers, [*header_extras, "_h_time", "original_total_amount", "final_total_amount"])
+    by_name = {
+        "order_detail_id": F.col("id").alias("order_detail_id"),
+        "order_id": F.col("order_id"),
+        "create_time": F.col("_h_time").alias("create_time"),
+        "dt": utc_date(F.col("_h_time")).alias("dt"),
+        "sku_price": F.col("order_price").alias("sku_price"),
+        "sku_num": F.col("sku_num"),
+        "original_total_amount": F.col("original_total_amount"),
+        "final_total_amount": F.col("final_total_amount"),
+    }
+    order = ["order_detail_id", "order_id", "user_id", "province_id", "order_status", "create_time", "dt", "sku_id",
+             "sku_price", "sku_num", "sku_name", "original_total_amount", "final_total_amount"]
+    present = set(by_name) | set(header_extras) | set(line_extras)
+    return joined.select(*[by_name.get(c, F.col(c)) for c in order if c in present])
 
 
 # Closing rules for the allocation: the closing line is found by comparing the
@@ -292,9 +310,8 @@ def allocate(rows: DataFrame, closing_rule: str = CLOSE_ON_LIST_TOTAL, line_id:
 
 def allocated_lines(order_info: DataFrame, order_detail: DataFrame, closing_rule: str = CLOSE_ON_LIST_TOTAL) -> DataFrame:
     """Lines with a header and their allocated amount: order_detail_id, order_id, final_detail_amount."""
-    return allocate(order_line_join(order_info, order_detail), closing_rule).select(
-        "order_detail_id", "order_id", "final_detail_amount"
-    )
+    joined = order_line_join(order_info, order_detail, header_extras=(), line_extras=())
+    return allocate(joined, closing_rule).select("order_detail_id", "order_id", "final_detail_amount")
 
 
 WIDE_COLUMNS = (
@@ -393,11 +410,11 @@ def wide_from_enriched(enriched_orders: DataFrame, enriched_lines: DataFrame) ->
 
 def line_reconciliation(order_info: DataFrame, order_detail: DataFrame) -> DataFrame:
     """Per header: received line count, their list value and whether they account for the list total."""
-    lines = distinct_lines(order_detail)
+    lines = distinct_lines(order_detail, ["id", "order_id", "order_price", "sku_num"])
     per_order = lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(F.col("order_price") * F.col("sku_num")).alias("_origin")
     )
-    headers = distinct_orders(order_info).select("id", "original_total_amount")
+    headers = distinct_orders(order_info, ["id", "original_total_amount"])
     joined = headers.join(per_order, headers["id"] == per_order["order_id"], "left")
     n = F.coalesce(F.col("_n"), F.lit(0).cast("long"))
     origin = F.coalesce(F.col("_origin"), F.lit(0)).cast("decimal(38,2)")

@@ -365,7 +365,7 @@ def topic_sink(spark: SparkSession, folder: str, out: str = None) -> DataFrame:
     """
     prepare(spark)
     out = _out(spark, out, "topic-sink")
-    orders = ords.distinct_orders(Tables(spark, folder).order_info).drop("arrival_time")
+    orders = ords.distinct_orders(Tables(spark, folder).order_info, ords.ORDER_COLUMNS)
     msg = topic.messages(orders, TOPIC_ORDER_INFO, F.col("id"), F.to_json(F.struct(*orders.columns), MESSAGE_OPTIONS))
     topic.publish(msg, f"{out}/topics", 0)
     topic.publish(msg, f"{out}/topics", 1)

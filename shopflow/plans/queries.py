@@ -20,6 +20,12 @@ def _wh(spark: SparkSession, folder: str, as_of=defaults.AS_OF) -> Warehouse:
     return Warehouse(spark, folder, as_of)
 
 
+def _day_before(day) -> str:
+    import datetime as dt
+
+    return (dt.date.fromisoformat(str(day)) - dt.timedelta(days=1)).isoformat()
+
+
 # ---- app log -------------------------------------------------------------------
 
 
@@ -152,7 +158,7 @@ def user_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_time_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Creation day and hour of every order."""
-    orders = ords.distinct_orders(_wh(spark, folder).raw.order_info)
+    orders = ords.distinct_orders(_wh(spark, folder).raw.order_info, ["id", "create_time"])
     return ords.order_time_parts(orders).select("id", "create_date", "create_hour")
 
 
@@ -169,21 +175,21 @@ def prior_buyer_flag(spark: SparkSession, folder: str, cutoff=defaults.PRIOR_BUY
 def order_province(spark: SparkSession, folder: str) -> DataFrame:
     """Each order with its current province attributes."""
     wh = _wh(spark, folder)
-    orders = ords.distinct_orders(wh.raw.order_info).select("id", "province_id")
+    orders = ords.distinct_orders(wh.raw.order_info, ["id", "province_id"])
     return ords.add_province(orders, wh.provinces())
 
 
 def order_user(spark: SparkSession, folder: str, as_of=defaults.AS_OF) -> DataFrame:
     """Each order with its buyer's age group and gender label."""
     wh = _wh(spark, folder, as_of)
-    orders = ords.distinct_orders(wh.raw.order_info).select("id", "user_id")
+    orders = ords.distinct_orders(wh.raw.order_info, ["id", "user_id"])
     return ords.add_buyer(orders, wh.users())
 
 
 def detail_sku(spark: SparkSession, folder: str) -> DataFrame:
     """Each line with its SKU's product, brand and category ids and names."""
     wh = _wh(spark, folder)
-    lines = ords.distinct_lines(wh.raw.order_detail).select("id", "sku_id")
+    lines = ords.distinct_lines(wh.raw.order_detail, ["id", "sku_id"])
     return ords.add_sku(lines, wh.skus())
 
 
@@ -256,17 +262,18 @@ def brand_ranking_all_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def gmv_total(spark: SparkSession, folder: str, day=defaults.REPORT_DAY) -> DataFrame:
     """Gross merchandise value of one day from allocated line amounts."""
-    return reports.gmv_total(_wh(spark, folder).allocated(), day)
+    return reports.gmv_total(_wh(spark, folder).allocated(days=(day, day), header_extras=(), line_extras=()), day)
 
 
 def gmv_by_hour(spark: SparkSession, folder: str, day=defaults.REPORT_DAY) -> DataFrame:
     """One day's gross merchandise value by hour of order creation."""
-    return reports.gmv_by_hour(_wh(spark, folder).allocated(), day)
+    return reports.gmv_by_hour(_wh(spark, folder).allocated(days=(day, day), header_extras=(), line_extras=()), day)
 
 
 def gmv_paid_per_line(spark: SparkSession, folder: str, day=defaults.REPORT_DAY) -> DataFrame:
     """The legacy day figure: each order's amount paid once per line."""
-    return reports.gmv_paid_per_line(_wh(spark, folder).allocated(), day)
+    lines = _wh(spark, folder).allocated(days=(day, day), header_extras=(), line_extras=())
+    return reports.gmv_paid_per_line(lines, day)
 
 
 def hourly_day_over_day(
@@ -275,7 +282,9 @@ def hourly_day_over_day(
     """Hourly values of a measure for a day and the day before."""
     wh = _wh(spark, folder)
     dau = wh.dau() if measure == reports.MEASURE_DAU else None
-    wide = wh.allocated() if measure == reports.MEASURE_ORDER_AMOUNT else None
+    wide = None
+    if measure == reports.MEASURE_ORDER_AMOUNT:
+        wide = wh.allocated(days=(_day_before(day), day), header_extras=(), line_extras=())
     return reports.hourly_day_over_day(dau, wide, measure, day)
 
 
@@ -287,20 +296,22 @@ def hourly_dense(spark: SparkSession, folder: str, measure=defaults.HOURLY_MEASU
 def hourly_map(spark: SparkSession, folder: str, day=defaults.REPORT_DAY) -> DataFrame:
     """One day's hourly DAU and GMV folded into hour -> value maps."""
     wh = _wh(spark, folder)
-    return reports.hourly_maps(logs.dau_by_hour(wh.raw.app_log, day), reports.gmv_by_hour(wh.allocated(), day), day)
+    gmv = reports.gmv_by_hour(wh.allocated(days=(day, day), header_extras=(), line_extras=()), day)
+    return reports.hourly_maps(logs.dau_by_hour(wh.raw.app_log, day), gmv, day)
 
 
 def kpi_summary(spark: SparkSession, folder: str, day=defaults.REPORT_DAY) -> DataFrame:
     """Active devices, new devices and order amount of one day."""
     wh = _wh(spark, folder)
-    return reports.kpi_summary(logs.dau_total(wh.raw.app_log, day), reports.gmv_total(wh.allocated(), day))
+    gmv = reports.gmv_total(wh.allocated(days=(day, day), header_extras=(), line_extras=()), day)
+    return reports.kpi_summary(logs.dau_total(wh.raw.app_log, day), gmv)
 
 
 def sale_search(
     spark: SparkSession, folder: str, day=defaults.REPORT_DAY, keyword=defaults.SEARCH_KEYWORD, as_of=defaults.AS_OF
 ) -> DataFrame:
     """A day's sold lines matching every keyword token."""
-    return reports.sale_search(_wh(spark, folder, as_of).buyer_lines(), day, keyword)
+    return reports.sale_search(_wh(spark, folder, as_of).buyer_lines(days=(day, day)), day, keyword)
 
 
 def sale_page(

@@ -93,8 +93,8 @@ def stream_allocate(spark: SparkSession, folder: str, late: str = defaults.STREA
     r = Tables(spark, folder)
     # The header totals are a lookup table of the stream: written once, then
     # read by every micro-batch's stream-static join.
-    ords.distinct_orders(r.order_info).select(
-        F.col("id").alias("_h_id"), "final_total_amount", "original_total_amount"
+    ords.distinct_orders(r.order_info, ["id", "final_total_amount", "original_total_amount"]).withColumnRenamed(
+        "id", "_h_id"
     ).write.parquet(f"{out}/headers")
     headers = spark.read.parquet(f"{out}/headers")
     stream = _replay(spark, r.order_detail, "arrival_time", f"{out}/lines")

@@ -53,24 +53,40 @@ class Warehouse:
     def wide(self) -> DataFrame:
         return ords.order_wide(self.enriched_orders(), self.raw.order_detail, self.skus())
 
-    def allocated(self, closing_rule: str = ords.CLOSE_ON_LIST_TOTAL) -> DataFrame:
-        """Lines with a header, the header's time and totals, and the allocated amount."""
-        return ords.allocate(ords.order_line_join(self.raw.order_info, self.raw.order_detail), closing_rule)
+    def allocated(
+        self,
+        closing_rule: str = ords.CLOSE_ON_LIST_TOTAL,
+        days=None,
+        header_extras=ords.JOIN_HEADER_EXTRAS,
+        line_extras=ords.JOIN_LINE_EXTRAS,
+    ) -> DataFrame:
+        """Lines with a header, the header's time and totals, and the allocated amount.
+
+        ``days`` = (first, last) restricts the orders to those created on
+        those UTC days before anything is joined or allocated; the extras
+        name the other header and line columns to carry.
+        """
+        headers = self.raw.order_info
+        if days is not None:
+            headers = ords.created_between(headers, days[0], days[1])
+        joined = ords.order_line_join(headers, self.raw.order_detail, header_extras, line_extras)
+        return ords.allocate(joined, closing_rule)
 
     def brand_lines(self) -> DataFrame:
         """Allocated lines with the brand of their current SKU."""
-        lines = self.allocated()
+        lines = self.allocated(header_extras=(), line_extras=("sku_id",))
         brands = self.brand_skus().withColumnRenamed("id", "_k_id")
         return lines.join(brands, lines["sku_id"] == brands["_k_id"], "left").drop("_k_id")
 
-    def buyer_lines(self) -> DataFrame:
+    def buyer_lines(self, days=None) -> DataFrame:
         """Allocated lines with the buyer's gender label and age group."""
-        lines = self.allocated()
+        lines = self.allocated(days=days, header_extras=("user_id",), line_extras=("sku_id", "sku_name"))
         return ords.add_buyer(lines, self.users())
 
     def province_lines(self) -> DataFrame:
         """Allocated lines with the province name of their header."""
-        return ords.add_province(self.allocated(), self.provinces())
+        lines = self.allocated(header_extras=("province_id",), line_extras=())
+        return ords.add_province(lines, self.provinces())
 
     def brand_series(self) -> DataFrame:
         return reports.brand_stat(self.brand_lines())
