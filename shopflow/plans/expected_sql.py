@@ -36,11 +36,11 @@ def _parameters() -> dict:
 
 
 def names() -> list:
-    """Names of the queries that have a reference statement."""
+    """Names of the queries that have a statement of their expected result."""
     return sorted(f[:-4] for f in os.listdir(SQL_FOLDER) if f.endswith(".sql"))
 
 
 def statement(name: str) -> str:
-    """The reference statement of query ``name``, with default parameters filled in."""
+    """The statement of the expected result of query ``name``, with default parameters filled in."""
     with open(os.path.join(SQL_FOLDER, f"{name}.sql"), encoding="utf-8") as f:
         return Template(f.read()).safe_substitute(_parameters())

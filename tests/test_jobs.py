@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from shopflow.plans import jobs, reference_sql
+from shopflow.plans import jobs, expected_sql
 from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
 
 JOBS = [
@@ -31,7 +31,7 @@ JOBS = [
 def test_job_output_and_rerun(spark, odd, tmp_path, job, statement):
     out = str(tmp_path / job)
     first = rows_of_spark(getattr(jobs, job)(spark, odd, out))
-    assert_same(first, rows_of_duck(duck(odd), reference_sql.statement(statement)), job)
+    assert_same(first, rows_of_duck(duck(odd), expected_sql.statement(statement)), job)
     again = rows_of_spark(getattr(jobs, job)(spark, odd, out))
     assert_same(again, first, job + " rerun")
 
@@ -78,7 +78,7 @@ def test_daily_run_builds_the_wide_fact_from_stored_tables(spark, odd, tmp_path)
     from shopflow.operators.orders import WIDE_COLUMNS
 
     assert_same(
-        rows_of_spark(wide.select(*WIDE_COLUMNS)), rows_of_duck(duck(odd), reference_sql.statement("order_wide")), "daily wide"
+        rows_of_spark(wide.select(*WIDE_COLUMNS)), rows_of_duck(duck(odd), expected_sql.statement("order_wide")), "daily wide"
     )
     assert counts["order_wide"] == wide.count()
     assert counts["kpi_summary"] == 3

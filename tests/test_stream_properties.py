@@ -47,11 +47,11 @@ def _check_dau_stream(rows, folder):
     assert all(r["mi"] == "00" for r in rows)
 
 
-def test_dau_stream_contract(spark, odd):
+def test_dau_stream_rules(spark, odd):
     _check_dau_stream(streams.dau_dedup_stream(spark, odd).collect(), odd)
 
 
-def test_dau_stream_resume_contract(spark, odd):
+def test_dau_stream_resume_rules(spark, odd):
     _check_dau_stream(streams.stream_resume(spark, odd).collect(), odd)
 
 
