@@ -24,6 +24,23 @@ SKU_COLUMNS = ("id", "spu_id", "price", "sku_name", "tm_id", "category3_id", "cr
 USER_COLUMNS = ("id", "user_level", "birthday", "gender")
 
 
+# A dimension is broadcast to the fact side only when its version log has at
+# most this many rows (an upper bound of its current rows); larger ones are
+# joined by shuffle, with adaptive skew splitting.
+BROADCAST_MAX_ROWS = 500_000
+
+
+def bounded(dimension: DataFrame, versions: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``dimension`` marked for broadcast when ``versions`` holds at most ``max_rows`` rows.
+
+    Counting the version log reads no columns; its row count bounds the
+    number of current rows, so the broadcast size is checked, not assumed.
+    Beyond the bound the dimension is returned as is and Spark plans a
+    shuffle join.
+    """
+    return F.broadcast(dimension) if versions.count() <= max_rows else dimension
+
+
 def not_deleted(versions: DataFrame) -> Column:
     """Versions that count: any op but an exact 'delete' (a null op counts)."""
     return ~F.coalesce(F.col("op") == F.lit(DELETE), F.lit(False))
@@ -84,8 +101,8 @@ def sku_names(skus: DataFrame, categories: DataFrame, trademarks: DataFrame, spu
     """Add category, product and brand names to SKU rows by three independent lookups.
 
     Each lookup is a left join against a current dimension, so a miss or a
-    null key leaves only its own name null. The catalogs are small and fixed
-    in size, so Spark broadcasts them on its own size estimate.
+    null key leaves only its own name null. Callers pass the lookups through
+    :func:`bounded` so that small catalogs are broadcast.
     """
     cat = categories.select(F.col("id").alias("_c_id"), F.col("name").alias("category3_name"))
     spu = spus.select(F.col("id").alias("_s_id"), "spu_name")
@@ -100,7 +117,12 @@ def sku_names(skus: DataFrame, categories: DataFrame, trademarks: DataFrame, spu
 
 def dim_sku(sku_info: DataFrame, spu_info: DataFrame, base_trademark: DataFrame, base_category3: DataFrame) -> DataFrame:
     """Current SKU rows with category, product and brand names copied in."""
-    named = sku_names(current_sku(sku_info), dim_category(base_category3), dim_trademark(base_trademark), dim_spu(spu_info))
+    named = sku_names(
+        current_sku(sku_info),
+        bounded(dim_category(base_category3), base_category3),
+        bounded(dim_trademark(base_trademark), base_trademark),
+        bounded(dim_spu(spu_info), spu_info),
+    )
     return named.select(*SKU_COLUMNS, "category3_name", "spu_name", "tm_name")
 
 

@@ -35,6 +35,14 @@ TOPIC_ORDER_WIDE = "DWS_ORDER_WIDE"
 MESSAGE_OPTIONS = {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC"}
 
 
+def _provinces(r: Tables) -> DataFrame:
+    return dims.bounded(dims.dim_province(r.base_province), r.base_province)
+
+
+def _skus(r: Tables) -> DataFrame:
+    return dims.bounded(dims.dim_sku(r.sku_info, r.spu_info, r.base_trademark, r.base_category3), r.sku_info)
+
+
 def _out(spark: SparkSession, out: str, name: str) -> str:
     return out.rstrip("/") if out else fresh_folder(spark, name)
 
@@ -294,7 +302,7 @@ def order_info_job(spark: SparkSession, folder: str, out: str = None, as_of=defa
     prepare(spark)
     out = _out(spark, out, "order-info")
     r = Tables(spark, folder)
-    enriched = ords.enrich_orders(r.order_info, dims.dim_province(r.base_province), dims.dim_user(r.user_info, as_of))
+    enriched = ords.enrich_orders(r.order_info, _provinces(r), dims.dim_user(r.user_info, as_of))
     state = KeyedTable(spark, f"{out}/user_state", ["user_id"], ["first_order_time", "first_order_id"], lowest_wins=True)
     firsts = enriched.filter(F.col("if_first_order") == F.lit(ords.FIRST)).select(
         "user_id", F.lit("1").alias("if_consumed"), F.col("id").alias("first_order_id"), F.col("create_time").alias("first_order_time")
@@ -315,7 +323,7 @@ def order_detail_job(spark: SparkSession, folder: str, out: str = None) -> DataF
     prepare(spark)
     out = _out(spark, out, "order-detail")
     r = Tables(spark, folder)
-    skus = dims.dim_sku(r.sku_info, r.spu_info, r.base_trademark, r.base_category3)
+    skus = _skus(r)
     enriched = ords.enrich_lines(r.order_detail, skus)
     table = KeyedTable(spark, f"{out}/lines", ["id"], ["id"])
     table.write_batch(enriched, 0)
@@ -347,8 +355,8 @@ def order_wide_job(
     if enriched_orders is not None and enriched_lines is not None:
         wide = ords.wide_from_enriched(enriched_orders, enriched_lines.repartition("order_id"))
     else:
-        skus = dims.dim_sku(r.sku_info, r.spu_info, r.base_trademark, r.base_category3)
-        enriched = ords.enrich_orders(r.order_info, dims.dim_province(r.base_province), dims.dim_user(r.user_info, as_of))
+        skus = _skus(r)
+        enriched = ords.enrich_orders(r.order_info, _provinces(r), dims.dim_user(r.user_info, as_of))
         wide = ords.order_wide(enriched, r.order_detail, skus)
     wide.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(f"{out}/order_wide")
     stored = spark.read.parquet(f"{out}/order_wide").select(*ords.WIDE_COLUMNS)
@@ -382,8 +390,8 @@ def brand_stat_job(spark: SparkSession, folder: str, out: str = None, as_of=defa
     prepare(spark)
     out = _out(spark, out, "brand-stat")
     r = Tables(spark, folder)
-    skus = dims.dim_sku(r.sku_info, r.spu_info, r.base_trademark, r.base_category3)
-    enriched = ords.enrich_orders(r.order_info, dims.dim_province(r.base_province), dims.dim_user(r.user_info, as_of))
+    skus = _skus(r)
+    enriched = ords.enrich_orders(r.order_info, _provinces(r), dims.dim_user(r.user_info, as_of))
     wide = ords.order_wide(enriched, r.order_detail, skus)
     series = CommittedSeries(spark, f"{out}/series")
     position = _max(wide, "order_detail_id")

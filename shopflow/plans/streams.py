@@ -183,7 +183,7 @@ def stream_fan_out(spark: SparkSession, folder: str, as_of=defaults.AS_OF) -> Da
     r = Tables(spark, folder)
     state = KeyedTable(spark, f"{out}/user_state", ["user_id"], ["first_batch"], lowest_wins=True)
     day_index = KeyedTable(spark, f"{out}/orders", ["create_date", "id"], ["id"], partition="create_date")
-    provinces = dims.dim_province(r.base_province)
+    provinces = dims.bounded(dims.dim_province(r.base_province), r.base_province)
     users = dims.dim_user(r.user_info, as_of)
 
     def orders_out(batch: DataFrame, batch_id: int) -> None:

@@ -28,20 +28,24 @@ class Warehouse:
 
     # dimensions
     def provinces(self) -> DataFrame:
-        return dims.dim_province(self.raw.base_province)
+        """Current provinces, broadcast when the version log is within the size bound."""
+        return dims.bounded(dims.dim_province(self.raw.base_province), self.raw.base_province)
 
     def users(self) -> DataFrame:
         return dims.dim_user(self.raw.user_info, self.as_of)
 
     def skus(self) -> DataFrame:
+        """Current SKUs with names, broadcast when the SKU version log is within the size bound."""
         r = self.raw
-        return dims.dim_sku(r.sku_info, r.spu_info, r.base_trademark, r.base_category3)
+        return dims.bounded(dims.dim_sku(r.sku_info, r.spu_info, r.base_trademark, r.base_category3), r.sku_info)
 
     def brand_skus(self) -> DataFrame:
         """SKU id -> brand id and name only (current SKU and brand)."""
-        sku = dims.current_sku(self.raw.sku_info).select("id", "tm_id")
-        brand = dims.dim_trademark(self.raw.base_trademark).withColumnRenamed("tm_id", "_t_id")
-        return sku.join(brand, sku["tm_id"] == brand["_t_id"], "left").select("id", "tm_id", "tm_name")
+        r = self.raw
+        sku = dims.current_sku(r.sku_info).select("id", "tm_id")
+        brand = dims.bounded(dims.dim_trademark(r.base_trademark), r.base_trademark).withColumnRenamed("tm_id", "_t_id")
+        named = sku.join(brand, sku["tm_id"] == brand["_t_id"], "left").select("id", "tm_id", "tm_name")
+        return dims.bounded(named, r.sku_info)
 
     # facts
     def enriched_orders(self) -> DataFrame:

@@ -214,3 +214,19 @@ def test_empty_day_reports(spark):
         reports.hourly_day_over_day(None, wide, "gmv", "2024-01-01")
     empty = reports.hourly_maps(spark.createDataFrame([], "hr string, dau long"), spark.createDataFrame([], "hr string, gmv decimal(26,2)"), "2024-01-01")
     assert [r["hours"] for r in empty.collect()] == [{}, {}]
+
+
+def test_bounded_broadcast_checks_the_version_count(spark, capsys):
+    facts = spark.range(100).withColumnRenamed("id", "k")
+    versions = spark.range(10)
+    dim = spark.range(3).withColumnRenamed("id", "k")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts.join(dims.bounded(dim, versions, max_rows=10), "k").explain()
+        facts.join(dims.bounded(dim, versions, max_rows=9), "k").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    within, beyond = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+    assert "BroadcastHashJoin" in within
+    assert "BroadcastHashJoin" not in beyond
