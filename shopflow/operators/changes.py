@@ -60,8 +60,8 @@ def drop_reason(envelopes: DataFrame):
 
 
 def distinct_changes(binlog: DataFrame) -> DataFrame:
-    """One row per ``seq`` (redelivered envelopes are identical rows; hash-based dedup)."""
-    return binlog.repartition("seq").distinct()
+    """One row per ``seq``; redelivered envelopes are identical and combined map-side first."""
+    return binlog.dropDuplicates(["seq"])
 
 
 def maxwell_filter(binlog: DataFrame) -> DataFrame:

@@ -70,8 +70,8 @@ def decode(app_log: DataFrame) -> DataFrame:
 
 
 def distinct_messages(app_log: DataFrame) -> DataFrame:
-    """One row per ``msg_offset`` (redelivered copies are identical rows; hash-based dedup)."""
-    return app_log.repartition("msg_offset").distinct()
+    """One row per ``msg_offset``; redelivered copies are identical and combined map-side first."""
+    return app_log.dropDuplicates(["msg_offset"])
 
 
 def decode_messages(app_log: DataFrame) -> DataFrame:

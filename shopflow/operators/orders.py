@@ -36,17 +36,17 @@ NOT_FIRST = "0"
 
 
 def distinct_copies(df: DataFrame, key: str, columns=None) -> DataFrame:
-    """Drop redelivered copies (identical rows), hash-partitioned by ``key``.
+    """Drop redelivered copies (identical rows): one row per ``key``.
 
-    ``columns`` (which must include the id) are projected first: copies are
-    identical, so distinct projected rows are one per id, and only the
-    needed columns are read and shuffled. A hash aggregation clustered by
-    the key's partitioning: one shuffle, no sort, and the output stays
-    partitioned by ``key`` for the joins and windows that follow.
+    ``columns`` (which must include the key) are projected first, so only the
+    needed columns are read and shuffled. Copies are combined map-side before
+    the shuffle (partial aggregation), so even a group of copies holding a
+    large share of all rows reaches the shuffle as one row per task; the
+    output is clustered by ``key`` for the joins that follow.
     """
     if columns is not None:
         df = df.select(*columns)
-    return df.repartition(key).distinct()
+    return df.dropDuplicates([key])
 
 
 def distinct_orders(order_info: DataFrame, columns=None) -> DataFrame:
@@ -198,13 +198,13 @@ def enrich_lines(order_detail: DataFrame, skus: DataFrame) -> DataFrame:
 
 
 def lines_by_order(order_detail: DataFrame, columns=LINE_COLUMNS) -> DataFrame:
-    """Distinct lines (``columns``), hash-partitioned by ``order_id``.
+    """Distinct lines (``columns``), one per line id.
 
-    Copies of a line are identical rows, so distinct rows within the
-    order-id partitioning removes them; the header join and the allocation
-    window reuse that partitioning.
+    Copies are combined map-side and removed by line id; the join with the
+    headers then partitions the lines by order id, and the allocation window
+    reuses that partitioning.
     """
-    return distinct_copies(order_detail, "order_id", columns)
+    return distinct_copies(order_detail, "id", columns)
 
 
 def join_headers(lines: DataFrame, headers: DataFrame, header_columns) -> DataFrame:

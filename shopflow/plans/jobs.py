@@ -353,7 +353,7 @@ def order_wide_job(
     out = _out(spark, out, "order-wide")
     r = Tables(spark, folder)
     if enriched_orders is not None and enriched_lines is not None:
-        wide = ords.wide_from_enriched(enriched_orders, enriched_lines.repartition("order_id"))
+        wide = ords.wide_from_enriched(enriched_orders, enriched_lines)
     else:
         skus = _skus(r)
         enriched = ords.enrich_orders(r.order_info, _provinces(r), dims.dim_user(r.user_info, as_of))
