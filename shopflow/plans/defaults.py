@@ -19,5 +19,5 @@ HOURLY_MEASURE = "order_amount"
 TOPIC_START_OFFSETS = {0: 2000, 1: 5001, 2: 0}
 # SKU ids looked up in the dimension store (repeats and a null included).
 SKU_KEYS = (1, 2, 2, None, 17, 250, 999_999, 4_321, 6_000)
-# Event-time lateness bound of the order streams.
-STREAM_LATENESS = "1 hour"
+# Event-time lateness bound of the order streams (headers may arrive a day and a half late).
+STREAM_LATENESS = "3 days"

@@ -25,8 +25,9 @@ from shopflow.streaming.runner import run_available
 
 # Micro-batches a replay is cut into.
 REPLAY_SEGMENTS = 4
-# State of an order's allocation expires this long after its latest line (event time).
-ALLOCATION_TIMEOUT_MS = 6 * 3600 * 1000
+# State of an order's allocation expires this long after its latest line (event time),
+# no sooner than late lines may still arrive.
+ALLOCATION_TIMEOUT_MS = 3 * 86400 * 1000
 
 
 def _replay(spark: SparkSession, table: DataFrame, order: str, folder: str, segments: int = REPLAY_SEGMENTS):
