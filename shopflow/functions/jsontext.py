@@ -81,6 +81,10 @@ def text_at(parsed: Column, path: str) -> Column:
     return F.try_variant_get(parsed, path, "string")
 
 
+# Layout of times in published messages: UTC 'yyyy-MM-dd HH:mm:ss'.
+MESSAGE_OPTIONS = {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC"}
+
+
 def to_message(*cols) -> Column:
-    """Serialise columns as one JSON object; null columns are left out."""
-    return F.to_json(F.struct(*cols))
+    """Serialise columns as one JSON object; null columns are left out, times in UTC text."""
+    return F.to_json(F.struct(*cols), MESSAGE_OPTIONS)

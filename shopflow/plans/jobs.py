@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.functions import jsontext as J
 from shopflow.functions.timeparts import epoch_ms_date, epoch_ms_hour, utc_date
 from shopflow.operators import changes, dimensions as dims, logs, orders as ords, reports
 from shopflow.plans import defaults
@@ -31,8 +32,6 @@ TOPIC_ORDER_INFO = "DWD_ORDER_INFO"
 TOPIC_ORDER_DETAIL = "DWD_ORDER_DETAIL"
 TOPIC_ORDER_WIDE = "DWS_ORDER_WIDE"
 
-# Message time layout of published rows.
-MESSAGE_OPTIONS = {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC"}
 
 
 def _provinces(r: Tables) -> DataFrame:
@@ -311,7 +310,7 @@ def order_info_job(spark: SparkSession, folder: str, out: str = None, as_of=defa
     daily = KeyedTable(spark, f"{out}/orders", ["create_date", "id"], ["id"], partition="create_date")
     daily.write_batch(enriched, 0)
     stored = daily.versions().filter(F.col("batch_id") == 0).drop("batch_id")
-    msg = topic.messages(stored, TOPIC_ORDER_INFO, F.col("id"), F.to_json(F.struct(*stored.columns), MESSAGE_OPTIONS))
+    msg = topic.messages(stored, TOPIC_ORDER_INFO, F.col("id"), J.to_message(*stored.columns))
     topic.publish(msg, f"{out}/topics", 0)
     return daily.read().select(*enriched.columns)
 
@@ -328,7 +327,7 @@ def order_detail_job(spark: SparkSession, folder: str, out: str = None) -> DataF
     table = KeyedTable(spark, f"{out}/lines", ["id"], ["id"])
     table.write_batch(enriched, 0)
     stored = table.versions().drop("batch_id")
-    msg = topic.messages(stored, TOPIC_ORDER_DETAIL, F.col("order_id"), F.to_json(F.struct(*stored.columns), MESSAGE_OPTIONS))
+    msg = topic.messages(stored, TOPIC_ORDER_DETAIL, F.col("order_id"), J.to_message(*stored.columns))
     topic.publish(msg, f"{out}/topics", 0)
     return table.read().select(*enriched.columns)
 
@@ -360,7 +359,7 @@ def order_wide_job(
         wide = ords.order_wide(enriched, r.order_detail, skus)
     wide.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(f"{out}/order_wide")
     stored = spark.read.parquet(f"{out}/order_wide").select(*ords.WIDE_COLUMNS)
-    msg = topic.messages(stored, TOPIC_ORDER_WIDE, F.lit(None), F.to_json(F.struct(*stored.columns), MESSAGE_OPTIONS))
+    msg = topic.messages(stored, TOPIC_ORDER_WIDE, F.lit(None), J.to_message(*stored.columns))
     topic.publish(msg, f"{out}/topics", 0)
     if jdbc_url:
         jdbc.append_rows(stored, jdbc_url, jdbc_table)
@@ -374,7 +373,7 @@ def topic_sink(spark: SparkSession, folder: str, out: str = None) -> DataFrame:
     prepare(spark)
     out = _out(spark, out, "topic-sink")
     orders = ords.distinct_orders(Tables(spark, folder).order_info, ords.ORDER_COLUMNS)
-    msg = topic.messages(orders, TOPIC_ORDER_INFO, F.col("id"), F.to_json(F.struct(*orders.columns), MESSAGE_OPTIONS))
+    msg = topic.messages(orders, TOPIC_ORDER_INFO, F.col("id"), J.to_message(*orders.columns))
     topic.publish(msg, f"{out}/topics", 0)
     topic.publish(msg, f"{out}/topics", 1)
     return topic.read_topic(spark, f"{out}/topics", TOPIC_ORDER_INFO).distinct()

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.functions import jsontext as J
 from shopflow.operators import dimensions as dims
 from shopflow.operators import logs, orders as ords
 from shopflow.plans import defaults
@@ -204,7 +205,7 @@ def stream_fan_out(spark: SparkSession, folder: str, as_of=defaults.AS_OF) -> Da
             )
             day_index.write_batch(enriched, batch_id)
             topic.publish(
-                topic.messages(enriched, "DWD_ORDER_INFO", F.col("id"), F.to_json(F.struct(*enriched.columns))),
+                topic.messages(enriched, "DWD_ORDER_INFO", F.col("id"), J.to_message(*enriched.columns)),
                 f"{out}/topics",
                 batch_id,
             )
@@ -216,7 +217,7 @@ def stream_fan_out(spark: SparkSession, folder: str, as_of=defaults.AS_OF) -> Da
         rows = batch.persist()
         try:
             topic.publish(
-                topic.messages(rows, "DWS_ORDER_WIDE", F.col("order_id"), F.to_json(F.struct(*rows.columns))),
+                topic.messages(rows, "DWS_ORDER_WIDE", F.col("order_id"), J.to_message(*rows.columns)),
                 f"{out}/wide_topic",
                 batch_id,
             )
