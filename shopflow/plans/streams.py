@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions import jsontext as J
+from shopflow.functions.money import from_cents
 from shopflow.operators import dimensions as dims
 from shopflow.operators import logs, orders as ords
 from shopflow.plans import defaults
@@ -88,17 +89,68 @@ def stream_order_join(spark: SparkSession, folder: str, late: str = defaults.STR
     return spark.read.parquet(f"{out}/joined").select("order_detail_id", "order_id", "header_time", "line_time")
 
 
+def _header_totals(spark: SparkSession, r: Tables, out: str) -> DataFrame:
+    # The header totals are a lookup table of the stream: written once, then
+    # read by every micro-batch's stream-static join.
+    ords.distinct_orders(r.order_info, ["id", "create_time", "final_total_amount", "original_total_amount"]).select(
+        F.col("id").alias("_h_id"), F.col("create_time").alias("header_time"), "final_total_amount", "original_total_amount"
+    ).write.parquet(f"{out}/headers")
+    return spark.read.parquet(f"{out}/headers")
+
+
 def stream_allocate(spark: SparkSession, folder: str, late: str = defaults.STREAM_LATENESS) -> DataFrame:
-    """Allocation of the amount paid with per-order state, lines arriving over several batches."""
+    """Allocation of the amount paid with lines arriving over several micro-batches.
+
+    Every line's share is emitted as it arrives (stateless); a per-order
+    aggregation in the state store tracks the order's sums and, once the
+    lines reach the list total, emits one correction for the closing line
+    (the last positive-origin line to arrive). Both go to a keyed table of
+    (line, part) rows, and the read-back adds each line's parts.
+    """
     prepare(spark)
     out = fresh_folder(spark, "allocate-stream")
     r = Tables(spark, folder)
-    # The header totals are a lookup table of the stream: written once, then
-    # read by every micro-batch's stream-static join.
-    ords.distinct_orders(r.order_info, ["id", "final_total_amount", "original_total_amount"]).withColumnRenamed(
-        "id", "_h_id"
-    ).write.parquet(f"{out}/headers")
-    headers = spark.read.parquet(f"{out}/headers")
+    headers = _header_totals(spark, r, out)
+    stream = _replay(spark, r.order_detail, "arrival_time", f"{out}/lines")
+    lines = stream.join(headers, stream["order_id"] == headers["_h_id"], "inner").select(
+        F.col("id").alias("order_detail_id"),
+        "order_id",
+        F.col("order_price").alias("sku_price"),
+        "sku_num",
+        "final_total_amount",
+        "original_total_amount",
+        "header_time",
+        "arrival_time",
+    )
+    shares = KeyedTable(spark, f"{out}/shares", ["order_detail_id"], ["order_detail_id"], lowest_wins=True)
+    corrections = KeyedTable(spark, f"{out}/corrections", ["order_id"], ["batch_order"], lowest_wins=True)
+
+    def write_shares(batch: DataFrame, batch_id: int) -> None:
+        shares.write_batch(sorders.stream_shares(batch), batch_id)
+
+    def write_corrections(batch: DataFrame, batch_id: int) -> None:
+        fixes = sorders.closing_corrections(batch).withColumn("batch_order", F.lit(batch_id).cast("long"))
+        corrections.write_batch(fixes, batch_id)
+
+    run_available(lines.writeStream.foreachBatch(write_shares), f"{out}/checkpoint_shares")
+    progress = sorders.order_progress(lines, late)
+    run_available(progress.writeStream.outputMode("update").foreachBatch(write_corrections), f"{out}/checkpoint_orders")
+    parts = shares.read().select("order_detail_id", "order_id", "amount_cents")
+    try:
+        fixes = corrections.read().select("order_detail_id", "order_id", "amount_cents")
+        parts = parts.unionByName(fixes)
+    except Exception:
+        pass
+    summed = parts.groupBy("order_detail_id", "order_id").agg(F.sum("amount_cents").alias("amount_cents"))
+    return summed.select("order_detail_id", "order_id", from_cents(F.col("amount_cents")).alias("final_detail_amount"))
+
+
+def stream_allocate_per_order_state(spark: SparkSession, folder: str, late: str = defaults.STREAM_LATENESS) -> DataFrame:
+    """The same allocation with a per-order Python state function (exact arrival-order semantics)."""
+    prepare(spark)
+    out = fresh_folder(spark, "allocate-state")
+    r = Tables(spark, folder)
+    headers = _header_totals(spark, r, out)
     stream = _replay(spark, r.order_detail, "arrival_time", f"{out}/lines")
     lines = stream.join(headers, stream["order_id"] == headers["_h_id"], "inner").select(
         F.col("id").alias("order_detail_id"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shopflow.functions.money import cents, from_cents
+from shopflow.functions.money import cents, from_cents, half_up_share
 from shopflow.operators import dimensions as dims
 from shopflow.operators import orders as ords
 from shopflow.sources.keyed import KeyedTable
@@ -217,3 +217,54 @@ def enrich_as_of_arrival(orders: DataFrame, provinces: DataFrame, users: DataFra
         F.col("age_group").alias("user_age_group"),
         F.col("gender_name").alias("user_gender"),
     )
+
+
+def stream_shares(lines: DataFrame) -> DataFrame:
+    """Each line's half-up share of its order's amount paid (stateless)."""
+    return lines.select(
+        "order_detail_id",
+        "order_id",
+        half_up_share(cents(F.col("sku_price")) * F.col("sku_num"), cents(F.col("final_total_amount")),
+                      cents(F.col("original_total_amount"))).alias("amount_cents"),
+    )
+
+
+def order_progress(lines: DataFrame, lateness: str) -> DataFrame:
+    """Per order, running sums over its distinct lines (update mode, JVM state store).
+
+    ``lines`` carries the header's ``header_time`` and the line's
+    ``arrival_time``. Copies of a line are dropped first (state bounded by
+    the watermark on the header time). Tracked per order: origin and share
+    sums in cents, the last positive-origin line and the first line in
+    arrival order (ties by line id): the closing line of a complete order.
+    """
+    origin = cents(F.col("sku_price")) * F.col("sku_num")
+    paid = cents(F.col("final_total_amount"))
+    total = cents(F.col("original_total_amount"))
+    arrival = F.struct(F.col("arrival_time"), F.col("order_detail_id"))
+    distinct = lines.withWatermark("header_time", lateness).dropDuplicates(["order_detail_id", "header_time"])
+    with_parts = distinct.withColumn("_origin", origin).withColumn("_share", half_up_share(origin, paid, total))
+    return with_parts.groupBy("order_id", "header_time").agg(
+        F.sum("_origin").alias("origin_cents"),
+        F.sum("_share").alias("share_cents"),
+        F.first(paid).alias("paid_cents"),
+        F.first(total).alias("total_cents"),
+        F.max_by(F.col("order_detail_id"), F.when(F.col("_origin") > 0, arrival)).alias("last_positive"),
+        F.min_by(F.col("order_detail_id"), arrival).alias("first_line"),
+    )
+
+
+def closing_corrections(progress: DataFrame) -> DataFrame:
+    """For orders whose lines reach the list total: the closing line and its correction.
+
+    The correction (amount paid minus the sum of all shares) added to the
+    closing line's share makes the order add up exactly; it is 0 when the
+    shares already do.
+    """
+    complete = progress.filter(F.col("origin_cents") == F.col("total_cents"))
+    closer = F.when(F.col("total_cents") == 0, F.col("first_line")).otherwise(F.col("last_positive"))
+    return complete.select(
+        closer.alias("order_detail_id"),
+        "order_id",
+        (F.col("paid_cents") - F.col("share_cents")).alias("amount_cents"),
+    )

@@ -2,6 +2,8 @@
 computations of what must and may appear."""
 
 import os
+
+import pytest
 from collections import defaultdict
 from decimal import Decimal
 
@@ -55,8 +57,9 @@ def test_dau_stream_resume_rules(spark, odd):
     _check_dau_stream(streams.stream_resume(spark, odd).collect(), odd)
 
 
-def test_stream_allocation_adds_up(spark, odd):
-    got = {r["order_detail_id"]: r for r in streams.stream_allocate(spark, odd).collect()}
+@pytest.mark.parametrize("variant", ["stream_allocate", "stream_allocate_per_order_state"])
+def test_stream_allocation_adds_up(spark, odd, variant):
+    got = {r["order_detail_id"]: r for r in getattr(streams, variant)(spark, odd).collect()}
     con = duck(odd)
     lines = con.execute(
         "SELECT l.id, l.order_id, l.order_price, l.sku_num, h.final_total_amount, h.original_total_amount "
