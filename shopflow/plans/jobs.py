@@ -107,7 +107,7 @@ def log_archive(spark: SparkSession, folder: str, out: str = None) -> DataFrame:
     return archive.read_archive(spark, out)
 
 
-def dau_job(spark: SparkSession, folder: str, out: str = None) -> DataFrame:
+def dau_job(spark: SparkSession, folder: str, out: str = None, messages: DataFrame = None) -> DataFrame:
     """Daily active devices: each device's first start log per UTC day, in a
     day-partitioned table keyed by (dt, mid).
 
@@ -115,12 +115,16 @@ def dau_job(spark: SparkSession, folder: str, out: str = None) -> DataFrame:
     ``rejects/`` with their raw value; each run adds its per-(dt, mid)
     minima as one batch of the keyed table, whose reader keeps the smallest
     (ts, msg_offset). Replaying messages cannot change a minimum.
+
+    ``messages`` replaces the raw log as input, for example the start-routed
+    messages the log collector already stored, so that only those are decoded.
     """
     prepare(spark)
     out = _out(spark, out, "dau")
     progress = Progress(spark, f"{out}/_progress")
     last, run = progress.last(), progress.next_run()
-    fresh = _after(Tables(spark, folder).app_log, "msg_offset", last)
+    source = Tables(spark, folder).app_log if messages is None else messages
+    fresh = _after(source, "msg_offset", last)
     decoded = logs.decode(fresh).withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value")))
     decoded.withColumn("run_id", F.lit(run)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "run_id"
@@ -423,7 +427,10 @@ def warehouse_daily_run(spark: SparkSession, folder: str, out: str = None, day=d
         counts.append((name, df.count()))
 
     keep("log_routes", log_collect_job(spark, folder, f"{out}/logs"))
-    keep("dau", dau_job(spark, folder, f"{out}/dau"))
+    # DAU needs only start logs: decode the start-routed messages the collector stored.
+    started = spark.read.parquet(f"{out}/logs/routed").filter(F.col("route") == F.lit(logs.ROUTE_START))
+    starts = started.select("msg_offset", "msg_partition", "arrival_time", "value")
+    keep("dau", dau_job(spark, folder, f"{out}/dau", messages=starts))
     keep("ods_changes", maxwell_route_job(spark, folder, f"{out}/changes"))
     keep("ods_batch_changes", canal_route_job(spark, folder, f"{out}/batch_changes"))
     keep("dim_province", dim_province_job(spark, folder, f"{out}/dim_province"))

@@ -5,7 +5,8 @@ import json
 
 import pytest
 
-from shopflow.plans import jobs, expected_sql
+from shopflow.operators.logs import DAU_COLUMNS
+from shopflow.plans import expected_sql, jobs
 from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
 
 JOBS = [
@@ -82,3 +83,5 @@ def test_daily_run_builds_the_wide_fact_from_stored_tables(spark, odd, tmp_path)
     )
     assert counts["order_wide"] == wide.count()
     assert counts["kpi_summary"] == 3
+    dau = jobs.dau_table(spark, f"{out}/dau").read().select(*DAU_COLUMNS)
+    assert_same(rows_of_spark(dau), rows_of_duck(duck(odd), expected_sql.statement("daily_active_devices")), "daily dau")
