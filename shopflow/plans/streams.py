@@ -243,10 +243,7 @@ def stream_fan_out(spark: SparkSession, folder: str, as_of=defaults.AS_OF) -> Da
     def orders_out(batch: DataFrame, batch_id: int) -> None:
         orders = batch.dropDuplicates(["id"]).drop("arrival_time").persist()
         try:
-            try:
-                known = state.read().filter(F.col("first_batch") < F.lit(batch_id))
-            except Exception:
-                known = spark.createDataFrame([], "user_id long, first_order_id long, first_batch long")
+            known = sorders.buyer_state_for(state, orders, batch_id)
             flagged = sorders.flag_batch_first_orders(orders, known)
             enriched = ords.add_buyer(ords.add_province(ords.order_time_parts(flagged), provinces), users).persist()
             state.write_batch(

@@ -162,16 +162,28 @@ def flag_batch_first_orders(batch: DataFrame, state: DataFrame) -> DataFrame:
     return flagged.drop("_s_user", "_s_first", "_b_user", "_b_first")
 
 
+def buyer_state_for(state_table: KeyedTable, orders: DataFrame, batch_id: int) -> DataFrame:
+    """Buyer state of earlier batches, for the buyers of this batch only.
+
+    The stored versions are first restricted to the batch's buyers (a semi
+    join against the batch's small buyer list), so resolving the state costs
+    what the batch touches, not the whole state table.
+    """
+    try:
+        versions = state_table.versions().filter(F.col("first_batch") < F.lit(batch_id))
+    except Exception:
+        return orders.sparkSession.createDataFrame([], "user_id long, first_order_id long, first_batch long")
+    buyers = orders.select("user_id").distinct()
+    return state_table.read(versions.join(buyers, "user_id", "left_semi"))
+
+
 def first_order_writer(state_table: KeyedTable, output: KeyedTable):
     """foreachBatch function: flag a batch's orders, record new buyers, write the flagged orders."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         orders = batch.dropDuplicates(["id"]).persist()
         try:
-            try:
-                state = state_table.read().filter(F.col("first_batch") < F.lit(batch_id))
-            except Exception:
-                state = orders.sparkSession.createDataFrame([], "user_id long, first_order_id long, first_batch long")
+            state = buyer_state_for(state_table, orders, batch_id)
             flagged = flag_batch_first_orders(orders, state)
             new_buyers = flagged.filter(F.col("if_first_order") == F.lit(ords.FIRST)).select(
                 "user_id", F.col("id").alias("first_order_id"), F.lit(batch_id).cast("long").alias("first_batch")
