@@ -43,9 +43,9 @@ class Warehouse:
         """SKU id -> brand id and name only (current SKU and brand)."""
         r = self.raw
         sku = dims.current_sku(r.sku_info).select("id", "tm_id")
-        brand = dims.bounded(dims.dim_trademark(r.base_trademark), r.base_trademark).withColumnRenamed("tm_id", "_t_id")
-        named = sku.join(brand, sku["tm_id"] == brand["_t_id"], "left").select("id", "tm_id", "tm_name")
-        return dims.bounded(named, r.sku_info)
+        brand = dims.dim_trademark(r.base_trademark).withColumnRenamed("tm_id", "_t_id")
+        named = sku.join(dims.bounded(brand, r.base_trademark), sku["tm_id"] == brand["_t_id"], "left")
+        return dims.bounded(named.select("id", "tm_id", "tm_name"), r.sku_info)
 
     # facts
     def enriched_orders(self) -> DataFrame:

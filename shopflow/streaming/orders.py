@@ -217,7 +217,10 @@ def enrich_as_of_arrival(orders: DataFrame, provinces: DataFrame, users: DataFra
     """Orders with the province and buyer attributes in effect when each order arrived."""
     base = orders.select("id", "province_id", "user_id", "arrival_time")
     prov = as_of_versions(base, provinces, "province_id", "id", "arrival_time", ["name", "area_code"])
-    user = as_of_versions(base, users, "user_id", "id", "arrival_time", ["birthday", "gender"])
+    # Only the versions of this batch's buyers take part in the as-of join.
+    buyers = base.select(F.col("user_id").alias("id")).distinct()
+    batch_users = users.join(buyers, "id", "left_semi")
+    user = as_of_versions(base, batch_users, "user_id", "id", "arrival_time", ["birthday", "gender"])
     user = dims.user_attributes(user, as_of)
     out = base.join(prov.withColumnRenamed("id", "_p_order"), base["id"] == F.col("_p_order"), "left").join(
         user.withColumnRenamed("id", "_u_order"), base["id"] == F.col("_u_order"), "left"
