@@ -8,10 +8,11 @@ fresh folder of its own.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC times, adaptive execution with skew
 # splitting and partition coalescing, and a disk-backed streaming state store.
@@ -56,19 +57,33 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local run, a fresh folder is made and
-    registered as the checkpoint folder.
+    A session whose tasks run in this very process may do without; it gets a
+    fresh folder. On a cluster, where executors would not see such a folder,
+    a missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="shopflow-")
-        spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once and kept in the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def fresh_path(spark: SparkSession, name: str) -> str:
+    """A path under the shared checkpoint folder at which nothing lies yet."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one run."""
     root = checkpoint_root(spark)
