@@ -16,8 +16,14 @@ _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def parse(text: Column) -> Column:
-    """The message as VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """The message as VARIANT, or null when it is not one valid JSON value and nothing else.
+
+    The parser stops after the first value. So the text is put into an array before a
+    last element, which must come right after it.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    alone = F.try_variant_get(wrapped, "$[1]", "string") == F.lit("end")
+    return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def is_object_text(text: Column, parsed: Column) -> Column:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
+# Last millisecond of the year 9999, beyond which there are no dates.
+LAST_MS = 253_402_300_799_999
 US_PER_SECOND = 1_000_000
 US_PER_DAY = 86_400_000_000
 

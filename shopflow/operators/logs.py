@@ -11,11 +11,11 @@ arithmetic, so decoding stays in generated code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions import jsontext as J
-from shopflow.functions.timeparts import epoch_ms_date, epoch_ms_hour, utc_date
+from shopflow.functions.timeparts import LAST_MS, epoch_ms_date, epoch_ms_hour, utc_date
 
 # Reject reasons of a log message, checked in this order.
 NOT_JSON = "not_json"
@@ -34,6 +34,12 @@ DAU_COLUMNS = ("mid", "uid", "ar", "ch", "vc", "dt", "hr", "mi", "ts")
 DAU_MINUTE = "00"
 
 
+def _log_time(parsed: Column) -> Column:
+    """The log's time in epoch milliseconds; null when it is unreadable or beyond the calendar."""
+    ts = J.whole_number(J.field(parsed, "$.ts"))
+    return F.when(ts.between(-LAST_MS, LAST_MS), ts)
+
+
 def decode(app_log: DataFrame) -> DataFrame:
     """Decode each message by the log's declared layout.
 
@@ -50,7 +56,7 @@ def decode(app_log: DataFrame) -> DataFrame:
     pv = F.col("_v")
     fields = [J.is_object_text(F.col("value"), pv).alias("_is_obj")]
     fields.append(J.string_field(J.field(pv, "$.common.mid")).alias("_mid"))
-    fields.append(J.whole_number(J.field(pv, "$.ts")).alias("_ts"))
+    fields.append(_log_time(pv).alias("_ts"))
     fields += [J.text_at(pv, f"$.common.{name}").alias(f"_{name}") for name in COMMON_FIELDS[1:]]
     fields.append(J.is_present(J.field(pv, "$.start")).alias("_start"))
     unpacked = parsed.select(*app_log.columns, F.inline(F.array(F.struct(*fields))))
@@ -127,7 +133,7 @@ def time_parts(app_log: DataFrame) -> DataFrame:
     """msg_offset, ts, and UTC ``dt`` and two-digit ``hr`` of each message with a readable ts."""
     parsed = app_log.select("msg_offset", "value", J.parse(F.col("value")).alias("_v"))
     pv = F.col("_v")
-    ts = F.when(J.is_object_text(F.col("value"), pv), J.whole_number(J.field(pv, "$.ts")))
+    ts = F.when(J.is_object_text(F.col("value"), pv), _log_time(pv))
     msgs = parsed.select("msg_offset", F.inline(F.array(F.struct(ts.alias("ts")))))
     readable = msgs.filter(F.col("ts").isNotNull()).distinct()
     return readable.select("msg_offset", "ts", epoch_ms_date(F.col("ts")).alias("dt"), epoch_ms_hour(F.col("ts")).alias("hr"))

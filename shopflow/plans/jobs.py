@@ -14,12 +14,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopflow.functions import jsontext as J
 from shopflow.functions.timeparts import epoch_ms_date, epoch_ms_hour, utc_date
 from shopflow.operators import changes, dimensions as dims, logs, orders as ords, reports
 from shopflow.plans import defaults
-from shopflow.session import fresh_folder, prepare
+from shopflow.session import fresh_folder, prepare, settled
 from shopflow.sources import archive, jdbc, topic
 from shopflow.sources.commit import CommittedSeries, Progress
 from shopflow.sources.keyed import KeyedTable
@@ -299,40 +300,57 @@ def order_info_job(spark: SparkSession, folder: str, out: str = None, as_of=defa
     """Enrich order headers; keep buyer state; write a per-day table keyed by
     (create_date, id); publish enriched headers keyed by order id.
 
-    Buyer state stores each buyer's first order id and time, so replaying a
-    batch keeps its first orders flagged '1'.
+    A run adds its input to what earlier runs stored. Buyer state holds each
+    buyer's first order, so replayed orders keep their flags. Where an earlier order
+    of a buyer arrives later, the order that was thought the first is written again.
     """
     prepare(spark)
     out = _out(spark, out, "order-info")
     r = Tables(spark, folder)
+    run = Progress(spark, f"{out}/_progress").next_run()
     enriched = ords.enrich_orders(r.order_info, _provinces(r), dims.dim_user(r.user_info, as_of))
-    state = KeyedTable(spark, f"{out}/user_state", ["user_id"], ["first_order_time", "first_order_id"], lowest_wins=True)
-    firsts = enriched.filter(F.col("if_first_order") == F.lit(ords.FIRST)).select(
-        "user_id", F.lit("1").alias("if_consumed"), F.col("id").alias("first_order_id"), F.col("create_time").alias("first_order_time")
-    )
-    state.write_batch(firsts, 0)
-    daily = KeyedTable(spark, f"{out}/orders", ["create_date", "id"], ["id"], partition="create_date")
-    daily.write_batch(enriched, 0)
-    stored = daily.versions().filter(F.col("batch_id") == 0).drop("batch_id")
-    msg = topic.messages(stored, TOPIC_ORDER_INFO, F.col("id"), J.to_message(*stored.columns))
-    topic.publish(msg, f"{out}/topics", 0)
+    state, daily = _buyer_state(spark, out), _order_table(spark, out, enriched.schema)
+    is_first = F.col("if_first_order") == F.lit(ords.FIRST)
+    fresh = settled(enriched)
+    firsts = fresh.where(is_first).select("user_id", F.col("id").alias("first_order_id"), F.col("create_time").alias("first_order_time"))
+    known = state.read().select(F.col("user_id").alias("_buyer"), F.struct("first_order_time", "first_order_id").alias("_known"))
+    met = settled(firsts.join(known, firsts["user_id"] == known["_buyer"]).select(
+        "first_order_id", "_known", (F.col("_known") < F.struct("first_order_time", "first_order_id")).alias("_older")))
+    # Orders of this run that aren't their buyer's first after all, and stored ones that no longer are.
+    later = met.where("_older").select(F.col("first_order_id").alias("id"))
+    replaced = met.where(~F.col("_older") & (F.col("_known.first_order_id") != F.col("first_order_id"))).select(F.col("_known.first_order_id").alias("id"))
+    demoted = fresh.join(later, "id", "left_semi").unionByName(daily.read().select(*fresh.columns).join(replaced, "id", "left_semi"))
+    rows = settled(fresh.join(later, "id", "left_anti").unionByName(demoted.withColumn("if_first_order", F.lit(ords.NOT_FIRST))))
+    state.write_batch(firsts.withColumn("if_consumed", F.lit("1")), run)
+    daily.write_batch(rows, run)
+    topic.publish(topic.messages(rows, TOPIC_ORDER_INFO, F.col("id"), J.to_message(*rows.columns)), f"{out}/topics", run)
+    Progress(spark, f"{out}/_progress").record(run, None)
     return daily.read().select(*enriched.columns)
 
 
+def _buyer_state(spark: SparkSession, out: str) -> KeyedTable:
+    schema = StructType.fromDDL("user_id long, first_order_id long, first_order_time timestamp, if_consumed string")
+    return KeyedTable(spark, f"{out}/user_state", ["user_id"], ["first_order_time", "first_order_id"], lowest_wins=True, schema=schema)
+
+
+def _order_table(spark: SparkSession, out: str, schema: StructType) -> KeyedTable:
+    return KeyedTable(spark, f"{out}/orders", ["create_date", "id"], ["id"], partition="create_date", schema=schema)
+
+
 def order_detail_job(spark: SparkSession, folder: str, out: str = None) -> DataFrame:
-    """Enrich order lines with their SKU's product, brand and category; write
-    them keyed by line id; publish them keyed by order id.
+    """Enrich order lines with their SKU's product, brand and category; add
+    them to a table keyed by line id; publish them keyed by order id.
     """
     prepare(spark)
     out = _out(spark, out, "order-detail")
     r = Tables(spark, folder)
-    skus = _skus(r)
-    enriched = ords.enrich_lines(r.order_detail, skus)
+    progress = Progress(spark, f"{out}/_progress")
+    run = progress.next_run()
+    enriched = settled(ords.enrich_lines(r.order_detail, _skus(r)))
     table = KeyedTable(spark, f"{out}/lines", ["id"], ["id"])
-    table.write_batch(enriched, 0)
-    stored = table.versions().drop("batch_id")
-    msg = topic.messages(stored, TOPIC_ORDER_DETAIL, F.col("order_id"), J.to_message(*stored.columns))
-    topic.publish(msg, f"{out}/topics", 0)
+    table.write_batch(enriched, run)
+    topic.publish(topic.messages(enriched, TOPIC_ORDER_DETAIL, F.col("order_id"), J.to_message(*enriched.columns)), f"{out}/topics", run)
+    progress.record(run, None)
     return table.read().select(*enriched.columns)
 
 
@@ -346,62 +364,80 @@ def order_wide_job(
     enriched_orders: DataFrame = None,
     enriched_lines: DataFrame = None,
 ) -> DataFrame:
-    """Build the line-level wide fact; write it partitioned by dt; publish it
-    to the wide topic; append it to a database table when ``jdbc_url`` is given.
+    """Bring the line-level wide fact up to date; publish what changed to the wide
+    topic; append it to a database table when ``jdbc_url`` is given.
 
-    When the stored enriched headers and lines are given (as the daily run
-    does), the wide fact is built from them instead of the raw messages.
+    Headers and lines are stored as they come. Only orders with a new header or line
+    are allocated again. When the stored enriched headers and lines are given (as
+    the daily run does), they are used instead of storing them once more.
     """
     prepare(spark)
     out = _out(spark, out, "order-wide")
-    r = Tables(spark, folder)
-    if enriched_orders is not None and enriched_lines is not None:
-        wide = ords.wide_from_enriched(enriched_orders, enriched_lines)
-    else:
-        skus = _skus(r)
-        enriched = ords.enrich_orders(r.order_info, _provinces(r), dims.dim_user(r.user_info, as_of))
-        wide = ords.order_wide(enriched, r.order_detail, skus)
-    wide.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(f"{out}/order_wide")
-    stored = spark.read.parquet(f"{out}/order_wide").select(*ords.WIDE_COLUMNS)
-    msg = topic.messages(stored, TOPIC_ORDER_WIDE, F.lit(None), J.to_message(*stored.columns))
-    topic.publish(msg, f"{out}/topics", 0)
+    table, _, after = _updated_wide(spark, folder, out, as_of, enriched_orders, enriched_lines)
     if jdbc_url:
-        jdbc.append_rows(stored, jdbc_url, jdbc_table)
-    return stored
+        jdbc.append_rows(after, jdbc_url, jdbc_table)
+    return table.read().select(*ords.WIDE_COLUMNS)
+
+
+def wide_table(spark: SparkSession, out: str, schema: StructType = None) -> KeyedTable:
+    """The wide fact under a job's folder: keyed by line, partitioned by day; the latest run counts."""
+    return KeyedTable(spark, f"{out}/order_wide", ["dt", "order_detail_id"], ["run"], partition="dt", schema=schema)
+
+
+def _updated_wide(spark: SparkSession, folder: str, out: str, as_of, orders: DataFrame = None, lines: DataFrame = None):
+    """The wide table after this run, and the rows of the orders it touched before and after it."""
+    progress = Progress(spark, f"{out}/_progress")
+    run, r = progress.next_run(), Tables(spark, folder)
+    if orders is None or lines is None:
+        orders, lines = order_info_job(spark, folder, f"{out}/headers", as_of), order_detail_job(spark, folder, f"{out}/details")
+    touched = settled(r.order_info.select(F.col("id").alias("order_id")).union(r.order_detail.select("order_id")).distinct())
+    # A new first order of a buyer changes the flag of the order that was thought the first.
+    wide = ords.wide_from_enriched(
+        orders.join(touched, orders["id"] == touched["order_id"], "left_semi"), lines.join(touched, "order_id", "left_semi"))
+    after = settled(wide)
+    table = wide_table(spark, out, after.withColumn("run", F.lit(run).cast("long")).schema)
+    before = settled(table.read().select(*after.columns).join(touched, "order_id", "left_semi"))
+    flags = table.read().join(orders.select(F.col("id").alias("order_id"), F.col("if_first_order").alias("_flag")), "order_id").where("if_first_order != _flag")
+    reflagged = flags.join(touched, "order_id", "left_anti").withColumn("if_first_order", F.col("_flag")).select(*after.columns)
+    rows = settled(after.unionByName(reflagged))
+    table.write_batch(rows.withColumn("run", F.lit(run).cast("long")), run)
+    topic.publish(topic.messages(rows.select(*ords.WIDE_COLUMNS), TOPIC_ORDER_WIDE, F.lit(None), J.to_message(*ords.WIDE_COLUMNS)), f"{out}/topics", run)
+    progress.record(run, None)
+    return table, before, after
 
 
 def topic_sink(spark: SparkSession, folder: str, out: str = None) -> DataFrame:
-    """Publish each distinct order header to the order topic keyed by order id, twice
-    (as a retried delivery would), and read the distinct messages back.
+    """Publish each distinct order header to the order topic keyed by order id, and read the
+    messages back. Publishing the same batch again replaces it.
     """
     prepare(spark)
     out = _out(spark, out, "topic-sink")
     orders = ords.distinct_orders(Tables(spark, folder).order_info, ords.ORDER_COLUMNS)
     msg = topic.messages(orders, TOPIC_ORDER_INFO, F.col("id"), J.to_message(*orders.columns))
     topic.publish(msg, f"{out}/topics", 0)
-    topic.publish(msg, f"{out}/topics", 1)
-    return topic.read_topic(spark, f"{out}/topics", TOPIC_ORDER_INFO).distinct()
+    return topic.read_topic(spark, f"{out}/topics", TOPIC_ORDER_INFO)
 
 
 def brand_stat_job(spark: SparkSession, folder: str, out: str = None, as_of=defaults.AS_OF) -> DataFrame:
-    """Brand revenue per 5-second window of the wide fact, committed with its input position.
+    """Brand revenue per 5-second window of the wide fact, committed run by run.
 
-    The batch form commits the whole wide fact as one batch; the streaming
-    form (``streaming.brands``) commits one batch per micro-batch. The series
-    read back sums the committed deltas per (stat_time, tm_id, tm_name).
+    A run commits what its orders add to each window, less what they had added
+    before. The series read back sums the committed amounts per (stat_time,
+    tm_id, tm_name).
     """
     prepare(spark)
     out = _out(spark, out, "brand-stat")
-    r = Tables(spark, folder)
-    skus = _skus(r)
-    enriched = ords.enrich_orders(r.order_info, _provinces(r), dims.dim_user(r.user_info, as_of))
-    wide = ords.order_wide(enriched, r.order_detail, skus)
+    _, before, after = _updated_wide(spark, folder, f"{out}/wide", as_of)
     series = CommittedSeries(spark, f"{out}/series")
-    position = _max(wide, "order_detail_id")
-    series.commit(reports.brand_stat(wide), 0, position)
+    _commit_change(series, before, after, Progress(spark, f"{out}/wide/_progress").next_run() - 1)
     return committed_brand_series(series)
 
 
+def _commit_change(series: CommittedSeries, before: DataFrame, after: DataFrame, run: int) -> None:
+    taken = reports.brand_stat(before).withColumn("amount", (-F.col("amount")).cast(reports.SUM_TYPE))
+    series.commit(reports.brand_stat(after).unionByName(taken), run, run)
+
+
 def committed_brand_series(series: CommittedSeries) -> DataFrame:
     """The committed brand deltas summed per (stat_time, tm_id, tm_name)."""
     return series.read().groupBy("stat_time", "tm_id", "tm_name").agg(F.sum("amount").cast(reports.SUM_TYPE).alias("amount"))
@@ -443,10 +479,11 @@ def warehouse_daily_run(spark: SparkSession, folder: str, out: str = None, day=d
     keep("orders", orders)
     lines = order_detail_job(spark, folder, f"{out}/lines")
     keep("lines", lines)
-    wide = order_wide_job(spark, folder, f"{out}/wide", as_of, enriched_orders=orders, enriched_lines=lines)
+    table, before, after = _updated_wide(spark, folder, f"{out}/wide", as_of, orders, lines)
+    wide = table.read().select(*ords.WIDE_COLUMNS)
     keep("order_wide", wide)
     series = CommittedSeries(spark, f"{out}/brand_series")
-    series.commit(reports.brand_stat(wide), 0, _max(wide, "order_detail_id"))
+    _commit_change(series, before, after, Progress(spark, f"{out}/wide/_progress").next_run() - 1)
     keep("brand_series", committed_brand_series(series))
     dau_rows = dau_table(spark, f"{out}/dau").read()
     day_reports = {

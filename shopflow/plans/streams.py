@@ -33,9 +33,9 @@ ALLOCATION_TIMEOUT_MS = 3 * 86400 * 1000
 
 
 def _replay(spark: SparkSession, table: DataFrame, order: str, folder: str, segments: int = REPLAY_SEGMENTS):
-    bounds = replay.segment_bounds(table, order, segments)
-    replay.write_segments(table, folder, order, bounds)
-    return replay.read_stream(spark, folder, table.schema)
+    bounds, files = replay.segment_bounds(table, order, segments), replay.segment_files(table, segments)
+    replay.write_segments(table, folder, order, bounds, files)
+    return replay.read_stream(spark, folder, table.schema, files)
 
 
 def _dau_run(spark: SparkSession, folder: str, phases: int) -> DataFrame:
@@ -44,11 +44,12 @@ def _dau_run(spark: SparkSession, folder: str, phases: int) -> DataFrame:
     log = Tables(spark, folder).app_log
     bounds = replay.segment_bounds(log, "msg_offset", REPLAY_SEGMENTS)
     table = dau.dau_stream_table(spark, f"{out}/dau")
+    files = replay.segment_files(log, REPLAY_SEGMENTS)
     per_phase = max(1, -(-len(bounds) // phases))
     dropped = 0
     for i in range(0, len(bounds), per_phase):
-        replay.write_segments(log, f"{out}/source", "msg_offset", bounds[i : i + per_phase])
-        stream = replay.read_stream(spark, f"{out}/source", log.schema)
+        replay.write_segments(log, f"{out}/source", "msg_offset", bounds[i : i + per_phase], files)
+        stream = replay.read_stream(spark, f"{out}/source", log.schema, files)
         writer = dau.first_starts(stream).writeStream.outputMode("update").foreachBatch(dau.write_to(table))
         dropped += run_available(writer, f"{out}/checkpoint")["dropped_by_watermark"]
     spark.createDataFrame([(dropped,)], "dropped_by_watermark long").write.mode("overwrite").parquet(f"{out}/late")
@@ -136,11 +137,7 @@ def stream_allocate(spark: SparkSession, folder: str, late: str = defaults.STREA
     progress = sorders.order_progress(lines, late)
     run_available(progress.writeStream.outputMode("update").foreachBatch(write_corrections), f"{out}/checkpoint_orders")
     parts = shares.read().select("order_detail_id", "order_id", "amount_cents")
-    try:
-        fixes = corrections.read().select("order_detail_id", "order_id", "amount_cents")
-        parts = parts.unionByName(fixes)
-    except Exception:
-        pass
+    parts = parts.unionByName(corrections.read().select("order_detail_id", "order_id", "amount_cents"))
     summed = parts.groupBy("order_detail_id", "order_id").agg(F.sum("amount_cents").alias("amount_cents"))
     return summed.select("order_detail_id", "order_id", from_cents(F.col("amount_cents")).alias("final_detail_amount"))
 
@@ -173,7 +170,7 @@ def stream_first_order(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_folder(spark, "first-order-stream")
     r = Tables(spark, folder)
     stream = _replay(spark, r.order_info, "arrival_time", f"{out}/source")
-    state = KeyedTable(spark, f"{out}/user_state", ["user_id"], ["first_batch"], lowest_wins=True)
+    state = sorders.buyer_state_table(spark, f"{out}/user_state")
     flagged = KeyedTable(spark, f"{out}/orders", ["id"], ["id"], lowest_wins=True)
     writer = stream.writeStream.foreachBatch(sorders.first_order_writer(state, flagged))
     run_available(writer, f"{out}/checkpoint")
@@ -207,11 +204,11 @@ def _brand_run(spark: SparkSession, folder: str, phases: int) -> DataFrame:
     wide.write.mode("overwrite").parquet(f"{out}/wide")
     stored = spark.read.parquet(f"{out}/wide")
     bounds = replay.segment_bounds(stored, "create_time", REPLAY_SEGMENTS)
-    series = CommittedSeries(spark, f"{out}/series")
+    series, files = CommittedSeries(spark, f"{out}/series"), replay.segment_files(stored, REPLAY_SEGMENTS)
     per_phase = max(1, -(-len(bounds) // phases))
     for i in range(0, len(bounds), per_phase):
-        replay.write_segments(stored, f"{out}/source", "create_time", bounds[i : i + per_phase])
-        stream = replay.read_stream(spark, f"{out}/source", stored.schema)
+        replay.write_segments(stored, f"{out}/source", "create_time", bounds[i : i + per_phase], files)
+        stream = replay.read_stream(spark, f"{out}/source", stored.schema, files)
         run_available(stream.writeStream.foreachBatch(brands.brand_delta_writer(series)), f"{out}/checkpoint")
     return brands.summed(series)
 
@@ -235,13 +232,13 @@ def stream_fan_out(spark: SparkSession, folder: str, as_of=defaults.AS_OF) -> Da
     prepare(spark)
     out = fresh_folder(spark, "fan-out")
     r = Tables(spark, folder)
-    state = KeyedTable(spark, f"{out}/user_state", ["user_id"], ["first_batch"], lowest_wins=True)
+    state = sorders.buyer_state_table(spark, f"{out}/user_state")
     day_index = KeyedTable(spark, f"{out}/orders", ["create_date", "id"], ["id"], partition="create_date")
     provinces = dims.bounded(dims.dim_province(r.base_province), r.base_province)
     users = dims.dim_user(r.user_info, as_of)
 
     def orders_out(batch: DataFrame, batch_id: int) -> None:
-        orders = batch.dropDuplicates(["id"]).drop("arrival_time").persist()
+        orders, enriched = batch.dropDuplicates(["id"]).drop("arrival_time").persist(), None
         try:
             known = sorders.buyer_state_for(state, orders, batch_id)
             flagged = sorders.flag_batch_first_orders(orders, known)
@@ -258,8 +255,9 @@ def stream_fan_out(spark: SparkSession, folder: str, as_of=defaults.AS_OF) -> Da
                 f"{out}/topics",
                 batch_id,
             )
-            enriched.unpersist()
         finally:
+            if enriched is not None:
+                enriched.unpersist()
             orders.unpersist()
 
     def wide_out(batch: DataFrame, batch_id: int) -> None:

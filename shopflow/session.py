@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Of a key that a message repeats, the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state (dedup sets, join buffers, per-order allocation) lives
     # in RocksDB on local disk, with changelog checkpoints to the shared folder.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

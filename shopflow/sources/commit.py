@@ -1,7 +1,7 @@
 """Exactly-once commits of micro-batch results.
 
-A batch's rows are written to ``data/batch_id=<n>`` and then its commit
-record (batch id, input position, row count) to ``commits/batch_id=<n>``.
+A batch's rows are written to ``data/writer=<name>/batch_id=<n>`` and then its commit
+record (batch id, input position, row count) to ``commits/`` under the same names.
 Readers take only committed batches. A restarted stream replays an
 uncommitted batch with the same id and the same input, which replaces the
 same folder: nothing is lost and nothing is doubled. Empty batches write
@@ -13,6 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.sources.keyed import BATCH_COLUMNS, KeyedTable, writer_name
+from shopflow.sources.tables import read_stored
+
+COMMITS = "position string, writer string, batch_id long"
+PROGRESS = "run_id long, position long"
+
 
 class CommittedSeries:
     """An append-only table of per-batch results under ``folder``."""
@@ -20,36 +26,44 @@ class CommittedSeries:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.schema = None
 
     def commit(self, rows: DataFrame, batch_id: int, position) -> bool:
-        """Write a batch and its commit record; returns False for an empty batch."""
-        if rows.isEmpty():
-            return False
+        """Write a batch and its commit record; returns False for an empty batch.
+
+        What was written is what gets checked, so the rows are computed once.
+        """
+        writer = writer_name(self.spark)
+        self.schema = KeyedTable.with_batch(rows.schema)
         (
-            rows.withColumn("batch_id", F.lit(int(batch_id)))
+            rows.withColumn("writer", F.lit(writer)).withColumn("batch_id", F.lit(int(batch_id)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy(*BATCH_COLUMNS)
             .parquet(f"{self.folder}/data")
         )
+        if self._data().where((F.col("writer") == writer) & (F.col("batch_id") == int(batch_id))).isEmpty():
+            return False
         record = self.spark.createDataFrame(
-            [(int(batch_id), None if position is None else str(position))], "batch_id long, position string"
+            [(None if position is None else str(position), writer, int(batch_id))], COMMITS
         )
         (
             record.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy(*BATCH_COLUMNS)
             .parquet(f"{self.folder}/commits")
         )
         return True
 
     def commits(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/commits")
+        return read_stored(self.spark, f"{self.folder}/commits", COMMITS)
+
+    def _data(self) -> DataFrame:
+        return read_stored(self.spark, f"{self.folder}/data", self.schema)
 
     def read(self) -> DataFrame:
         """Rows of committed batches (batch_id included)."""
-        data = self.spark.read.parquet(f"{self.folder}/data")
-        return data.join(self.commits().select("batch_id"), "batch_id", "left_semi")
+        return self._data().join(self.commits().select(*BATCH_COLUMNS), list(BATCH_COLUMNS), "left_semi")
 
 
 class Progress:
@@ -65,19 +79,15 @@ class Progress:
 
     def last(self):
         """The highest recorded position, or None before the first run."""
-        try:
-            rows = self.spark.read.parquet(self.folder).agg(F.max("position").alias("p")).collect()
-        except Exception:
-            return None
-        return rows[0]["p"] if rows else None
+        return self._runs().agg(F.max("position")).first()[0]
 
     def next_run(self) -> int:
-        try:
-            rows = self.spark.read.parquet(self.folder).agg(F.max("run_id").alias("r")).collect()
-        except Exception:
-            return 0
-        return 0 if rows[0]["r"] is None else rows[0]["r"] + 1
+        last = self._runs().agg(F.max("run_id")).first()[0]
+        return 0 if last is None else last + 1
+
+    def _runs(self) -> DataFrame:
+        return read_stored(self.spark, self.folder, PROGRESS)
 
     def record(self, run_id: int, position) -> None:
-        row = self.spark.createDataFrame([(int(run_id), None if position is None else int(position))], "run_id long, position long")
+        row = self.spark.createDataFrame([(int(run_id), None if position is None else int(position))], PROGRESS)
         row.write.mode("append").parquet(self.folder)

@@ -29,7 +29,12 @@ def segment_bounds(table: DataFrame, order: str, segments: int) -> list:
     return [(lo + i * step, min(hi, lo + (i + 1) * step)) for i in range(segments) if lo + i * step < hi]
 
 
-def write_segments(table: DataFrame, folder: str, order: str, bounds: list, files: int = 4) -> int:
+def segment_files(table: DataFrame, segments: int) -> int:
+    """Files of a segment: as many as give each task about what a task of the table's scan reads."""
+    return max(1, -(-table.rdd.getNumPartitions() // segments))
+
+
+def write_segments(table: DataFrame, folder: str, order: str, bounds: list, files: int) -> int:
     """Write the rows of each range in ``bounds`` as one segment of ``files`` files, in order.
 
     Returns the number of segments written. Each segment is spread over
@@ -46,6 +51,6 @@ def write_segments(table: DataFrame, folder: str, order: str, bounds: list, file
     return written
 
 
-def read_stream(spark: SparkSession, folder: str, schema, files: int = 4) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, schema, files: int) -> DataFrame:
     """Stream the files of ``folder`` oldest first, ``files`` per micro-batch (about one segment)."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(folder)

@@ -7,6 +7,7 @@ reach the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # The warehouse's raw inputs: the log topic, the two change-feed formats,
@@ -31,6 +32,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a table that jobs write to; with a declared schema, one that isn't written yet is empty.
+
+    Only a missing folder counts as not written: any other failure is raised.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class Tables:
     """Lazy access to the raw tables of one folder: ``Tables(spark, folder).order_info``."""
 

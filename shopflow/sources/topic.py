@@ -13,6 +13,8 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.sources.keyed import writer_name
+
 
 def from_offsets(log: DataFrame, start: dict) -> DataFrame:
     """Messages of a stored topic from per-partition starting offsets.
@@ -63,16 +65,16 @@ def messages(df: DataFrame, topic, key: Column, value: Column) -> DataFrame:
 def publish(msgs: DataFrame, folder: str, batch_id: int = 0) -> None:
     """Write (topic, key, value) messages to a folder topic, one folder per topic.
 
-    Files of a batch go under ``topic=<name>/batch_id=<n>``; writing the same
+    Files of a batch go under ``topic=<name>/writer=<name>/batch_id=<n>``; writing the same
     batch again replaces them (dynamic partition overwrite), so a retried
     batch is not published twice. Delivery to a Kafka topic, by contrast, is
     at least once.
     """
     (
-        msgs.withColumn("batch_id", F.lit(int(batch_id)))
+        msgs.withColumn("writer", F.lit(writer_name(msgs.sparkSession))).withColumn("batch_id", F.lit(int(batch_id)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("topic", "batch_id")
+        .partitionBy("topic", "writer", "batch_id")
         .parquet(folder)
     )
 

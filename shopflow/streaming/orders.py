@@ -8,9 +8,10 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shopflow.functions.money import cents, from_cents, half_up_share
 from shopflow.operators import dimensions as dims
@@ -145,6 +146,12 @@ def allocate_stream(lines: DataFrame, lateness: str, timeout_ms: int) -> DataFra
     return allocated.select("order_detail_id", "order_id", from_cents(F.col("amount_cents")).alias("final_detail_amount"))
 
 
+def buyer_state_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The first order of each buyer and the batch that brought it."""
+    schema = StructType([StructField(c, LongType()) for c in ("user_id", "first_order_id", "first_batch")])
+    return KeyedTable(spark, folder, ["user_id"], ["first_batch"], lowest_wins=True, schema=schema)
+
+
 def flag_batch_first_orders(batch: DataFrame, state: DataFrame) -> DataFrame:
     """First-order flags of one micro-batch of orders given the buyer state of earlier batches.
 
@@ -169,10 +176,7 @@ def buyer_state_for(state_table: KeyedTable, orders: DataFrame, batch_id: int) -
     join against the batch's small buyer list), so resolving the state costs
     what the batch touches, not the whole state table.
     """
-    try:
-        versions = state_table.versions().filter(F.col("first_batch") < F.lit(batch_id))
-    except Exception:
-        return orders.sparkSession.createDataFrame([], "user_id long, first_order_id long, first_batch long")
+    versions = state_table.versions().filter(F.col("first_batch") < F.lit(batch_id))
     buyers = orders.select("user_id").distinct()
     return state_table.read(versions.join(buyers, "user_id", "left_semi"))
 

@@ -12,17 +12,17 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> dict:
     behind the watermark by each stateful operator.
     """
     query: StreamingQuery = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-    dropped = 0
-    batches = 0
-    for progress in query.recentProgress:
-        batches += 1
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            dropped += int(value or 0)
-    return {"batches": batches, "dropped_by_watermark": dropped}
+    dropped: dict[int, int] = {}
+
+    def note() -> None:
+        for progress in query.recentProgress:
+            dropped[progress.batchId] = sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
+
+    # Spark keeps the latest reports only, so they are noted while the query runs.
+    while not query.awaitTermination(timeout=1):
+        note()
+    note()
+    return {"batches": len(dropped), "dropped_by_watermark": sum(dropped.values())}
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str = "5 seconds") -> StreamingQuery:

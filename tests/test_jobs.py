@@ -7,6 +7,7 @@ import pytest
 
 from shopflow.operators.logs import DAU_COLUMNS
 from shopflow.plans import expected_sql, jobs
+from shopflow.sources.tables import RAW_TABLES
 from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
 
 JOBS = [
@@ -75,7 +76,7 @@ def test_upsert_sink_keeps_last_version(spark, odd, tmp_path):
 def test_daily_run_builds_the_wide_fact_from_stored_tables(spark, odd, tmp_path):
     out = str(tmp_path / "daily")
     counts = {r["table"]: r["rows"] for r in jobs.warehouse_daily_run(spark, odd, out).collect()}
-    wide = spark.read.parquet(f"{out}/wide/order_wide")
+    wide = jobs.wide_table(spark, f"{out}/wide").read()
     from shopflow.operators.orders import WIDE_COLUMNS
 
     assert_same(
@@ -85,3 +86,38 @@ def test_daily_run_builds_the_wide_fact_from_stored_tables(spark, odd, tmp_path)
     assert counts["kpi_summary"] == 3
     dau = jobs.dau_table(spark, f"{out}/dau").read().select(*DAU_COLUMNS)
     assert_same(rows_of_spark(dau), rows_of_duck(duck(odd), expected_sql.statement("daily_active_devices")), "daily dau")
+
+
+@pytest.mark.parametrize("job", ["order_info_job", "order_detail_job", "order_wide_job", "brand_stat_job"])
+def test_two_runs_on_halves_equal_one_run(spark, odd, tmp_path, job):
+    """Later input, late lines and late first orders end in the same tables as one run over everything."""
+    from pyspark.sql import functions as F
+
+    for half in (0, 1):
+        folder = tmp_path / f"half{half}"
+        for name in ("user_info", "base_province", "base_category3", "base_trademark", "spu_info", "sku_info"):
+            spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(str(folder / f"{name}.parquet"))
+        for name in ("order_info", "order_detail"):
+            spark.read.parquet(f"{odd}/{name}.parquet").where(F.pmod(F.xxhash64("id"), F.lit(2)) == half).write.parquet(str(folder / f"{name}.parquet"))
+    out = str(tmp_path / "out")
+    getattr(jobs, job)(spark, str(tmp_path / "half0"), out)
+    twice = rows_of_spark(getattr(jobs, job)(spark, str(tmp_path / "half1"), out))
+    assert_same(twice, rows_of_duck(duck(odd), expected_sql.statement(dict(JOBS)[job])), job)
+
+
+def test_unreadable_state_raises(spark, odd, tmp_path):
+    """A damaged state folder is an error, not an empty state."""
+    out = tmp_path / "orders"
+    jobs.order_info_job(spark, odd, str(out))
+    for file in (out / "user_state").rglob("*.parquet"):
+        file.write_bytes(b"damaged for the test")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        jobs.order_info_job(spark, odd, str(out)).collect()
+
+
+def test_jobs_accept_empty_tables(spark, odd, tmp_path):
+    """Typed, empty results for tables without rows."""
+    for name in RAW_TABLES:
+        spark.read.parquet(f"{odd}/{name}.parquet").limit(0).write.parquet(str(tmp_path / "none" / f"{name}.parquet"))
+    for job, _ in JOBS:
+        assert getattr(jobs, job)(spark, str(tmp_path / "none"), str(tmp_path / job)).count() == 0, job

@@ -230,3 +230,16 @@ def test_bounded_broadcast_checks_the_version_count(spark, capsys):
     within, beyond = capsys.readouterr().out.split("== Physical Plan ==")[1:]
     assert "BroadcastHashJoin" in within
     assert "BroadcastHashJoin" not in beyond
+
+
+def test_only_a_lone_json_object_is_read(spark):
+    """Made-up log lines: trailing text, two objects in one line, a repeated key, a time beyond the calendar."""
+    from shopflow.operators import logs
+
+    good = '{"common":{"mid":"m"},"ts":1762300800000,"start":{}}'
+    lines = [good, good + " junk", good + good, good + "] junk", '{"common":{"mid":"m"},"ts":1,"ts":1762300800000}',
+             '{"common":{"mid":"m"},"ts":"9223372036854775807","start":{}}']
+    df = spark.createDataFrame([(n, line) for n, line in enumerate(lines)], "msg_offset long, value string")
+    reasons = {r["msg_offset"]: r["reject_reason"] for r in logs.decode(df).collect()}
+    assert reasons == {0: None, 1: "not_json", 2: "not_json", 3: "not_json", 4: None, 5: "bad_ts"}
+    assert {r["msg_offset"] for r in logs.time_parts(df).collect()} == {0, 4}
