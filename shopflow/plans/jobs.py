@@ -24,7 +24,7 @@ from shopflow.session import fresh_folder, prepare, settled
 from shopflow.sources import archive, jdbc, topic
 from shopflow.sources.commit import CommittedSeries, Progress
 from shopflow.sources.keyed import KeyedTable
-from shopflow.sources.tables import Tables
+from shopflow.sources.tables import Tables, read_stored
 
 # Topics the jobs publish to.
 TOPIC_START = "APP_START"
@@ -78,7 +78,8 @@ def log_collect_job(spark: SparkSession, folder: str, out: str = None) -> DataFr
         .partitionBy("run_id", "archive_dt")
         .parquet(f"{out}/routed")
     )
-    batch = spark.read.parquet(f"{out}/routed").filter(F.col("run_id") == run)
+    stored = read_stored(spark, f"{out}/routed", routed.schema)
+    batch = stored.filter(F.col("run_id") == run)
     readable = batch.filter(F.col("route") != F.lit(logs.ROUTE_REJECT))
     topic_name = F.when(F.col("route") == F.lit(logs.ROUTE_START), F.lit(TOPIC_START)).otherwise(F.lit(TOPIC_EVENT))
     topic.publish(
@@ -94,7 +95,7 @@ def log_collect_job(spark: SparkSession, folder: str, out: str = None) -> DataFr
     archive.archive_lines(batch.select("value", "archive_dt"), f"{out}/archive/run_id={run}")
     top = _max(batch, "msg_offset")
     progress.record(run, top if top is not None else last)
-    return spark.read.parquet(f"{out}/routed").select("msg_offset", "route", "archive_dt").distinct()
+    return stored.select("msg_offset", "route", "archive_dt").distinct()
 
 
 def log_archive(spark: SparkSession, folder: str, out: str = None) -> DataFrame:
@@ -127,10 +128,11 @@ def dau_job(spark: SparkSession, folder: str, out: str = None, messages: DataFra
     source = Tables(spark, folder).app_log if messages is None else messages
     fresh = _after(source, "msg_offset", last)
     decoded = logs.decode(fresh).withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value")))
-    decoded.withColumn("run_id", F.lit(run)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    decoded = decoded.withColumn("run_id", F.lit(run))
+    decoded.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "run_id"
     ).parquet(f"{out}/decoded")
-    batch = spark.read.parquet(f"{out}/decoded").filter(F.col("run_id") == run)
+    batch = read_stored(spark, f"{out}/decoded", decoded.schema).filter(F.col("run_id") == run)
     logs.rejects(batch).write.mode("append").parquet(f"{out}/rejects")
     starts = batch.filter(F.col("reject_reason").isNull() & F.col("has_start")).select(
         "msg_offset",
@@ -163,8 +165,9 @@ def daily_keyed_sink(spark: SparkSession, folder: str, out: str = None, batches:
     out = _out(spark, out, "daily-keyed")
     # Start logs are decoded once into a staging table that every batch reads.
     staging = f"{out}/staging/starts-{uuid.uuid4().hex[:12]}"
-    logs.start_logs(Tables(spark, folder).app_log).write.parquet(staging)
-    starts = spark.read.parquet(staging)
+    found = logs.start_logs(Tables(spark, folder).app_log)
+    found.write.parquet(staging)
+    starts = read_stored(spark, staging, found.schema)
     table = KeyedTable(spark, f"{out}/collections", ["dt", "mid"], ["msg_offset"], partition="dt")
     bounds = starts.agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi")).collect()[0]
     if bounds["lo"] is not None:
@@ -187,11 +190,13 @@ def maxwell_route_job(spark: SparkSession, folder: str, out: str = None) -> Data
     progress = Progress(spark, f"{out}/_progress")
     last, run = progress.last(), progress.next_run()
     routed = changes.maxwell_route(_after(Tables(spark, folder).binlog, "seq", last))
-    topic.publish(routed.select("topic", F.lit(None).cast("string").alias("key"), "value", "seq"), f"{out}/topics", run)
-    batch = spark.read.parquet(f"{out}/topics").filter(F.col("batch_id") == run)
+    messages = routed.select("topic", F.lit(None).cast("string").alias("key"), "value", "seq")
+    topic.publish(messages, f"{out}/topics", run)
+    published = read_stored(spark, f"{out}/topics", KeyedTable.with_batch(messages.schema))
+    batch = published.filter(F.col("batch_id") == run)
     top = _max(batch, "seq")
     progress.record(run, top if top is not None else last)
-    return spark.read.parquet(f"{out}/topics").select("seq", "topic", "value").distinct()
+    return published.select("seq", "topic", "value").distinct()
 
 
 def canal_route_job(spark: SparkSession, folder: str, out: str = None) -> DataFrame:
@@ -201,17 +206,13 @@ def canal_route_job(spark: SparkSession, folder: str, out: str = None) -> DataFr
     progress = Progress(spark, f"{out}/_progress")
     last, run = progress.last(), progress.next_run()
     routed = changes.canal_route(_after(Tables(spark, folder).canal_batch, "batch_id", last))
-    topic.publish(
-        routed.select("topic", F.lit(None).cast("string").alias("key"), "value", "batch_id", "pos").withColumnRenamed(
-            "batch_id", "envelope_id"
-        ),
-        f"{out}/topics",
-        run,
-    )
-    batch = spark.read.parquet(f"{out}/topics").filter(F.col("batch_id") == run)
+    messages = routed.select("topic", F.lit(None).cast("string").alias("key"), "value", F.col("batch_id").alias("envelope_id"), "pos")
+    topic.publish(messages, f"{out}/topics", run)
+    published = read_stored(spark, f"{out}/topics", KeyedTable.with_batch(messages.schema))
+    batch = published.filter(F.col("batch_id") == run)
     top = _max(batch, "envelope_id")
     progress.record(run, top if top is not None else last)
-    back = spark.read.parquet(f"{out}/topics").select("envelope_id", "pos", "topic", "value").distinct()
+    back = published.select("envelope_id", "pos", "topic", "value").distinct()
     return back.select(F.col("envelope_id").alias("batch_id"), F.col("pos").cast("int").alias("pos"), "topic", "value")
 
 
