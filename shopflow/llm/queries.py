@@ -59,7 +59,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written to web archives in the shared folder and read back from there."""
     archive = fresh_path(spark, "pages")
     write_pages(spark.read.parquet(f"{folder}/pages.parquet"), archive)
-    return read_pages(spark, archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
+    return read_pages(spark, archive, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from shopflow.session import fresh_path
+
 #: Bytes of a record's content at most; what exceeds it goes to continuation records.
 SEGMENT = 1 << 14
 #: Records of a file at most. With the size of a segment it bounds the size of a file.
@@ -31,11 +33,15 @@ def write_pages(pages: DataFrame, folder: str) -> None:
     rows are written each.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload"), F.sha1(payload).alias("digest"))
-    shared = (rows.where(F.octet_length("payload") >= LEAST_SHARED).groupBy("digest")
-              .agg(F.max("page_id").alias("stored"), F.count("*").alias("copies")).where("copies > 1").select("digest", "stored"))
-    records = (rows.join(shared, "digest", "left").withColumn("row", F.monotonically_increasing_id())
-               .select("row", "page_id", "url", "payload", F.when(F.col("stored") != F.coalesce("page_id", F.lit(-1)), F.col("stored")).alias("refers_to"))
+    rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload"), F.unhex(F.sha1(payload)).alias("digest"))
+    shared = fresh_path(pages.sparkSession, "shared-payloads")
+    (rows.where(F.octet_length("payload") >= LEAST_SHARED).groupBy("digest")
+     .agg(F.max("page_id").alias("stored"), F.count("*").alias("copies")).where("copies > 1").select("digest", "stored")
+     .write.parquet(shared))
+    # Spark knows the size of a stored table: while the digests are few, no payload is shuffled to find its copies.
+    records = (rows.join(pages.sparkSession.read.schema("digest binary, stored long").parquet(shared), "digest", "left")
+               .withColumn("row", F.monotonically_increasing_id())
+               .select("row", "page_id", "url", "payload", "digest", F.when(F.col("stored") != F.coalesce("page_id", F.lit(-1)), F.col("stored")).alias("refers_to"))
                .mapInArrow(_records, "record binary"))
     # The line separator of the text writer is the end of a record.
     (records.select(F.col("record").cast("string")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS).text(folder))
@@ -45,7 +51,7 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
         for row in batch.to_pylist():
-            digest = base64.b32encode(hashlib.sha1(row["payload"]).digest()).decode()
+            digest = base64.b32encode(row["digest"]).decode()
             name = f"urn:page:{row['page_id']}:{row['row']}"
             head = [("WARC-Target-URI", " ".join(row["url"].split())), ("WARC-Payload-Digest", f"sha1:{digest}")]
             if row["refers_to"] is not None:
@@ -92,13 +98,14 @@ def unchunked(framed: bytes) -> bytes:
         at = end + 2 + size + 2
 
 
-def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+def read_pages(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """Read archives and put segmented records together again.
 
     Returns ``page_id``, ``url``, ``record_type`` (response or revisit), ``refers_to``,
     ``payload`` (null for revisits), ``payload_bytes``, ``payload_digest`` (SHA-1 in lower-case
     hexadecimal) and ``intact``: whether all segments are there and the payload has its
-    stated digest. Only segments are shuffled, by the record they continue.
+    stated digest. Only segments are shuffled, by the record they continue. Without
+    ``payloads`` that column is null: pages are checked, but not handed on.
     """
     files = spark.read.format("binaryFile").load(folder).select("content")
     kind = "origin string, number int, total long, head string, block binary"
@@ -107,7 +114,7 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
               .agg(F.max("head").alias("head"), F.max("total").alias("total"), F.sort_array(F.collect_list(F.struct("number", "block"))).alias("parts"))
               .select("head", "total", F.col("parts.block").alias("blocks")))
     return single.unionByName(joined).mapInArrow(
-        _decoded, "page_id long, url string, record_type string, refers_to long, payload binary, payload_bytes long, payload_digest string, intact boolean")
+        lambda batches: _decoded(batches, payloads), "page_id long, url string, record_type string, refers_to long, payload binary, payload_bytes long, payload_digest string, intact boolean")
 
 
 def _fields(head: str) -> dict[str, str]:
@@ -119,6 +126,8 @@ def _parsed(batches: Iterator[pa.RecordBatch], segmented: bool) -> Iterator[pa.R
     for batch in batches:
         for content in batch.column(0):
             data, at, rows = content.as_buffer().to_pybytes(), 0, []
+            if segmented and b"\r\nWARC-Segment-Number: " not in data:
+                continue
             while at < len(data):
                 end = data.index(b"\r\n\r\n", at)
                 head = data[at:end].decode()
@@ -135,11 +144,13 @@ def _parsed(batches: Iterator[pa.RecordBatch], segmented: bool) -> Iterator[pa.R
                                              ["origin", "number", "total", "head", "block"])
 
 
-def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decoded(batches: Iterator[pa.RecordBatch], payloads: bool) -> Iterator[pa.RecordBatch]:
     kinds = {"page_id": pa.int64(), "url": pa.string(), "record_type": pa.string(), "refers_to": pa.int64(), "payload": pa.binary(),
              "payload_bytes": pa.int64(), "payload_digest": pa.string(), "intact": pa.bool_()}
     for batch in batches:
         rows = [_page(row["head"], b"".join(row["blocks"]), row["total"]) for row in batch.to_pylist() if row["head"] is not None]
+        if not payloads:
+            rows = [(*row[:4], None, *row[5:]) for row in rows]
         yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds.values())], list(kinds))
 
 
