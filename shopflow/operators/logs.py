@@ -40,10 +40,11 @@ def _log_time(parsed: Column) -> Column:
     return F.when(ts.between(-LAST_MS, LAST_MS), ts)
 
 
-def decode(app_log: DataFrame) -> DataFrame:
+def decode(app_log: DataFrame, attributes=COMMON_FIELDS[1:]) -> DataFrame:
     """Decode each message by the log's declared layout.
 
-    Adds ``mid, uid, ar, ch, vc`` (text; null when absent), ``ts`` (epoch ms),
+    Adds ``mid`` and the named ``attributes`` of the device (``uid, ar, ch, vc``
+    by default; text, null when absent), ``ts`` (epoch ms),
     ``has_start`` and ``reject_reason`` ('not_json', 'no_mid', 'bad_ts' or
     null). Rejected messages have null fields. Redelivered copies are kept;
     see :func:`distinct_messages`.
@@ -57,7 +58,7 @@ def decode(app_log: DataFrame) -> DataFrame:
     fields = [J.is_object_text(F.col("value"), pv).alias("_is_obj")]
     fields.append(J.string_field(J.field(pv, "$.common.mid")).alias("_mid"))
     fields.append(_log_time(pv).alias("_ts"))
-    fields += [J.text_at(pv, f"$.common.{name}").alias(f"_{name}") for name in COMMON_FIELDS[1:]]
+    fields += [J.text_at(pv, f"$.common.{name}").alias(f"_{name}") for name in attributes]
     fields.append(J.is_present(J.field(pv, "$.start")).alias("_start"))
     unpacked = parsed.select(*app_log.columns, F.inline(F.array(F.struct(*fields))))
     reason = (
@@ -68,7 +69,7 @@ def decode(app_log: DataFrame) -> DataFrame:
     ok = reason.isNull()
     return unpacked.select(
         *app_log.columns,
-        *[F.when(ok, F.col(f"_{name}")).alias(name) for name in COMMON_FIELDS],
+        *[F.when(ok, F.col(f"_{name}")).alias(name) for name in ("mid", *attributes)],
         F.when(ok, F.col("_ts")).alias("ts"),
         F.when(ok, F.col("_start")).alias("has_start"),
         reason.alias("reject_reason"),
@@ -139,16 +140,18 @@ def time_parts(app_log: DataFrame) -> DataFrame:
     return readable.select("msg_offset", "ts", epoch_ms_date(F.col("ts")).alias("dt"), epoch_ms_hour(F.col("ts")).alias("hr"))
 
 
-def start_logs(app_log: DataFrame) -> DataFrame:
+def start_logs(app_log: DataFrame, attributes=COMMON_FIELDS[1:]) -> DataFrame:
     """Valid start logs as DAU-shaped rows plus ``msg_offset``.
 
+    Counts of devices pass no ``attributes``, so none is taken from the log.
     Copies of a message are not removed here: every consumer picks a
     minimum or maximum by offset, which copies cannot change.
     """
-    decoded = decode(app_log).filter(F.col("reject_reason").isNull() & F.col("has_start"))
+    decoded = decode(app_log, attributes).filter(F.col("reject_reason").isNull() & F.col("has_start"))
     return decoded.select(
         "msg_offset",
-        *COMMON_FIELDS,
+        "mid",
+        *attributes,
         epoch_ms_date(F.col("ts")).alias("dt"),
         epoch_ms_hour(F.col("ts")).alias("hr"),
         F.lit(DAU_MINUTE).alias("mi"),
@@ -186,21 +189,22 @@ def latest_start_per_day(app_log: DataFrame) -> DataFrame:
 
 def new_devices(app_log: DataFrame) -> DataFrame:
     """Per UTC day, the number of devices whose first start log falls on it."""
-    first_day = start_logs(app_log).groupBy("mid").agg(F.min("dt").alias("dt"))
+    first_day = start_logs(app_log, ()).groupBy("mid").agg(F.min("dt").alias("dt"))
     return first_day.groupBy("dt").agg(F.count(F.lit(1)).alias("new_devices"))
 
 
 def dau_total(app_log: DataFrame, day) -> DataFrame:
     """One row: ``day`` and its number of distinct active devices (0 when none)."""
     d = F.to_date(F.lit(str(day)))
-    starts = start_logs(app_log).filter(F.col("dt") == d)
+    starts = start_logs(app_log, ()).filter(F.col("dt") == d)
     return starts.agg(F.count_distinct("mid").alias("dau")).select(d.alias("dt"), "dau")
 
 
 def dau_by_hour(app_log: DataFrame, day) -> DataFrame:
     """Active devices of ``day`` by the hour of each device's first start log."""
     d = F.to_date(F.lit(str(day)))
-    firsts = pick_per_device_day(start_logs(app_log).filter(F.col("dt") == d), ("ts", "msg_offset"), use_max=False)
+    starts = start_logs(app_log, ()).filter(F.col("dt") == d)
+    firsts = starts.groupBy("mid").agg(F.min(F.struct("ts", "msg_offset", "hr")).alias("_first")).select("_first.hr")
     return firsts.groupBy("hr").agg(F.count(F.lit(1)).alias("dau"))
 
 
@@ -214,7 +218,7 @@ def daily_device_sketches(app_log: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFr
     Sketches of days (or of partial inputs) can be stored and unioned later
     with ``hll_union_agg`` without re-reading the logs.
     """
-    return start_logs(app_log).groupBy("dt").agg(F.hll_sketch_agg("mid", lg_k).alias("sketch"))
+    return start_logs(app_log, ()).groupBy("dt").agg(F.hll_sketch_agg("mid", lg_k).alias("sketch"))
 
 
 def dau_approx(app_log: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:

@@ -225,6 +225,14 @@ def created_between(order_info: DataFrame, first_day, last_day) -> DataFrame:
     return order_info.filter((F.col("create_time") >= lo) & (F.col("create_time") < hi))
 
 
+def lines_of(order_detail: DataFrame, order_info: DataFrame) -> DataFrame:
+    """The line messages of the given headers, kept before copies are removed.
+
+    Reports of a few days thus remove copies among their own lines only.
+    """
+    return order_detail.join(order_info.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+
+
 JOIN_HEADER_EXTRAS = ("user_id", "province_id", "order_status")
 JOIN_LINE_EXTRAS = ("sku_id", "sku_name")
 

@@ -52,6 +52,17 @@ def brand_stat(wide: DataFrame, seconds: int = BRAND_WINDOW_SECONDS) -> DataFram
     return stamped.groupBy("stat_time", "tm_id", "tm_name").agg(_sum("final_detail_amount").alias("amount"))
 
 
+def created_for_range(order_info: DataFrame, start: str, end: str, seconds: int = BRAND_WINDOW_SECONDS) -> DataFrame:
+    """Headers whose window of the brand series can start in start <= stat_time < end.
+
+    A window starts at most ``seconds`` before the orders in it, so the range on
+    ``create_time`` that reaches the scan ends that much later.
+    """
+    lo, hi = report_bound(start), report_bound(end)
+    later = F.timestamp_micros(F.unix_micros(hi) + seconds * 1_000_000)
+    return order_info.filter((F.col("create_time") >= lo) & (F.col("create_time") < later))
+
+
 def brand_range(series: DataFrame, start: str, end: str) -> DataFrame:
     """Brand sums of the series rows with start <= stat_time < end, per (tm_id, tm_name)."""
     lo, hi = report_bound(start), report_bound(end)
@@ -216,10 +227,10 @@ def sale_page(matches: DataFrame, start: int, size: int) -> DataFrame:
 def sale_demographics(matches: DataFrame) -> DataFrame:
     """Count and share of the matches by buyer gender and by age group.
 
-    One grouping-sets aggregation; the share divides by the match total,
-    a scalar subquery.
+    One grouping-sets aggregation; every match counts once in each dimension,
+    so the share divides by the sum over a dimension's few labels.
     """
-    total = matches.select(F.count(F.lit(1))).scalar()
+    total = F.sum("lines").over(Window.partitionBy("_gid"))
     grouped = matches.groupingSets(
         [["user_gender"], ["user_age_group"]], "user_gender", "user_age_group"
     ).agg(F.count(F.lit(1)).alias("lines"), F.grouping_id().alias("_gid"))

@@ -247,12 +247,12 @@ def brand_stat(spark: SparkSession, folder: str) -> DataFrame:
 
 def brand_revenue_range(spark: SparkSession, folder: str, start=defaults.RANGE_START, end=defaults.RANGE_END) -> DataFrame:
     """Brand name and revenue over a half-open range of the 5-second series."""
-    return reports.brand_revenue_range(_wh(spark, folder).brand_series(), start, end)
+    return reports.brand_revenue_range(_wh(spark, folder).brand_series((start, end)), start, end)
 
 
 def brand_ranking(spark: SparkSession, folder: str, start=defaults.RANGE_START, end=defaults.RANGE_END) -> DataFrame:
     """Brands ranked by revenue over a half-open range."""
-    return reports.brand_ranking(_wh(spark, folder).brand_series(), start, end)
+    return reports.brand_ranking(_wh(spark, folder).brand_series((start, end)), start, end)
 
 
 def brand_ranking_all_orders(spark: SparkSession, folder: str) -> DataFrame:

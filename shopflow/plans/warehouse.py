@@ -61,24 +61,30 @@ class Warehouse:
         self,
         closing_rule: str = ords.CLOSE_ON_LIST_TOTAL,
         days=None,
+        window_range=None,
         header_extras=ords.JOIN_HEADER_EXTRAS,
         line_extras=ords.JOIN_LINE_EXTRAS,
     ) -> DataFrame:
         """Lines with a header, the header's time and totals, and the allocated amount.
 
         ``days`` = (first, last) restricts the orders to those created on
-        those UTC days before anything is joined or allocated; the extras
-        name the other header and line columns to carry.
+        those UTC days before anything is joined or allocated, and
+        ``window_range`` = (start, end) to those of the brand series' windows
+        in that range; the extras name the other header and line columns to carry.
         """
-        headers = self.raw.order_info
+        headers, lines = self.raw.order_info, self.raw.order_detail
         if days is not None:
             headers = ords.created_between(headers, days[0], days[1])
-        joined = ords.order_line_join(headers, self.raw.order_detail, header_extras, line_extras)
+        if window_range is not None:
+            headers = reports.created_for_range(headers, *window_range)
+        if days is not None or window_range is not None:
+            lines = ords.lines_of(lines, headers)
+        joined = ords.order_line_join(headers, lines, header_extras, line_extras)
         return ords.allocate(joined, closing_rule)
 
-    def brand_lines(self) -> DataFrame:
+    def brand_lines(self, window_range=None) -> DataFrame:
         """Allocated lines with the brand of their current SKU."""
-        lines = self.allocated(header_extras=(), line_extras=("sku_id",))
+        lines = self.allocated(window_range=window_range, header_extras=(), line_extras=("sku_id",))
         brands = self.brand_skus().withColumnRenamed("id", "_k_id")
         return lines.join(brands, lines["sku_id"] == brands["_k_id"], "left").drop("_k_id")
 
@@ -92,8 +98,9 @@ class Warehouse:
         lines = self.allocated(header_extras=("province_id",), line_extras=())
         return ords.add_province(lines, self.provinces())
 
-    def brand_series(self) -> DataFrame:
-        return reports.brand_stat(self.brand_lines())
+    def brand_series(self, window_range=None) -> DataFrame:
+        """Brand revenue per window, complete for the windows that start in the range (all by default)."""
+        return reports.brand_stat(self.brand_lines(window_range))
 
     def dau(self) -> DataFrame:
         return logs.daily_active(self.raw.app_log)

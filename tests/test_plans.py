@@ -3,6 +3,7 @@ that the table forms run no Python."""
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -64,6 +65,36 @@ def test_day_reports_filter_orders_at_the_scan(spark, tiny):
     assert scan and "create_time" in scan[0] and ">=" in scan[0]
 
 
+def scan_of(plan: str, table: str) -> str:
+    return next(line for line in plan.splitlines() if "FileScan parquet" in line and table in line)
+
+
+@pytest.mark.parametrize("name", ["gmv_total", "hourly_dense", "sale_search", "brand_ranking", "brand_revenue_range"])
+def test_reports_keep_their_own_lines_before_copies_are_removed(spark, tiny, large_facts, name):
+    plan = plan_of(getattr(queries, name)(spark, tiny)).splitlines()
+    semi = next(i for i, line in enumerate(plan) if "LeftSemi" in line)
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    # The nearest node above that combines rows is the removal of copies by line id.
+    above = [line for line in plan[:semi] if depth(line) < depth(plan[semi]) and re.search(r"Aggregate\(keys?=\[id#", line)]
+    assert above, "copies are removed below the restriction"
+
+
+def test_the_brand_range_reaches_the_scan(spark, tiny):
+    scan = scan_of(plan_of(queries.brand_ranking(spark, tiny)), "order_info")
+    assert "create_time,2025-11-01" in scan
+    assert "LessThan(create_t" in scan  # Spark shortens long lists of filters
+
+
+@pytest.mark.parametrize("name", ["dau_total", "dau_by_hour", "new_devices", "dau_approx"])
+def test_device_counts_decode_only_what_they_use(spark, tiny, name):
+    plan = plan_of(getattr(queries, name)(spark, tiny))
+    assert "common.mid" in plan and not any(f"common.{field}" in plan for field in ("uid", "ar", "ch", "vc"))
+
+
+def test_demographics_search_the_lines_once(spark, tiny):
+    assert "Subquery" not in plan_of(queries.sale_demographics(spark, tiny))
+
+
 def test_scans_read_only_used_columns(spark, tiny):
     plan = plan_of(queries.allocate_amount(spark, tiny))
     detail = [line for line in plan.splitlines() if "FileScan parquet" in line and "order_detail" in line][0]

@@ -4,10 +4,12 @@ and replays of keyed-table batches."""
 import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from shopflow.operators import logs, orders as ords
+from shopflow.operators import logs, orders as ords, reports
+from shopflow.plans import queries
 from shopflow.sources.keyed import KeyedTable
 from shopflow.sources.tables import Tables
 
@@ -95,3 +97,9 @@ def test_keyed_table_replays_change_nothing(spark, tmp_path):
     assert sorted(tuple(r) for r in table.read().collect()) == first == [(1, 12, "b"), (2, 14, "d"), (3, 13, None)]
     compacted = table.compact(str(tmp_path / "compacted"))
     assert sorted(tuple(r) for r in compacted.read().collect()) == first
+
+
+@pytest.mark.parametrize("bounds", [("2025-11-08 10:00:00", "2025-11-09 00:00:00"), ("2025-11-08_10:00:02", "2025-11-08_22:00:03"), ("2025-11-09 00:00:00", "2025-11-08 00:00:00")])
+def test_brand_range_equals_a_cut_of_the_whole_series(spark, tiny, bounds):
+    whole = reports.brand_ranking(queries.brand_stat(spark, tiny), *bounds).collect()
+    assert sorted(queries.brand_ranking(spark, tiny, *bounds).collect()) == sorted(whole)
