@@ -141,3 +141,21 @@ ORDER_HEADER_COLUMNS = (
 def decoded_order_headers(binlog: DataFrame) -> DataFrame:
     """Decoded order-header inserts with a usable id."""
     return decode_order_inserts(binlog).filter(~F.col("reject")).select(*ORDER_HEADER_COLUMNS).distinct()
+
+
+ORDER_LINE_COLUMNS = ("seq", "id", "order_id", "sku_id", "order_price", "sku_num", "sku_name", "create_time")
+
+
+def decode_order_lines(binlog: DataFrame) -> DataFrame:
+    """Kept changes of order lines as typed columns, with ``data`` and ``reject`` (no usable id).
+
+    Values convert as those of order headers do; several changes of one line stay several rows.
+    """
+    kept = binlog.filter((F.col("table") == F.lit("order_detail")) & drop_reason(binlog).isNull())
+    pv = J.parse(F.col("data"))
+    by_name = {name: J.whole_number(J.field(pv, f"$.{name}")) for name in ("id", "order_id", "sku_id", "sku_num")}
+    by_name["order_price"] = J.decimal_amount(J.field(pv, "$.order_price"))
+    by_name["sku_name"] = J.value_text(J.field(pv, "$.sku_name"))
+    by_name["create_time"] = parse_utc_time(J.value_text(J.field(pv, "$.create_time")))
+    decoded = kept.select("seq", *[by_name[name].alias(name) for name in ORDER_LINE_COLUMNS[1:]], "data").distinct()
+    return decoded.withColumn("reject", F.col("id").isNull())

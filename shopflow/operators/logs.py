@@ -40,14 +40,15 @@ def _log_time(parsed: Column) -> Column:
     return F.when(ts.between(-LAST_MS, LAST_MS), ts)
 
 
-def decode(app_log: DataFrame, attributes=COMMON_FIELDS[1:]) -> DataFrame:
+def decode(app_log: DataFrame, attributes=COMMON_FIELDS[1:], more=None) -> DataFrame:
     """Decode each message by the log's declared layout.
 
     Adds ``mid`` and the named ``attributes`` of the device (``uid, ar, ch, vc``
     by default; text, null when absent), ``ts`` (epoch ms),
     ``has_start`` and ``reject_reason`` ('not_json', 'no_mid', 'bad_ts' or
     null). Rejected messages have null fields. Redelivered copies are kept;
-    see :func:`distinct_messages`.
+    see :func:`distinct_messages`. ``more`` maps the names of further columns to
+    functions that take them from the parsed message.
 
     The message is parsed once, in a projection below an ``inline`` that
     unpacks the decoded fields: filters on those fields then stay above the
@@ -60,6 +61,8 @@ def decode(app_log: DataFrame, attributes=COMMON_FIELDS[1:]) -> DataFrame:
     fields.append(_log_time(pv).alias("_ts"))
     fields += [J.text_at(pv, f"$.common.{name}").alias(f"_{name}") for name in attributes]
     fields.append(J.is_present(J.field(pv, "$.start")).alias("_start"))
+    more = more or {}
+    fields += [take(pv).alias(f"_{name}") for name, take in more.items()]
     unpacked = parsed.select(*app_log.columns, F.inline(F.array(F.struct(*fields))))
     reason = (
         F.when(~F.col("_is_obj"), F.lit(NOT_JSON))
@@ -72,6 +75,7 @@ def decode(app_log: DataFrame, attributes=COMMON_FIELDS[1:]) -> DataFrame:
         *[F.when(ok, F.col(f"_{name}")).alias(name) for name in ("mid", *attributes)],
         F.when(ok, F.col("_ts")).alias("ts"),
         F.when(ok, F.col("_start")).alias("has_start"),
+        *[F.when(ok, F.col(f"_{name}")).alias(name) for name in more],
         reason.alias("reject_reason"),
     )
 

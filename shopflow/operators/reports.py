@@ -246,3 +246,51 @@ def province_sales(wide_lines: DataFrame) -> DataFrame:
     return wide_lines.groupBy("province_name").agg(
         F.sum("sku_num").cast("long").alias("units"), _sum("final_detail_amount").alias("amount")
     )
+
+
+def province_sales_by_day(wide_lines: DataFrame) -> DataFrame:
+    """Units and allocated amount per order day and province name."""
+    return wide_lines.groupBy("dt", "province_name").agg(
+        F.sum("sku_num").cast("long").alias("units"), _sum("final_detail_amount").alias("amount")
+    )
+
+
+def brand_share_by_category(lines: DataFrame, day) -> DataFrame:
+    """Revenue of each brand within each category, and its share of the category's revenue.
+
+    The window runs over sums, of which there are no more than the catalog has pairs.
+    """
+    sums = lines.groupBy("category3_id", "category3_name", "tm_id", "tm_name").agg(_sum("final_detail_amount").alias("amount"))
+    category = F.sum("amount").over(Window.partitionBy("category3_id")).cast("double")
+    share = F.when(category != 0, F.col("amount").cast("double") / category)
+    return sums.select(_day(day).alias("dt"), "category3_id", "category3_name", "tm_id", "tm_name", "amount", share.alias("share"))
+
+
+def first_orders_by_hour(order_info: DataFrame, day) -> DataFrame:
+    """First orders created on ``day`` by the hour of creation.
+
+    Buyers who ordered before ``day`` count on the day of their first order only.
+    """
+    first = order_info.groupBy("user_id").agg(F.min(F.struct("create_time", "id")).alias("_first"))
+    times = first.select(F.col("_first.create_time").alias("create_time")).filter(utc_date(F.col("create_time")) == _day(day))
+    counts = times.groupBy(utc_hour(F.col("create_time")).alias("hr")).agg(F.count(F.lit(1)).alias("first_orders"))
+    return counts.select(_day(day).alias("dt"), "hr", "first_orders")
+
+
+def brand_repurchase(order_info: DataFrame, order_detail: DataFrame, brands: DataFrame) -> DataFrame:
+    """Buyers per brand, and how many of them have the brand in two orders or more.
+
+    ``brands`` gives ``tm_id`` and ``tm_name`` of each SKU ``id``. Several lines of a brand in
+    one order, and copies of lines, are one order of the brand.
+    """
+    sku = brands.withColumnRenamed("id", "_k_id")
+    lines = order_detail.join(sku, order_detail["sku_id"] == sku["_k_id"], "left")
+    branded = lines.select("order_id", "tm_id", "tm_name").distinct()
+    headers = order_info.select(F.col("id").alias("order_id"), "user_id").distinct()
+    buyers = branded.join(headers, "order_id").groupBy("tm_id", "tm_name", "user_id").agg(F.count(F.lit(1)).alias("_orders"))
+    counted = buyers.groupBy("tm_id", "tm_name").agg(
+        F.count("user_id").alias("buyers"),
+        F.count(F.when(F.col("_orders") > 1, F.col("user_id"))).alias("repeat_buyers"),
+    )
+    rate = F.when(F.col("buyers") > 0, F.col("repeat_buyers").cast("double") / F.col("buyers"))
+    return counted.select("tm_id", "tm_name", "buyers", "repeat_buyers", rate.alias("repeat_rate"))

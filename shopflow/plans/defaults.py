@@ -21,3 +21,5 @@ TOPIC_START_OFFSETS = {0: 2000, 1: 5001, 2: 0}
 SKU_KEYS = (1, 2, 2, None, 17, 250, 999_999, 4_321, 6_000)
 # Event-time lateness bound of the order streams (headers may arrive a day and a half late).
 STREAM_LATENESS = "3 days"
+# Pages on the way to a payment.
+FUNNEL_PAGES = ("good_detail", "cart", "trade", "payment")

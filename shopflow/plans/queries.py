@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators import changes, dimensions as dims, logs, orders as ords, reports
+from shopflow.operators import behaviour, changes, dimensions as dims, logs, orders as ords, reports
 from shopflow.plans import defaults
 from shopflow.plans.warehouse import Warehouse
 
@@ -337,3 +337,61 @@ def sale_demographics(
 def province_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Units and allocated amount per province."""
     return reports.province_sales(_wh(spark, folder).province_lines())
+
+
+def province_sales_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and allocated amount per order day and province."""
+    return reports.province_sales_by_day(_wh(spark, folder).province_lines())
+
+
+def brand_share_by_category(spark: SparkSession, folder: str, day=defaults.REPORT_DAY) -> DataFrame:
+    """A day's revenue of each brand within each category, with its share."""
+    wh = _wh(spark, folder)
+    lines = wh.allocated(days=(day, day), header_extras=(), line_extras=("sku_id",))
+    return reports.brand_share_by_category(ords.add_sku(lines, wh.skus()), day)
+
+
+def first_orders_by_hour(spark: SparkSession, folder: str, day=defaults.REPORT_DAY) -> DataFrame:
+    """A day's first orders by hour of creation."""
+    return reports.first_orders_by_hour(_wh(spark, folder).raw.order_info, day)
+
+
+def brand_repurchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers of each brand and the share of them who ordered it again."""
+    wh = _wh(spark, folder)
+    return reports.brand_repurchase(wh.raw.order_info, wh.raw.order_detail, wh.brand_skus())
+
+
+# ---- behaviour of devices ----------------------------------------------------------
+
+
+def dau_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Active devices per day by channel and app version."""
+    return behaviour.dau_by_channel(_wh(spark, folder).raw.app_log)
+
+
+def device_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each day's new devices that come back on each later day."""
+    return behaviour.device_retention(_wh(spark, folder).raw.app_log)
+
+
+def visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of each device, cut where it is silent for more than 30 minutes."""
+    return behaviour.visits(_wh(spark, folder).raw.app_log)
+
+
+def page_funnel(spark: SparkSession, folder: str, steps=defaults.FUNNEL_PAGES) -> DataFrame:
+    """Devices per day that get from the product page to payment, step by step."""
+    return behaviour.page_funnel(_wh(spark, folder).raw.app_log, steps)
+
+
+def item_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each SKU was displayed, viewed and ordered."""
+    r = _wh(spark, folder).raw
+    return behaviour.item_conversion(r.app_log, r.order_detail)
+
+
+def decode_line_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-line changes as typed lines (rows without an id left out)."""
+    lines = changes.decode_order_lines(_wh(spark, folder).raw.binlog)
+    return lines.filter(~F.col("reject")).select(*changes.ORDER_LINE_COLUMNS)
