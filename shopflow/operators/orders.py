@@ -275,7 +275,9 @@ CLOSE_ON_LIST_TOTAL = "list_total"
 CLOSE_ON_PAID_TOTAL = "paid_total"
 
 
-def allocate(rows: DataFrame, closing_rule: str = CLOSE_ON_LIST_TOTAL, line_id: str = "order_detail_id") -> DataFrame:
+def allocate(
+    rows: DataFrame, closing_rule: str = CLOSE_ON_LIST_TOTAL, line_id: str = "order_detail_id", earlier: bool = False
+) -> DataFrame:
     """Split each order's amount paid over its lines, to the cent.
 
     ``rows`` has one row per line with ``order_id``, ``line_id``,
@@ -290,6 +292,10 @@ def allocate(rows: DataFrame, closing_rule: str = CLOSE_ON_LIST_TOTAL, line_id:
 
     Adds ``final_detail_amount``. The window is partitioned by order id, which
     the line-header join already hash-partitions on.
+
+    With ``earlier``, lines of the same orders were allocated before: ``rows`` then also
+    has their number, origin and amount in cents as ``earlier_lines``, ``earlier_origin``
+    and ``earlier_amount``, and the allocation goes on from there.
     """
     if closing_rule not in (CLOSE_ON_LIST_TOTAL, CLOSE_ON_PAID_TOTAL):
         raise ValueError(f"unknown closing rule: {closing_rule}")
@@ -300,12 +306,14 @@ def allocate(rows: DataFrame, closing_rule: str = CLOSE_ON_LIST_TOTAL, line_id:
     ordered = Window.partitionBy("order_id").orderBy(line_id)
     upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    none = F.lit(0).cast("long")
+    lines, value, amount = [F.col(f"earlier_{c}") if earlier else none for c in ("lines", "origin", "amount")]
     step1 = (
         rows.withColumn("_origin", origin)
         .withColumn("_share", half_up_share(F.col("_origin"), paid, total))
-        .withColumn("_pos", F.row_number().over(ordered))
-        .withColumn("_run_origin", F.sum("_origin").over(upto))
-        .withColumn("_shares_before", F.coalesce(F.sum("_share").over(before), F.lit(0).cast("long")))
+        .withColumn("_pos", F.row_number().over(ordered) + lines)
+        .withColumn("_run_origin", F.sum("_origin").over(upto) + value)
+        .withColumn("_shares_before", F.coalesce(F.sum("_share").over(before), none) + amount)
     )
     hit = (F.col("_run_origin") == target) & ((F.col("_origin") > 0) | (F.col("_pos") == 1))
     step2 = step1.withColumn("_hit", hit.cast("int")).withColumn("_hits", F.sum("_hit").over(upto))

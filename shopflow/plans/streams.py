@@ -17,12 +17,12 @@ from shopflow.operators import dimensions as dims
 from shopflow.operators import logs, orders as ords
 from shopflow.plans import defaults
 from shopflow.plans.warehouse import Warehouse
-from shopflow.session import fresh_folder, prepare
+from shopflow.session import fresh_folder, prepare, settled
 from shopflow.sources import replay, topic
 from shopflow.sources.commit import CommittedSeries
 from shopflow.sources.keyed import KeyedTable
 from shopflow.sources.tables import Tables
-from shopflow.streaming import brands, dau, orders as sorders
+from shopflow.streaming import brands, dau, orders as sorders, wide
 from shopflow.streaming.runner import run_available
 
 # Micro-batches a replay is cut into.
@@ -223,10 +223,36 @@ def exactly_once_sink(spark: SparkSession, folder: str) -> DataFrame:
     return _brand_run(spark, folder, phases=2)
 
 
+def _wide_run(spark: SparkSession, folder: str, as_of, late: str, phases: int = 1) -> wide.WideFact:
+    prepare(spark)
+    out = fresh_folder(spark, "wide-stream")
+    wh = Warehouse(spark, folder, as_of)
+    fact = wide.WideFact(spark, out, settled(wh.provinces()), settled(wh.users()), settled(wh.skus()), wh.wide().schema)
+    inputs = []
+    for name, table in (("headers", wh.raw.order_info), ("lines", wh.raw.order_detail)):
+        bounds = replay.segment_bounds(table, "arrival_time", REPLAY_SEGMENTS)
+        inputs.append((table, f"{out}/{name}", bounds, replay.segment_files(table, REPLAY_SEGMENTS)))
+    for phase in range(phases):
+        streams = []
+        for table, source, bounds, files in inputs:
+            part = bounds[len(bounds) * phase // phases : len(bounds) * (phase + 1) // phases]
+            replay.write_segments(table, source, "arrival_time", part, files)
+            streams.append(replay.read_stream(spark, source, table.schema, files))
+        run_available(wide.joined(*streams, late).writeStream.foreachBatch(fact.write), f"{out}/checkpoint")
+    return fact
+
+
+def stream_order_wide(
+    spark: SparkSession, folder: str, as_of=defaults.AS_OF, late: str = defaults.STREAM_LATENESS, phases: int = 1
+) -> DataFrame:
+    """The wide fact built from the header and line streams, with ``phases`` - 1 restarts on the way."""
+    return _wide_run(spark, folder, as_of, late, phases).read()
+
+
 def stream_fan_out(spark: SparkSession, folder: str, as_of=defaults.AS_OF) -> DataFrame:
     """Each micro-batch sent to several sinks, computed once (persisted) per batch:
     enriched orders to buyer state, the per-day order index and the order
-    topic; wide rows to the wide topic and the wide table. Returns the row
+    topic; joined lines to the wide topic and the wide table. Returns the row
     count read back from each sink.
     """
     prepare(spark)
@@ -260,30 +286,14 @@ def stream_fan_out(spark: SparkSession, folder: str, as_of=defaults.AS_OF) -> Da
                 enriched.unpersist()
             orders.unpersist()
 
-    def wide_out(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        try:
-            topic.publish(
-                topic.messages(rows, "DWS_ORDER_WIDE", F.col("order_id"), J.to_message(*rows.columns)),
-                f"{out}/wide_topic",
-                batch_id,
-            )
-            rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("batch_id").parquet(f"{out}/wide_table")
-        finally:
-            rows.unpersist()
-
     orders = _replay(spark, r.order_info, "arrival_time", f"{out}/orders_source")
     run_available(orders.writeStream.foreachBatch(orders_out), f"{out}/checkpoint_orders")
-    Warehouse(spark, folder, as_of).wide().write.parquet(f"{out}/wide")
-    wide = _replay(spark, spark.read.parquet(f"{out}/wide"), "order_detail_id", f"{out}/wide_source")
-    run_available(wide.writeStream.foreachBatch(wide_out), f"{out}/checkpoint_wide")
+    fact = _wide_run(spark, folder, as_of, defaults.STREAM_LATENESS)
     counts = [
         ("user_state", state.read().count()),
         ("order_day_index", day_index.read().count()),
         ("order_topic", topic.read_topic(spark, f"{out}/topics").distinct().count()),
-        ("wide_topic", topic.read_topic(spark, f"{out}/wide_topic").distinct().count()),
-        ("wide_table", spark.read.parquet(f"{out}/wide_table").drop("batch_id").distinct().count()),
+        ("wide_topic", topic.read_topic(spark, fact.topics).distinct().count()),
+        ("wide_table", fact.read().count()),
     ]
     return spark.createDataFrame(counts, "sink string, rows long")

@@ -31,9 +31,13 @@ def distinct_lines(line_stream: DataFrame) -> DataFrame:
     return line_stream.dropDuplicates(["id"])
 
 
-def join_headers_lines(header_stream: DataFrame, line_stream: DataFrame, lateness: str) -> DataFrame:
+def join_headers_lines(
+    header_stream: DataFrame, line_stream: DataFrame, lateness: str, header_columns=(), line_columns=()
+) -> DataFrame:
     """Lines joined to their header when their create_times are at most 100 s apart.
 
+    Carries both ids and times, and the other columns named for headers and lines.
+
     Both inputs are deduplicated by id within the watermark first; the
     watermarks (``lateness`` behind each stream's latest create_time) bound
     the join state and the dedup state.
@@ -41,12 +45,12 @@ def join_headers_lines(header_stream: DataFrame, line_stream: DataFrame, latenes
     heads = (
         header_stream.withWatermark("create_time", lateness)
         .dropDuplicatesWithinWatermark(["id"])
-        .select(F.col("id").alias("h_id"), F.col("create_time").alias("header_time"))
+        .select(F.col("id").alias("h_id"), F.col("create_time").alias("header_time"), *header_columns)
     )
     lines = (
         line_stream.withWatermark("create_time", lateness)
         .dropDuplicatesWithinWatermark(["id"])
-        .select(F.col("id").alias("order_detail_id"), "order_id", F.col("create_time").alias("line_time"))
+        .select(F.col("id").alias("order_detail_id"), "order_id", F.col("create_time").alias("line_time"), *line_columns)
     )
     bound = F.expr(f"INTERVAL {JOIN_BOUND_SECONDS} SECONDS")
     cond = (
@@ -54,7 +58,8 @@ def join_headers_lines(header_stream: DataFrame, line_stream: DataFrame, latenes
         & (F.col("line_time") >= F.col("header_time") - bound)
         & (F.col("line_time") <= F.col("header_time") + bound)
     )
-    return lines.join(heads, cond, "inner").select("order_detail_id", "order_id", "header_time", "line_time")
+    joined = lines.join(heads, cond, "inner")
+    return joined.select("order_detail_id", "order_id", "header_time", "line_time", *header_columns, *line_columns)
 
 
 ALLOCATION_OUTPUT = "order_detail_id long, order_id long, amount_cents long"

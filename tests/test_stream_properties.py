@@ -121,7 +121,8 @@ def test_fan_out_reaches_every_sink(spark, odd):
     con = duck(odd)
     orders = con.execute("SELECT count(DISTINCT id), count(DISTINCT user_id) FROM order_info").fetchone()
     wide = con.execute(
-        "SELECT count(*) FROM (SELECT DISTINCT id, order_id FROM order_detail) l JOIN (SELECT DISTINCT id FROM order_info) h ON l.order_id = h.id"
+        """SELECT count(DISTINCT l.id) FROM order_detail l JOIN order_info h ON h.id = l.order_id
+        WHERE abs(date_diff('microsecond', h.create_time, l.create_time)) <= 100000000"""
     ).fetchone()[0]
     assert counts == {
         "user_state": orders[1],
@@ -136,3 +137,27 @@ def test_resume_equals_one_run(spark, odd):
     once = sorted(tuple(r) for r in streams.dau_dedup_stream(spark, odd).collect())
     resumed = sorted(tuple(r) for r in streams.stream_resume(spark, odd).collect())
     assert once == resumed
+
+
+@pytest.mark.parametrize("phases", [1, 2])
+def test_streamed_wide_fact(spark, odd, phases):
+    rows = [r.asDict() for r in streams.stream_order_wide(spark, odd, phases=phases).collect()]
+    got = {r["order_detail_id"]: r for r in rows}
+    assert len(got) == len(rows) > 0
+    near = duck(odd).execute("""SELECT DISTINCT l.id FROM order_detail l JOIN order_info h ON h.id = l.order_id
+        WHERE abs(date_diff('microsecond', h.create_time, l.create_time)) <= 100000000""").fetchall()
+    assert set(got) == {i for i, in near}
+    table = {r["order_detail_id"]: r.asDict() for r in queries.order_wide(spark, odd).collect()}
+    by_arrival = ("final_detail_amount", "if_first_order")
+    by_order, firsts, orders = defaultdict(list), defaultdict(set), defaultdict(set)
+    for line, row in got.items():
+        assert {k: v for k, v in row.items() if k not in by_arrival} == {k: v for k, v in table[line].items() if k not in by_arrival}
+        by_order[row["order_id"]].append(row)
+        orders[row["user_id"]].add(row["order_id"])
+        if row["if_first_order"] == "1":
+            firsts[row["user_id"]].add(row["order_id"])
+    assert all(len(firsts[user]) == 1 for user in orders if user is not None)
+    for lines in by_order.values():
+        assert len({r["if_first_order"] for r in lines}) == 1
+        if sum(r["sku_price"] * r["sku_num"] for r in lines) == lines[0]["original_total_amount"]:
+            assert sum(r["final_detail_amount"] for r in lines) == lines[0]["final_total_amount"]
