@@ -83,8 +83,9 @@ def trained(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Qu
                     [part.column("quality"), pa.ListArray.from_arrays(starts.astype(np.int32), features.astype(np.int32))], ["quality", "features"])
 
     sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("quality").cast("int").alias("quality"))
-              .mapInArrow(featured, "quality int, features array<int>").toPandas())
-    return fitted([np.asarray(f) for f in sample["features"]], sample["quality"].to_numpy(np.int64) * 2 - 1)
+              .mapInArrow(featured, "quality int, features array<int>").toArrow())
+    rows = [features.values.to_numpy() for features in sample["features"]]
+    return fitted(rows, sample["quality"].to_numpy().astype(np.int64) * 2 - 1)
 
 
 def fitted(rows: list[np.ndarray], signs: np.ndarray, penalty: float = 1.0, passes: int = 8) -> QualityModel:
