@@ -3,8 +3,10 @@
 Each sketch of a text samples the two smallest of its shingles under a hash of its own
 and keeps them in text order; repeats of a shingle are told apart by their number.
 So texts agree in a sketch the likelier the fewer edits lie between them. Texts with a common
-sketch are compared with one text of their bucket by a banded alignment of their
-words, and what is alike is linked. Groups are the connected components of the links.
+sketch are first compared with one text of their bucket by a banded alignment of their
+words, and what is alike is linked. Then all pairs of a bucket that are still in different groups
+are compared, except those whose word counts alone rule it out. Groups are the connected
+components of the links.
 
 Equal texts count as one text until the end, so copies cost no comparisons.
 """
@@ -18,25 +20,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from shopflow.llm.columnar import Words, mixed, plain_words, shingles, slices
+from shopflow.llm.columnar import Words, mixed, plain_words, shingles, slices, word_hashes
 from shopflow.session import settled
 
 WIDTH, SKETCHES = 5, 20
 #: Least share of words that two texts have in common, in the same order.
 ALIKE = 0.8
+#: Counters of a text's profile, and texts of a bucket that are compared in one go.
+COUNTERS, BLOCK = 256, 2048
 
 
 def order_sketches(words: Words, width: int = WIDTH, count: int = SKETCHES) -> np.ndarray:
-    """Sketches of each text, one column each, then hashes of each two sketches in a row.
+    """Sketches of each text, one column each.
 
-    The latter tell apart texts that have only a passage in common. A text with one shingle has
-    it alone in each sketch; rows of texts without words mean nothing.
+    A text with one shingle has it alone in each sketch; rows of texts without words mean nothing.
     """
     hashes, starts = shingles(words, width)
     rows = np.flatnonzero(np.diff(starts))
     found = np.zeros((len(starts) - 1, count), np.uint64)
     if not len(rows):
-        return np.hstack([found, found[:, ::2]])
+        return found
     first, counts = starts[rows], np.diff(starts)[rows]
     owner = np.repeat(np.arange(len(rows)), counts)
     with np.errstate(over="ignore"):
@@ -53,7 +56,7 @@ def order_sketches(words: Words, width: int = WIDTH, count: int = SKETCHES) -> n
             other = np.where(counts > 1, _smallest(drawn, first, counts), one)
             early, late = labelled[np.minimum(one, other)], labelled[np.maximum(one, other)]
             found[rows, n] = mixed(early * np.uint64(0x9E3779B97F4A7C15) + late + np.uint64(n))
-        return np.hstack([found, mixed(found[:, ::2] * np.uint64(3) + found[:, 1::2])])
+    return found
 
 
 def _smallest(values: np.ndarray, first: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -98,7 +101,7 @@ def groups(docs: DataFrame, least: float = ALIKE) -> DataFrame:
     """The group of each document: ``doc_id``, ``group_id`` and ``links``.
 
     ``group_id`` is the smallest ``doc_id`` of all documents with nearly the same text, and
-    ``links`` the number of other texts that a document's text was found alike to. A null text
+    ``links`` the number of other texts that links join to a document's text, directly or through others. A null text
     counts as empty; texts without words are alike only if equal. Repeated rows stay. Rows
     without a ``doc_id`` are returned with the group of their text.
     """
@@ -125,17 +128,95 @@ def _members(docs: DataFrame, least: float) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = settled(docs.select("doc_id", "text").mapInArrow(_sketched, f"doc_id {kind}, text_key binary, sketches array<long>"))
     sketches = rows.groupBy("text_key").agg(F.first("sketches").alias("sketches")).select("text_key", F.explode("sketches").alias("sketch"))
-    buckets = (sketches.groupBy("sketch").agg(F.min("text_key").alias("one"), F.max("text_key").alias("last"))
-               .where("one != last").select("sketch", "one"))
-    pairs = settled(sketches.join(buckets, "sketch").where("text_key != one").select("one", F.col("text_key").alias("other")).distinct())
-    links = settled(_verified(pairs, docs, least))
-    labels = components(links)
-    counted = links.select(F.explode(F.array("one", "other")).alias("text_key")).groupBy("text_key").agg(F.count("*").alias("links"))
-    known = labels.join(counted, "text_key")
+    shared = settled(sketches.repartition("sketch").mapInArrow(_shared, "sketch long, one binary, text_key binary"))
+    texts = settled(docs.select(_text_key().alias("text_key"), "text").join(shared.select("text_key").distinct(), "text_key", "left_semi")
+                    .dropDuplicates(["text_key"]))
+    pairs = settled(shared.where("text_key != one").select("one", F.col("text_key").alias("other")).distinct())
+    labels = components(settled(_verified(pairs, texts, least)))
+    more = settled(_verified(_apart(shared, labels, texts, least).join(pairs, ["one", "other"], "left_anti"), texts, least))
+    if not more.isEmpty():
+        labels = components(more.unionByName(labels.where("text_key != label").select(F.col("label").alias("one"), F.col("text_key").alias("other"))))
+    known = labels.join(labels.groupBy("label").agg((F.count("*") - 1).alias("links")), "label")
     return rows.drop("sketches").join(known, "text_key", "left").select(
         "doc_id", "text_key", F.coalesce("label", "text_key").alias("label"), F.coalesce("links", F.lit(0)).alias("links"))
 
 
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sketches that several texts have, each with all its texts and the smallest ``text_key`` of them as ``one``."""
+    held = list(batches)
+    if not held:
+        return
+    table = pa.Table.from_batches(held).combine_chunks()
+    sketch, keys = table["sketch"].to_numpy(), table["text_key"].combine_chunks()
+    order = np.lexsort((_leading(keys), sketch))
+    opens = np.flatnonzero(np.r_[True, sketch[order][1:] != sketch[order][:-1]])
+    sizes = np.diff(np.r_[opens, len(order)])
+    some = np.repeat(sizes > 1, sizes)
+    yield from pa.table({"sketch": sketch[order][some], "one": keys.take(pa.array(np.repeat(order[opens], sizes)[some])),
+                         "text_key": keys.take(pa.array(order[some]))}).to_batches(max_chunksize=1 << 16)
+
+
+def _leading(keys: pa.Array) -> np.ndarray:
+    """The first eight bytes of each key as a number."""
+    return np.frombuffer(b"".join(keys.to_pylist()), ">u8")[::2].astype(np.uint64)
+
+
+def _apart(shared: DataFrame, labels: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Pairs of texts with a common sketch and different labels that may be alike by their word counts.
+
+    Two texts of a sketch need no look, as they were compared as a pair. Sketches with very many texts are
+    dealt out as pairs of blocks, so that no task has all of them.
+    """
+    labelled = shared.join(labels, "text_key", "left").select("sketch", "text_key", F.coalesce("label", "text_key").alias("label"))
+    several = (labelled.groupBy("sketch").agg(F.count("*").alias("members"), F.min("label").alias("first"), F.max("label").alias("last"))
+               .where("members > 2 and first != last").select("sketch", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")))
+    unsettled = settled(labelled.join(several, "sketch"))
+    profiles = texts.join(unsettled.select("text_key").distinct(), "text_key", "left_semi").mapInArrow(_profiled, "text_key binary, words long, profile binary")
+    own = F.pmod(F.xxhash64("text_key"), F.col("blocks")).cast("int")
+    dealt = (unsettled.withColumn("own", own).withColumn("beside", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("sketch", F.least("own", "beside").alias("low"), F.greatest("own", "beside").alias("high"), "text_key", "label"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if not held:
+            return
+        table = pa.Table.from_batches(held)
+        place = [table[c].to_numpy() for c in ("words", "high", "low", "sketch")]
+        order = np.lexsort(place)
+        words, *place = (c[order] for c in place)
+        keys = table["text_key"].combine_chunks().take(pa.array(order))
+        label = table["label"].combine_chunks().dictionary_encode().indices.to_numpy()[order]
+        profile = np.frombuffer(b"".join(table["profile"].to_pylist()), np.uint8).reshape(-1, COUNTERS)[order]
+        changes = np.any([c[1:] != c[:-1] for c in place], axis=0)
+        ends = np.repeat(cuts := np.r_[np.flatnonzero(changes) + 1, len(order)], np.diff(np.r_[0, cuts]))
+        for i in range(len(order)):
+            # Texts of a block are sorted by length; beyond this one they are too long.
+            end = i + 1 + np.searchsorted(words[i + 1:ends[i]], words[i] * (2 - least) / least + 1e-6, "right")
+            others = i + 1 + np.flatnonzero(label[i + 1:end] != label[i])
+            apart = (np.maximum(profile[others], profile[i]) - np.minimum(profile[others], profile[i])).sum(axis=1, dtype=np.int64)
+            others = others[apart <= (words[others] + words[i]) * (1 - least) + 1e-6]
+            if len(others):
+                yield pa.RecordBatch.from_arrays([keys.take(pa.array(np.full(len(others), i))), keys.take(pa.array(others))], ["one", "other"])
+
+    found = dealt.join(profiles, "text_key").repartition("sketch", "low", "high").mapInArrow(compare, "one binary, other binary")
+    return settled(found.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")).distinct())
+
+
+def _profiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of words of each text, and how many of them fall to each of ``COUNTERS`` hash values, 255 at most.
+
+    The differences of two profiles add up to no more than the words that only one of the texts has.
+    """
+    for batch in batches:
+        for part in slices(batch):
+            words = plain_words(part.column("text"))
+            value = (word_hashes(words.distinct) % np.uint64(COUNTERS)).astype(np.int64)[words.codes] if len(words.codes) else np.zeros(0, np.int64)
+            counts = np.bincount(words.owners * COUNTERS + value, minlength=part.num_rows * COUNTERS).reshape(-1, COUNTERS)
+            yield pa.RecordBatch.from_arrays([part.column("text_key"), pa.array(np.diff(words.starts)),
+                                              pa.array([c.tobytes() for c in np.minimum(counts, 255).astype(np.uint8)], pa.binary())],
+                                             ["text_key", "words", "profile"])
+
+
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
@@ -148,10 +229,8 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.ListArray.from_arrays(starts, found[some].ravel())], ["doc_id", "text_key", "sketches"])
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs whose texts are alike."""
-    wanted = pairs.select(F.explode(F.array("one", "other")).alias("text_key")).distinct()
-    texts = settled(docs.select(_text_key().alias("text_key"), "text").join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"]))
     both = (pairs.join(texts.select(F.col("text_key").alias("one"), F.col("text").alias("one_text")), "one")
             .join(texts.select(F.col("text_key").alias("other"), F.col("text").alias("other_text")), "other"))
 

@@ -172,6 +172,25 @@ def test_near_copies_form_groups(spark, none):
     assert near_copies.groups(none).count() == 0 and near_copies.one_of_each(none).columns == none.columns
 
 
+def test_near_copies_are_found_beside_texts_that_quote_them(spark):
+    random.seed(7)
+    text = lambda n: [f"w{random.randrange(9000)}" for _ in range(n)]
+    rows, copies = [], range(0, 16, 2)
+    for k in copies:
+        passage = text(60)
+        rows += [(k, " ".join(["new", *passage[1:]])), (k + 1, " ".join([*passage[:-1], "new"]))]
+        rows += [(1000 * (k + 1) + n, " ".join(passage + text(60))) for n in range(300)]
+    found = {r["doc_id"]: r["group_id"] for r in near_copies.groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[k] == found[k + 1] == k for k in copies)
+    assert all(found[k] == k for k in found if k >= 1000)
+
+
+def test_links_count_every_text_of_a_group(spark):
+    words = [f"w{k}" for k in range(100)]
+    docs = spark.createDataFrame([(k, " ".join([*words, f"end{k}"])) for k in range(3)], "doc_id long, text string")
+    assert [r["links"] for r in near_copies.groups(docs).collect()] == [2, 2, 2]
+
+
 def test_chains_of_links_share_a_label(spark):
     key = lambda k: bytes([k * 37 % 251])
     links = spark.createDataFrame([(key(k), key(k + 1)) for k in range(60) if k != 30], "one binary, other binary")
