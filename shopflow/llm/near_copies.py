@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame, functions as F
 from shopflow.llm.columnar import Words, mixed, plain_words, shingles, slices, word_hashes
 from shopflow.session import settled
 
-WIDTH, SKETCHES = 5, 20
+#: Words of a shingle, and sketches of a text. Edits spread over a text leave few long shingles whole: of texts with just
+#: the share ``ALIKE`` in common, these find over 99 % if words were replaced and about 90 % if words were only added.
+WIDTH, SKETCHES = 3, 60
 #: Least share of words that two texts have in common, in the same order.
 ALIKE = 0.8
 #: Counters of a text's profile, and texts of a bucket that are compared in one go.

@@ -191,6 +191,18 @@ def test_links_count_every_text_of_a_group(spark):
     assert [r["links"] for r in near_copies.groups(docs).collect()] == [2, 2, 2]
 
 
+def test_sketches_meet_at_the_stated_likeness():
+    random.seed(9)
+    texts = [[f"w{random.randrange(9000)}" for _ in range(300)] for _ in range(300)]
+    edited = [["new" if k in changed else w for k, w in enumerate(t)] for t in texts for changed in [set(random.sample(range(300), 60))]]
+    words = plain_words(pa.array([" ".join(t) for t in texts + edited]))
+    own = [words.codes[a:b] for a, b in zip(words.starts, words.starts[1:])]
+    sketches = near_copies.order_sketches(words)
+    pairs = [k for k in range(300) if near_copies.alike(own[k], own[300 + k])]
+    assert len(pairs) == 300
+    assert np.mean([(sketches[k] == sketches[300 + k]).any() for k in pairs]) >= 0.98
+
+
 def test_chains_of_links_share_a_label(spark):
     key = lambda k: bytes([k * 37 % 251])
     links = spark.createDataFrame([(key(k), key(k + 1)) for k in range(60) if k != 30], "one binary, other binary")
