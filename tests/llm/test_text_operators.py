@@ -233,6 +233,15 @@ def test_languages_are_told_apart_and_noise_is_rejected(spark, none):
     assert {r["lang_pred"] for r in language.identified(train, nothing).collect()} == {"und"}
 
 
+def test_rare_languages_reject_noise_too(spark, monkeypatch):
+    monkeypatch.setattr(language, "CALIBRATION_ROWS", 50)
+    random.seed(10)
+    rare = [f"r{k}" for k in range(6)]
+    rows = [(k, sentence("xa"), "xa") for k in range(600)] + [(1000 + k, sentence("xb"), lang) for k, lang in enumerate(rare * 2)]
+    found = language.trained(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert found.languages == [*rare, "xa"] and np.isfinite(found.limits).all()
+
+
 def test_letter_probabilities_add_up():
     letters, starts = language.grams(plain_words(pa.array(["banana bandana cabana"])).distinct)
     model = language.LetterModel(*np.unique(letters, axis=0, return_counts=True))
