@@ -115,10 +115,10 @@ def fitted(rows: list[np.ndarray], signs: np.ndarray, penalty: float = 1.0, pass
                 bias, alpha[i] = bias + step, new
     scaled = (weights * ratio).astype(np.float32)
     margins = np.array([float(scaled[rows[i]].sum()) + bias for i in rest])
-    return QualityModel(scaled, bias, *_calibrated(margins, signs[rest] > 0))
+    return QualityModel(scaled, bias, *calibrated(margins, signs[rest] > 0))
 
 
-def _calibrated(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
+def calibrated(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     """Slope and shift of the logistic curve that turns margins into probabilities."""
     high, low = (good.sum() + 1) / (good.sum() + 2), 1 / ((~good).sum() + 2)
     target, at = np.where(good, high, low), np.array([1.0, 0.0])

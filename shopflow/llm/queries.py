@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from shopflow.llm import language, near_copies, quality
 from shopflow.llm.neighbours import nearest
 from shopflow.llm.packing import packed
+from shopflow.llm.secrets import KINDS, secrets
 from shopflow.llm.sharding import shards
 from shopflow.llm.sentence_pieces import encoded_and_decoded
 from shopflow.llm.token_counts import token_counts
@@ -85,3 +86,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of documents with nearly the same text to which each document belongs."""
     return near_copies.groups(documents(spark, folder))
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets of each kind every document holds, and where they stand."""
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    known = F.filter("spans", lambda s: s["kind"].isin(*KINDS))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return secrets(documents(spark, folder)).select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in KINDS], F.sha2(listed(known), 256).alias("base_sha256"), listed("spans").alias("spans"))
