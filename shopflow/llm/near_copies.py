@@ -4,9 +4,9 @@ Each sketch of a text samples the two smallest of its shingles under a hash of i
 and keeps them in text order; repeats of a shingle are told apart by their number.
 So texts agree in a sketch the likelier the fewer edits lie between them. Texts with a common
 sketch are first compared with one text of their bucket by a banded alignment of their
-words, and what is alike is linked. Then all pairs of a bucket that are still in different groups
-are compared, except those whose word counts alone rule it out. Groups are the connected
-components of the links.
+words, and what is alike is linked. Then each text is compared with the nearest one of its bucket that is
+still in another group, and at last all pairs that remain in different groups. Pairs whose word counts
+alone rule it out are left out. Groups are the connected components of the links.
 
 Equal texts count as one text until the end, so copies cost no comparisons.
 """
@@ -71,8 +71,9 @@ def _smallest(values: np.ndarray, first: np.ndarray, counts: np.ndarray) -> np.n
 def alike(one: np.ndarray, other: np.ndarray, least: float = ALIKE) -> bool:
     """Whether an alignment of two word sequences has at least this share of words in common.
 
-    With ``d`` words that only one of them has, the share is ``1 - d / (len(one) + len(other))``.
-    The search follows the diagonals within the band that so many words allow.
+    With ``d`` words that only one of them has, the share is ``1 - d / (len(one) + len(other))``. No word
+    can stand further from its partner than the band that so many words allow. All places of
+    ``one`` are bits of one number, so a word of ``other`` takes a few operations on that number.
     """
     total = len(one) + len(other)
     most = int(total * (1 - least) + 1e-9)
@@ -82,21 +83,17 @@ def alike(one: np.ndarray, other: np.ndarray, least: float = ALIKE) -> bool:
     excess = np.bincount(at[:len(one)], minlength=len(values)) - np.bincount(at[len(one):], minlength=len(values))
     if np.abs(excess).sum() > most:
         return False
-    a, b = one.tolist(), other.tolist()
-    n, m = len(a), len(b)
-    reached = {1: 0}
-    for d in range(most + 1):
-        for k in range(-d + 2 * max(0, d - m), d - 2 * max(0, d - n) + 1, 2):
-            down, right = reached.get(k + 1, -1), reached.get(k - 1, -2) + 1
-            x = down if down >= right else right
-            y = x - k
-            while x < n and y < m and a[x] == b[y]:
-                x += 1
-                y += 1
-            reached[k] = x
-            if x >= n and y >= m:
-                return True
-    return False
+    places = {}
+    for i, word in enumerate(one.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    whole, band = (1 << len(one)) - 1, (1 << 2 * most + 1) - 1
+    # A zero bit says that the common sequence grows by the word at this place.
+    open_ = whole
+    for i, word in enumerate(other.tolist()):
+        hits = open_ & places.get(word, 0) & (band << i >> most)
+        if hits:
+            open_ = (open_ + hits | open_ - hits) & whole
+    return total - 2 * (len(one) - open_.bit_count()) <= most
 
 
 def groups(docs: DataFrame, least: float = ALIKE) -> DataFrame:
@@ -135,9 +132,14 @@ def _members(docs: DataFrame, least: float) -> DataFrame:
                     .dropDuplicates(["text_key"]))
     pairs = settled(shared.where("text_key != one").select("one", F.col("text_key").alias("other")).distinct())
     labels = components(settled(_verified(pairs, texts, least)))
-    more = settled(_verified(_apart(shared, labels, texts, least).join(pairs, ["one", "other"], "left_anti"), texts, least))
-    if not more.isEmpty():
-        labels = components(more.unionByName(labels.where("text_key != label").select(F.col("label").alias("one"), F.col("text_key").alias("other"))))
+    seen = rows.groupBy("text_key").agg(F.first("sketches").alias("sketches"))
+    # The nearest text of another group most likely joins the two, and then no other pair of these groups is compared.
+    for nearest in (True, False):
+        apart = _apart(shared, labels, texts, seen, least, nearest).join(pairs, ["one", "other"], "left_anti")
+        pairs = settled(pairs.unionByName(apart)) if nearest else pairs
+        more = settled(_verified(apart, texts, least))
+        if not more.isEmpty():
+            labels = components(more.unionByName(labels.where("text_key != label").select(F.col("label").alias("one"), F.col("text_key").alias("other"))))
     known = labels.join(labels.groupBy("label").agg((F.count("*") - 1).alias("links")), "label")
     return rows.drop("sketches").join(known, "text_key", "left").select(
         "doc_id", "text_key", F.coalesce("label", "text_key").alias("label"), F.coalesce("links", F.lit(0)).alias("links"))
@@ -163,17 +165,19 @@ def _leading(keys: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(keys.to_pylist()), ">u8")[::2].astype(np.uint64)
 
 
-def _apart(shared: DataFrame, labels: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+def _apart(shared: DataFrame, labels: DataFrame, texts: DataFrame, seen: DataFrame, least: float, nearest: bool) -> DataFrame:
     """Pairs of texts with a common sketch and different labels that may be alike by their word counts.
 
-    Two texts of a sketch need no look, as they were compared as a pair. Sketches with very many texts are
+    With ``nearest``, each text of a sketch is paired only with that one whose words differ least. Otherwise
+    all pairs are returned, each by the first sketch that both have. Two texts
+    of a sketch need no look, as they were compared as a pair. Sketches with very many texts are
     dealt out as pairs of blocks, so that no task has all of them.
     """
     labelled = shared.join(labels, "text_key", "left").select("sketch", "text_key", F.coalesce("label", "text_key").alias("label"))
     several = (labelled.groupBy("sketch").agg(F.count("*").alias("members"), F.min("label").alias("first"), F.max("label").alias("last"))
                .where("members > 2 and first != last").select("sketch", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")))
     unsettled = settled(labelled.join(several, "sketch"))
-    profiles = texts.join(unsettled.select("text_key").distinct(), "text_key", "left_semi").mapInArrow(_profiled, "text_key binary, words long, profile binary")
+    profiles = texts.join(unsettled.select("text_key").distinct(), "text_key", "left_semi").mapInArrow(_profiled, "text_key binary, words long, profile binary").join(seen, "text_key")
     own = F.pmod(F.xxhash64("text_key"), F.col("blocks")).cast("int")
     dealt = (unsettled.withColumn("own", own).withColumn("beside", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("sketch", F.least("own", "beside").alias("low"), F.greatest("own", "beside").alias("high"), "text_key", "label"))
@@ -189,6 +193,8 @@ def _apart(shared: DataFrame, labels: DataFrame, texts: DataFrame, least: float)
         keys = table["text_key"].combine_chunks().take(pa.array(order))
         label = table["label"].combine_chunks().dictionary_encode().indices.to_numpy()[order]
         profile = np.frombuffer(b"".join(table["profile"].to_pylist()), np.uint8).reshape(-1, COUNTERS)[order]
+        sketches = table["sketches"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCHES)[order]
+        sketch = place[-1]
         changes = np.any([c[1:] != c[:-1] for c in place], axis=0)
         ends = np.repeat(cuts := np.r_[np.flatnonzero(changes) + 1, len(order)], np.diff(np.r_[0, cuts]))
         for i in range(len(order)):
@@ -196,7 +202,13 @@ def _apart(shared: DataFrame, labels: DataFrame, texts: DataFrame, least: float)
             end = i + 1 + np.searchsorted(words[i + 1:ends[i]], words[i] * (2 - least) / least + 1e-6, "right")
             others = i + 1 + np.flatnonzero(label[i + 1:end] != label[i])
             apart = (np.maximum(profile[others], profile[i]) - np.minimum(profile[others], profile[i])).sum(axis=1, dtype=np.int64)
-            others = others[apart <= (words[others] + words[i]) * (1 - least) + 1e-6]
+            near = apart <= (words[others] + words[i]) * (1 - least) + 1e-6
+            if nearest:
+                others = others[near][apart[near].argsort()[:1]]
+            else:
+                others = others[near]
+                common = sketches[others] == sketches[i]
+                others = others[sketches[i][common.argmax(axis=1)] == sketch[i]]
             if len(others):
                 yield pa.RecordBatch.from_arrays([keys.take(pa.array(np.full(len(others), i))), keys.take(pa.array(others))], ["one", "other"])
 
