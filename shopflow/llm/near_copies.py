@@ -4,9 +4,9 @@ Each sketch of a text samples the two smallest of its shingles under a hash of i
 and keeps them in text order; repeats of a shingle are told apart by their number.
 So texts agree in a sketch the likelier the fewer edits lie between them. Texts with a common
 sketch are first compared with one text of their bucket by a banded alignment of their
-words, and what is alike is linked. Then each text is compared with the nearest one of its bucket that is
-still in another group, and at last all pairs that remain in different groups. Pairs whose word counts
-alone rule it out are left out. Groups are the connected components of the links.
+words, and with the one before it in the bucket, and what is alike is linked. Then all pairs of a bucket that are still in different groups
+are compared, except those whose word counts alone rule it out. Groups are the connected
+components of the links.
 
 Equal texts count as one text until the end, so copies cost no comparisons.
 """
@@ -127,26 +127,26 @@ def _members(docs: DataFrame, least: float) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = settled(docs.select("doc_id", "text").mapInArrow(_sketched, f"doc_id {kind}, text_key binary, sketches array<long>"))
     sketches = rows.groupBy("text_key").agg(F.first("sketches").alias("sketches")).select("text_key", F.explode("sketches").alias("sketch"))
-    shared = settled(sketches.repartition("sketch").mapInArrow(_shared, "sketch long, one binary, text_key binary"))
+    shared = settled(sketches.repartition("sketch").mapInArrow(_shared, "sketch long, one binary, previous binary, text_key binary"))
     texts = settled(docs.select(_text_key().alias("text_key"), "text").join(shared.select("text_key").distinct(), "text_key", "left_semi")
                     .dropDuplicates(["text_key"]))
-    pairs = settled(shared.where("text_key != one").select("one", F.col("text_key").alias("other")).distinct())
+    firsts = F.array_distinct(F.array("one", "previous"))
+    pairs = settled(shared.where("text_key != one").select(F.explode(firsts).alias("one"), F.col("text_key").alias("other")).distinct())
     labels = components(settled(_verified(pairs, texts, least)))
     seen = rows.groupBy("text_key").agg(F.first("sketches").alias("sketches"))
-    # The nearest text of another group most likely joins the two, and then no other pair of these groups is compared.
-    for nearest in (True, False):
-        apart = _apart(shared, labels, texts, seen, least, nearest).join(pairs, ["one", "other"], "left_anti")
-        pairs = settled(pairs.unionByName(apart)) if nearest else pairs
-        more = settled(_verified(apart, texts, least))
-        if not more.isEmpty():
-            labels = components(more.unionByName(labels.where("text_key != label").select(F.col("label").alias("one"), F.col("text_key").alias("other"))))
+    more = settled(_verified(_apart(shared, labels, texts, seen, least).join(pairs, ["one", "other"], "left_anti"), texts, least))
+    if not more.isEmpty():
+        labels = components(more.unionByName(labels.where("text_key != label").select(F.col("label").alias("one"), F.col("text_key").alias("other"))))
     known = labels.join(labels.groupBy("label").agg((F.count("*") - 1).alias("links")), "label")
     return rows.drop("sketches").join(known, "text_key", "left").select(
         "doc_id", "text_key", F.coalesce("label", "text_key").alias("label"), F.coalesce("links", F.lit(0)).alias("links"))
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sketches that several texts have, each with all its texts and the smallest ``text_key`` of them as ``one``."""
+    """The sketches that several texts have, each with all its texts.
+
+    Beside each text stand the smallest ``text_key`` of the sketch as ``one`` and the next smaller one as ``previous``.
+    """
     held = list(batches)
     if not held:
         return
@@ -157,6 +157,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sizes = np.diff(np.r_[opens, len(order)])
     some = np.repeat(sizes > 1, sizes)
     yield from pa.table({"sketch": sketch[order][some], "one": keys.take(pa.array(np.repeat(order[opens], sizes)[some])),
+                         "previous": keys.take(pa.array(np.r_[order[:1], order[:-1]][some])),
                          "text_key": keys.take(pa.array(order[some]))}).to_batches(max_chunksize=1 << 16)
 
 
@@ -165,12 +166,10 @@ def _leading(keys: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(keys.to_pylist()), ">u8")[::2].astype(np.uint64)
 
 
-def _apart(shared: DataFrame, labels: DataFrame, texts: DataFrame, seen: DataFrame, least: float, nearest: bool) -> DataFrame:
+def _apart(shared: DataFrame, labels: DataFrame, texts: DataFrame, seen: DataFrame, least: float) -> DataFrame:
     """Pairs of texts with a common sketch and different labels that may be alike by their word counts.
 
-    With ``nearest``, each text of a sketch is paired only with that one whose words differ least. Otherwise
-    all pairs are returned, each by the first sketch that both have. Two texts
-    of a sketch need no look, as they were compared as a pair. Sketches with very many texts are
+    Each pair is returned once, by the first sketch that both have. Two texts of a sketch need no look, as they were compared as a pair. Sketches with very many texts are
     dealt out as pairs of blocks, so that no task has all of them.
     """
     labelled = shared.join(labels, "text_key", "left").select("sketch", "text_key", F.coalesce("label", "text_key").alias("label"))
@@ -202,18 +201,14 @@ def _apart(shared: DataFrame, labels: DataFrame, texts: DataFrame, seen: DataFra
             end = i + 1 + np.searchsorted(words[i + 1:ends[i]], words[i] * (2 - least) / least + 1e-6, "right")
             others = i + 1 + np.flatnonzero(label[i + 1:end] != label[i])
             apart = (np.maximum(profile[others], profile[i]) - np.minimum(profile[others], profile[i])).sum(axis=1, dtype=np.int64)
-            near = apart <= (words[others] + words[i]) * (1 - least) + 1e-6
-            if nearest:
-                others = others[near][apart[near].argsort()[:1]]
-            else:
-                others = others[near]
-                common = sketches[others] == sketches[i]
-                others = others[sketches[i][common.argmax(axis=1)] == sketch[i]]
+            others = others[apart <= (words[others] + words[i]) * (1 - least) + 1e-6]
+            common = sketches[others] == sketches[i]
+            others = others[sketches[i][common.argmax(axis=1)] == sketch[i]]
             if len(others):
                 yield pa.RecordBatch.from_arrays([keys.take(pa.array(np.full(len(others), i))), keys.take(pa.array(others))], ["one", "other"])
 
     found = dealt.join(profiles, "text_key").repartition("sketch", "low", "high").mapInArrow(compare, "one binary, other binary")
-    return settled(found.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")).distinct())
+    return settled(found.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")))
 
 
 def _profiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
