@@ -4,10 +4,10 @@ Each document becomes a leaf, a digest of its fields. Within a group, every run
 ``FAN`` consecutive nodes becomes the digest of the run, level by level, until one node is left:
 the group's root. The groups' roots give the root of the dataset in the same way.
 
-The built levels are kept as links: a row for each node, with the node above it and the
-digests that stand beside it in its run. A recursive query then climbs from each document
-to the root: it adds the digests beside and folds the digest of the document as it is now.
-Whoever holds the root can so tell an unchanged document from one that was changed.
+The built levels are kept as links: rows that lead from a node to the one ``STRIDE`` levels above, with the
+digests that stand beside the way there. A recursive query then climbs from each record
+to the root: it adds the digests beside and folds the digest of the record as it is now.
+Whoever holds the root can so tell an unchanged record from one that was changed.
 """
 
 from __future__ import annotations
@@ -19,21 +19,25 @@ from pyspark.sql import Column, DataFrame, functions as F
 from shopflow.llm.ordering import numbered
 from shopflow.session import settled
 
-#: Consecutive nodes that one node above stands for.
-FAN = 3
+#: Consecutive nodes that one node above stands for, levels that one link leads up, and nodes below such a link's end.
+FAN, STRIDE = 3, 3
+BELOW = FAN ** STRIDE
 #: Added to the levels of nodes above the groups' roots, so that they differ from those below.
 ABOVE = 1000
 
-CLIMB = """
-WITH RECURSIVE climb (row_id, step, up_level, up_node, folded, beside) AS (
-    SELECT row_id, 0, up_level, up_node, folded, beside FROM {leaves}
+#: The digest at the end of a link, from that at its start, and all digests beside it.
+FOLD = "aggregate({beside}, {start}, (d, s) -> unhex(sha2(concat(lower(hex(s.before)), lower(hex(d)), lower(hex(s.after))), 256)))"
+PASSED = "aggregate({beside}, X'', (p, s) -> concat(p, s.before, s.after))"
+
+CLIMB = f"""
+WITH RECURSIVE climb (row_id, step, up_level, up_node, folded, passed) AS (
+    SELECT row_id, 0, up_level, up_node, folded, passed FROM {{leaves}}
     UNION ALL
     SELECT c.row_id, c.step + 1, n.up_level, n.up_node,
-           unhex(sha2(concat(lower(hex(n.before)), lower(hex(c.folded)), lower(hex(n.after))), 256)),
-           concat(n.before, n.after)
-    FROM climb c JOIN {links} n ON n.level = c.up_level AND n.node = c.up_node
+           {FOLD.format(beside="n.beside", start="c.folded")}, {PASSED.format(beside="n.beside")}
+    FROM climb c JOIN {{links}} n ON n.level = c.up_level AND n.node = c.up_node
 )
-SELECT row_id, step, folded, beside FROM climb LIMIT ALL
+SELECT row_id, step, folded, passed FROM climb LIMIT ALL
 """
 
 
@@ -57,22 +61,26 @@ def verified(records: DataFrame, fields: list[str], now: dict[str, str], group:
     digests = records.select(F.col(group).alias("tree"), F.col(key).alias("key"), record_digest(fields).alias("leaf"),
                              record_digest([now.get(f, f) for f in fields]).alias("found"))
     leaves = settled(numbered(settled(digests), "tree", ["key"], ["leaf", "found"]))
-    start = leaves.select("tree", "place", "size", F.lit(0).alias("level"), F.col("row_id").alias("node"), F.col("leaf").alias("digest"))
+    start = leaves.select("tree", "place", F.col("size").alias("nodes"), F.lit(0).alias("level"), F.col("row_id").alias("node"), F.col("leaf").alias("digest"))
     links, subroots = _built(start, 0)
     upper = numbered(subroots.select(F.lit(0).alias("all"), "tree", "level", "node", "digest"), "all", ["tree"])
-    above, roots = _built(upper.select(F.col("all").alias("tree"), "place", "size", "level", "node", "digest"), ABOVE)
+    above, roots = _built(upper.select(F.col("all").alias("tree"), "place", F.col("size").alias("nodes"), "level", "node", "digest"), ABOVE)
     links = reduce(DataFrame.unionByName, [*links, *above])
 
     # A leaf's own link is looked up once; the recursion needs only the nodes above.
-    own = links.where("level = 0").select(F.col("node").alias("row_id"), "up_level", "up_node", "before", "after")
-    folded = F.when(F.col("up_node").isNull(), F.col("found")).otherwise(run_digest([F.col("before"), F.col("found"), F.col("after")]))
+    own = links.where("level = 0").select(F.col("node").alias("row_id"), "up_level", "up_node", "beside")
     first = settled(leaves.select("row_id", "found").join(own, "row_id", "left").select(
-        "row_id", "up_level", "up_node", folded.alias("folded"), F.coalesce(F.concat("before", "after"), F.lit(b"")).alias("beside")))
-    steps = records.sparkSession.sql(CLIMB, leaves=first, links=settled(links.where("level > 0")))
+        "row_id", "up_level", "up_node",
+        F.when(F.col("beside").isNull(), F.col("found")).otherwise(F.expr(FOLD.format(beside="beside", start="found"))).alias("folded"),
+        F.when(F.col("beside").isNull(), F.lit(b"")).otherwise(F.expr(PASSED.format(beside="beside"))).alias("passed")))
+    session = records.sparkSession
+    # Dealt out once by what every step looks them up by.
+    dealt = settled(links.where("level > 0").repartition(int(session.conf.get("spark.sql.shuffle.partitions")), "level", "node"))
+    steps = session.sql(CLIMB, leaves=first, links=dealt)
     climbed = steps.groupBy("row_id").agg(
         F.max_by("folded", "step").alias("folded_root"),
-        F.array_sort(F.collect_list(F.struct("step", "beside"))).alias("beside"))
-    proof = F.aggregate("beside", F.lit(b""), lambda all_, one: F.concat(all_, one["beside"]))
+        F.array_sort(F.collect_list(F.struct("step", "passed"))).alias("passed"))
+    proof = F.aggregate("passed", F.lit(b""), lambda before, s: F.concat(before, s["passed"]))
     named = subroots.select(F.col("tree").alias("_tree"), F.col("digest").alias("subroot"))
     root = roots.select(F.col("digest").alias("root"))
     return (leaves.join(climbed, "row_id").join(named, F.col("tree").eqNullSafe(F.col("_tree"))).join(F.broadcast(root))
@@ -80,32 +88,42 @@ def verified(records: DataFrame, fields: list[str], now: dict[str, str], group:
                     (F.col("folded_root") == F.col("root")).alias("intact")))
 
 
-def run_digest(parts: list[Column]) -> Column:
-    """The digest of digests in a row, taken over their hexadecimal text."""
-    return F.unhex(F.sha2(F.concat(*[F.lower(F.hex(p)) for p in parts]), 256))
-
-
 def _built(nodes: DataFrame, offset: int) -> tuple[list[DataFrame], DataFrame]:
     """Links of all nodes below the root of each ``tree``, and the roots.
 
-    ``nodes`` are the lowest ones: ``tree``, ``place`` and ``size`` in it, ``level`` and ``node`` (which
+    ``nodes`` are the lowest ones: ``tree``, ``place`` in it, ``nodes`` (how many it has), ``level`` and ``node`` (which
     name the node) and ``digest``.
     """
-    links, roots, level = [], [nodes.where("size = 1")], offset
-    left = nodes.agg(F.max("size")).first()[0] or 0
+    links, roots, level = [], [nodes.where("nodes = 1")], offset
+    left = nodes.agg(F.max("nodes")).first()[0] or 0
     while left > 1:
-        level, left = level + 1, -(-left // FAN)
-        run = F.transform("run", lambda n: n["digest"])
-        parents = settled(
-            nodes.where("size > 1").groupBy("tree", F.expr(f"place div {FAN}").alias("place"), F.expr(f"(size + {FAN - 1}) div {FAN}").alias("size"))
-            .agg(F.array_sort(F.collect_list(F.struct(F.col("place").alias("at"), "level", "node", "digest"))).alias("run"))
-            .select("tree", "place", "size", F.lit(level).alias("level"), F.col("run")[0]["node"].alias("node"), "run",
-                    F.unhex(F.sha2(F.array_join(F.transform(run, lambda d: F.lower(F.hex(d))), ""), 256)).alias("digest")))
-        joined = lambda digests: F.aggregate(digests, F.lit(b""), lambda a, b: F.concat(a, b))
-        links.append(parents.select(F.col("level").alias("up_level"), F.col("node").alias("up_node"), run.alias("digests"), F.posexplode("run").alias("n", "child"))
-                     .select(F.col("child.level").alias("level"), F.col("child.node").alias("node"), "up_level", "up_node",
-                             joined(F.slice("digests", 1, F.col("n"))).alias("before"),
-                             joined(F.slice("digests", F.col("n") + 2, FAN)).alias("after")))
-        nodes = parents.drop("run")
-        roots.append(nodes.where("size = 1"))
+        level, left = level + 1, -(-left // BELOW)
+        runs = (nodes.where("nodes > 1").groupBy("tree", F.expr(f"place div {BELOW}").alias("place"), "nodes")
+                .agg(F.array_sort(F.collect_list(F.struct(F.col("place").alias("at"), "level", "node", "digest"))).alias("run"))
+                .withColumn("level0", F.transform("run", lambda n: n["digest"])))
+        for k in range(STRIDE):
+            # A tree is complete as soon as one node is left.
+            runs = runs.withColumn(f"level{k + 1}", F.when(F.col("nodes") > FAN ** k, _above(f"level{k}")))
+        top = F.coalesce(*[F.col(f"level{k}") for k in range(STRIDE, 0, -1)])[0]
+        runs = settled(runs.select("tree", "place", F.expr(f"(nodes + {BELOW - 1}) div {BELOW}").alias("nodes"), F.lit(level).alias("level"),
+                                   F.col("run")[0]["node"].alias("node"), top.alias("digest"), "run", *[f"level{k}" for k in range(STRIDE + 1)]))
+        beside = F.array_compact(F.array(*[F.when(F.col(f"level{k + 1}").isNotNull(), _beside(f"level{k}", F.expr(f"n div {FAN ** k}"))) for k in range(STRIDE)]))
+        links.append(runs.select(F.col("level").alias("up_level"), F.col("node").alias("up_node"), F.posexplode("run").alias("n", "child"), *[f"level{k}" for k in range(STRIDE + 1)])
+                     .select("child.level", "child.node", "up_level", "up_node", beside.alias("beside")))
+        nodes = runs.select("tree", "place", "nodes", "level", "node", "digest")
+        roots.append(nodes.where("nodes = 1"))
     return links, settled(reduce(DataFrame.unionByName, roots))
+
+
+def _above(digests: str) -> Column:
+    """The digests of each run of ``FAN``, taken over their hexadecimal text."""
+    return F.expr(f"""transform(sequence(0, (size({digests}) - 1) div {FAN}), i ->
+                      unhex(sha2(array_join(transform(slice({digests}, {FAN} * i + 1, {FAN}), d -> lower(hex(d))), ''), 256)))""")
+
+
+def _beside(digests: str, at: Column) -> Column:
+    """The digests before and after that at ``at`` in its run."""
+    joined = lambda some: F.aggregate(some, F.lit(b""), lambda a, b: F.concat(a, b))
+    within = (at % FAN).cast("int")
+    return F.struct(joined(F.slice(digests, (at - within + 1).cast("int"), within)).alias("before"),
+                    joined(F.slice(digests, (at + 2).cast("int"), F.lit(FAN - 1) - within)).alias("after"))
