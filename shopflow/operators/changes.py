@@ -159,3 +159,34 @@ def decode_order_lines(binlog: DataFrame) -> DataFrame:
     by_name["create_time"] = parse_utc_time(J.value_text(J.field(pv, "$.create_time")))
     decoded = kept.select("seq", *[by_name[name].alias(name) for name in ORDER_LINE_COLUMNS[1:]], "data").distinct()
     return decoded.withColumn("reject", F.col("id").isNull())
+
+
+#: How each dimension's changes are read: its key, then its other fields, by kind of value.
+DIMENSION_FIELDS = {
+    "base_province": {"id": "whole", "name": "text", "area_code": "text", "iso_code": "text", "iso_3166_2": "text"},
+    "base_category3": {"id": "whole", "name": "text", "category2_id": "whole"},
+    "base_trademark": {"tm_id": "whole", "tm_name": "text"},
+    "spu_info": {"id": "whole", "spu_name": "text"},
+    "sku_info": {"id": "whole", "spu_id": "whole", "price": "money", "sku_name": "text", "tm_id": "whole", "category3_id": "whole", "create_time": "time"},
+    "user_info": {"id": "whole", "user_level": "text", "birthday": "date", "gender": "text"},
+}
+_READERS = {
+    "whole": J.whole_number,
+    "text": J.value_text,
+    "money": J.decimal_amount,
+    "time": lambda value: parse_utc_time(J.value_text(value)),
+    "date": lambda value: F.when(J.value_text(value).rlike(r"^\d{4}-\d{2}-\d{2}$"), J.value_text(value).try_cast("date")),
+}
+
+
+def decode_dimension_changes(binlog: DataFrame) -> DataFrame:
+    """Kept changes of the six dimensions: ``seq``, ``source`` (table), ``data`` and a typed struct for each table.
+
+    Only the struct of a change's own table is filled. Values convert as those of order headers do. Each message is
+    parsed once, and copies are removed after that.
+    """
+    kept = binlog.where(F.col("table").isin(*DIMENSION_FIELDS) & drop_reason(binlog).isNull())
+    parsed = kept.select("seq", F.col("table").alias("source"), "data", J.parse(F.col("data")).alias("_row"))
+    read = lambda field, kind: _READERS[kind](J.field(F.col("_row"), f"$.{field}")).alias(field)
+    rows = [F.when(F.col("source") == table, F.struct(*[read(*f) for f in fields.items()])).alias(table) for table, fields in DIMENSION_FIELDS.items()]
+    return parsed.select("seq", "source", "data", *rows).dropDuplicates(["seq"])

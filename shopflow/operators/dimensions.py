@@ -9,7 +9,7 @@ inserts-or-replaces, and replaying a version changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.labels import age_group, age_years, gender_label
@@ -141,3 +141,19 @@ def current_sku_for_keys(sku_info: DataFrame, keys) -> DataFrame:
     if not wanted:
         return current_sku(sku_info.limit(0))
     return current_sku(sku_info.filter(F.col("id").isin(wanted)))
+
+
+def periods(versions: DataFrame, key: str) -> DataFrame:
+    """Add ``valid_from`` and ``valid_to`` to the versions that were in effect for any time.
+
+    A version holds from its ``op_ts`` until any version of the same key with a higher ``seq`` begins; the
+    last one has no end. Deletes neither end nor start a period. Order of input doesn't matter.
+    """
+    later = Window.partitionBy(key).orderBy(F.col("seq").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    dated = versions.where(not_deleted(versions)).withColumn("valid_from", F.col("op_ts")).withColumn("valid_to", F.min("op_ts").over(later))
+    return dated.where("valid_to is null or valid_from < valid_to")
+
+
+def in_effect(period: DataFrame, at: Column) -> Column:
+    """Whether a period covers all time just before ``at``."""
+    return (period["valid_from"] < at) & (period["valid_to"].isNull() | (period["valid_to"] >= at))

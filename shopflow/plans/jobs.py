@@ -314,13 +314,15 @@ def order_info_job(spark: SparkSession, folder: str, out: str = None, as_of=defa
     is_first = F.col("if_first_order") == F.lit(ords.FIRST)
     fresh = settled(enriched)
     firsts = fresh.where(is_first).select("user_id", F.col("id").alias("first_order_id"), F.col("create_time").alias("first_order_time"))
-    known = state.read().select(F.col("user_id").alias("_buyer"), F.struct("first_order_time", "first_order_id").alias("_known"))
+    # A stopped attempt of this run may have stored its buyers already; only those of earlier runs count.
+    known = state.read(state.versions().where(F.col("batch_id") < run)).select(F.col("user_id").alias("_buyer"), F.struct("first_order_time", "first_order_id").alias("_known"))
     met = settled(firsts.join(known, firsts["user_id"] == known["_buyer"]).select(
         "first_order_id", "_known", (F.col("_known") < F.struct("first_order_time", "first_order_id")).alias("_older")))
     # Orders of this run that aren't their buyer's first after all, and stored ones that no longer are.
     later = met.where("_older").select(F.col("first_order_id").alias("id"))
     replaced = met.where(~F.col("_older") & (F.col("_known.first_order_id") != F.col("first_order_id"))).select(F.col("_known.first_order_id").alias("id"))
-    demoted = fresh.join(later, "id", "left_semi").unionByName(daily.read().select(*fresh.columns).join(replaced, "id", "left_semi"))
+    stored = daily.read(daily.versions().where(F.col("batch_id") < run))
+    demoted = fresh.join(later, "id", "left_semi").unionByName(stored.select(*fresh.columns).join(replaced, "id", "left_semi"))
     rows = settled(fresh.join(later, "id", "left_anti").unionByName(demoted.withColumn("if_first_order", F.lit(ords.NOT_FIRST))))
     state.write_batch(firsts.withColumn("if_consumed", F.lit("1")), run)
     daily.write_batch(rows, run)
@@ -374,9 +376,10 @@ def order_wide_job(
     """
     prepare(spark)
     out = _out(spark, out, "order-wide")
-    table, _, after = _updated_wide(spark, folder, out, as_of, enriched_orders, enriched_lines)
+    table, run, _, after = _updated_wide(spark, folder, out, as_of, enriched_orders, enriched_lines)
     if jdbc_url:
         jdbc.append_rows(after, jdbc_url, jdbc_table)
+    Progress(spark, f"{out}/_progress").record(run, None)
     return table.read().select(*ords.WIDE_COLUMNS)
 
 
@@ -386,9 +389,12 @@ def wide_table(spark: SparkSession, out: str, schema: StructType = None) -> Keye
 
 
 def _updated_wide(spark: SparkSession, folder: str, out: str, as_of, orders: DataFrame = None, lines: DataFrame = None):
-    """The wide table after this run, and the rows of the orders it touched before and after it."""
-    progress = Progress(spark, f"{out}/_progress")
-    run, r = progress.next_run(), Tables(spark, folder)
+    """The wide table, the number of this run, and the rows of the orders it touched before and after it.
+
+    The caller records the run once everything that follows from these rows is written. Until then the next
+    attempt has the same number, replaces what this one wrote and starts from the same rows before it.
+    """
+    run, r = Progress(spark, f"{out}/_progress").next_run(), Tables(spark, folder)
     if orders is None or lines is None:
         orders, lines = order_info_job(spark, folder, f"{out}/headers", as_of), order_detail_job(spark, folder, f"{out}/details")
     touched = settled(r.order_info.select(F.col("id").alias("order_id")).union(r.order_detail.select("order_id")).distinct())
@@ -397,25 +403,25 @@ def _updated_wide(spark: SparkSession, folder: str, out: str, as_of, orders: Dat
         orders.join(touched, orders["id"] == touched["order_id"], "left_semi"), lines.join(touched, "order_id", "left_semi"))
     after = settled(wide)
     table = wide_table(spark, out, after.withColumn("run", F.lit(run).cast("long")).schema)
-    before = settled(table.read().select(*after.columns).join(touched, "order_id", "left_semi"))
-    flags = table.read().join(orders.select(F.col("id").alias("order_id"), F.col("if_first_order").alias("_flag")), "order_id").where("if_first_order != _flag")
+    earlier = table.read(table.versions().where(F.col("batch_id") < run))
+    before = settled(earlier.select(*after.columns).join(touched, "order_id", "left_semi"))
+    flags = earlier.join(orders.select(F.col("id").alias("order_id"), F.col("if_first_order").alias("_flag")), "order_id").where("if_first_order != _flag")
     reflagged = flags.join(touched, "order_id", "left_anti").withColumn("if_first_order", F.col("_flag")).select(*after.columns)
     rows = settled(after.unionByName(reflagged))
     table.write_batch(rows.withColumn("run", F.lit(run).cast("long")), run)
     topic.publish(topic.messages(rows.select(*ords.WIDE_COLUMNS), TOPIC_ORDER_WIDE, F.lit(None), J.to_message(*ords.WIDE_COLUMNS)), f"{out}/topics", run)
-    progress.record(run, None)
-    return table, before, after
+    return table, run, before, after
 
 
-def topic_sink(spark: SparkSession, folder: str, out: str = None) -> DataFrame:
-    """Publish each distinct order header to the order topic keyed by order id, and read the
-    messages back. Publishing the same batch again replaces it.
+def topic_sink(spark: SparkSession, folder: str, out: str = None, as_of=defaults.AS_OF) -> DataFrame:
+    """Publish each enriched order header once to the order topic, keyed by order id, and read
+    the messages back. Publishing the same batch again replaces it.
     """
     prepare(spark)
     out = _out(spark, out, "topic-sink")
-    orders = ords.distinct_orders(Tables(spark, folder).order_info, ords.ORDER_COLUMNS)
-    msg = topic.messages(orders, TOPIC_ORDER_INFO, F.col("id"), J.to_message(*orders.columns))
-    topic.publish(msg, f"{out}/topics", 0)
+    r = Tables(spark, folder)
+    orders = ords.enrich_orders(r.order_info, _provinces(r), dims.dim_user(r.user_info, as_of))
+    topic.publish(topic.messages(orders, TOPIC_ORDER_INFO, F.col("id"), J.to_message(*orders.columns)), f"{out}/topics", 0)
     return topic.read_topic(spark, f"{out}/topics", TOPIC_ORDER_INFO)
 
 
@@ -428,9 +434,10 @@ def brand_stat_job(spark: SparkSession, folder: str, out: str = None, as_of=defa
     """
     prepare(spark)
     out = _out(spark, out, "brand-stat")
-    _, before, after = _updated_wide(spark, folder, f"{out}/wide", as_of)
+    _, run, before, after = _updated_wide(spark, folder, f"{out}/wide", as_of)
     series = CommittedSeries(spark, f"{out}/series")
-    _commit_change(series, before, after, Progress(spark, f"{out}/wide/_progress").next_run() - 1)
+    _commit_change(series, before, after, run)
+    Progress(spark, f"{out}/wide/_progress").record(run, None)
     return committed_brand_series(series)
 
 
@@ -480,11 +487,12 @@ def warehouse_daily_run(spark: SparkSession, folder: str, out: str = None, day=d
     keep("orders", orders)
     lines = order_detail_job(spark, folder, f"{out}/lines")
     keep("lines", lines)
-    table, before, after = _updated_wide(spark, folder, f"{out}/wide", as_of, orders, lines)
+    table, run, before, after = _updated_wide(spark, folder, f"{out}/wide", as_of, orders, lines)
     wide = table.read().select(*ords.WIDE_COLUMNS)
     keep("order_wide", wide)
     series = CommittedSeries(spark, f"{out}/brand_series")
-    _commit_change(series, before, after, Progress(spark, f"{out}/wide/_progress").next_run() - 1)
+    _commit_change(series, before, after, run)
+    Progress(spark, f"{out}/wide/_progress").record(run, None)
     keep("brand_series", committed_brand_series(series))
     dau_rows = dau_table(spark, f"{out}/dau").read()
     day_reports = {

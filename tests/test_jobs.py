@@ -7,6 +7,9 @@ import pytest
 
 from shopflow.operators.logs import DAU_COLUMNS
 from shopflow.plans import expected_sql, jobs
+from shopflow.sources import topic
+from shopflow.sources.commit import CommittedSeries, Progress
+from shopflow.sources.keyed import KeyedTable
 from shopflow.sources.tables import RAW_TABLES
 from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
 
@@ -38,20 +41,21 @@ def test_job_output_and_rerun(spark, odd, tmp_path, job, statement):
     assert_same(again, first, job + " rerun")
 
 
-def test_topic_sink_one_message_per_order(spark, odd, tmp_path):
+def test_topic_sink_publishes_enriched_headers(spark, odd, tmp_path):
     back = jobs.topic_sink(spark, odd, str(tmp_path / "topic")).collect()
-    con = duck(odd)
-    orders = {r[0]: r for r in con.execute("SELECT DISTINCT * EXCLUDE (arrival_time) FROM order_info").fetchall()}
+    found = duck(odd).execute(expected_sql.statement("enriched_orders"))
+    columns = [d[0] for d in found.description]
+    orders = {r[columns.index("id")]: dict(zip(columns, r)) for r in found.fetchall()}
     assert len(back) == len(orders) == len({r["key"] for r in back})
-    cols = [d[0] for d in con.execute("SELECT * EXCLUDE (arrival_time) FROM order_info LIMIT 0").description]
     for row in back:
         assert row["topic"] == jobs.TOPIC_ORDER_INFO
-        parsed = json.loads(row["value"])
-        source = dict(zip(cols, orders[int(row["key"])]))
+        parsed, source = json.loads(row["value"]), orders[int(row["key"])]
         assert set(parsed) == {c for c, v in source.items() if v is not None}
-        assert parsed["id"] == source["id"]
-        assert f'{source["final_total_amount"]:.2f}' == f'{parsed["final_total_amount"]:.2f}'
+        for name in ("id", "create_hour", "if_first_order", "province_name", "user_age_group", "user_gender"):
+            assert parsed.get(name) == source[name]
+        assert f'"final_total_amount":{source["final_total_amount"]:.2f}' in row["value"]
         assert parsed["create_time"] == source["create_time"].strftime("%Y-%m-%d %H:%M:%S")
+        assert parsed["create_date"] == str(source["create_date"])
 
 
 def test_log_archive_keeps_every_distinct_line(spark, odd, tmp_path):
@@ -121,3 +125,38 @@ def test_jobs_accept_empty_tables(spark, odd, tmp_path):
         spark.read.parquet(f"{odd}/{name}.parquet").limit(0).write.parquet(str(tmp_path / "none" / f"{name}.parquet"))
     for job, _ in JOBS:
         assert getattr(jobs, job)(spark, str(tmp_path / "none"), str(tmp_path / job)).count() == 0, job
+
+
+def halves(spark, folder, target):
+    """Two folders of tables: one with the later half of the orders only, then one with all of them."""
+    for name in RAW_TABLES:
+        rows = spark.read.parquet(f"{folder}/{name}.parquet")
+        rows.where("create_time >= '2025-11-09'" if name == "order_info" else "true").write.parquet(f"{target}/{name}.parquet")
+    return target, folder
+
+
+WRITES = [(KeyedTable, "write_batch"), (CommittedSeries, "commit"), (Progress, "record"), (topic, "publish")]
+
+
+@pytest.mark.parametrize("job,statement,stops", [("order_info_job", "enriched_orders", (1, 2, 3)), ("brand_stat_job", "brand_stat", (8, 10))])
+def test_stop_after_any_write(spark, tiny, tmp_path, job, statement, stops):
+    """A run that stops after any of its writes and is repeated gives the result of one clean run."""
+    later, whole = halves(spark, tiny, str(tmp_path / "later"))
+    expected = rows_of_duck(duck(whole), expected_sql.statement(statement))
+    for stop in stops:
+        out, written = str(tmp_path / f"out{stop}"), []
+        getattr(jobs, job)(spark, later, out).count()
+        with pytest.MonkeyPatch.context() as patch:
+            for owner, name in WRITES:
+                def write(*args, _real=getattr(owner, name), **named):
+                    result = _real(*args, **named)
+                    written.append(1)
+                    if len(written) == stop:
+                        raise RuntimeError("stopped")
+                    return result
+                patch.setattr(owner, name, write)
+            try:
+                getattr(jobs, job)(spark, whole, out)
+            except RuntimeError as error:
+                assert str(error) == "stopped"
+        assert_same(rows_of_spark(getattr(jobs, job)(spark, whole, out)), expected, f"{job} stopped after write {stop}")
