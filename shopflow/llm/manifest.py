@@ -25,6 +25,7 @@ BELOW = FAN ** STRIDE
 #: Added to the levels of nodes above the groups' roots, so that they differ from those below.
 ABOVE = 1000
 
+LINK = "level int, node long, up_level int, up_node long, beside array<struct<before:binary,after:binary>>"
 #: The digest at the end of a link, from that at its start, and all digests beside it.
 FOLD = "aggregate({beside}, {start}, (d, s) -> unhex(sha2(concat(lower(hex(s.before)), lower(hex(d)), lower(hex(s.after))), 256)))"
 PASSED = "aggregate({beside}, X'', (p, s) -> concat(p, s.before, s.after))"
@@ -65,7 +66,8 @@ def verified(records: DataFrame, fields: list[str], now: dict[str, str], group:
     links, subroots = _built(start, 0)
     upper = numbered(subroots.select(F.lit(0).alias("all"), "tree", "level", "node", "digest"), "all", ["tree"])
     above, roots = _built(upper.select(F.col("all").alias("tree"), "place", F.col("size").alias("nodes"), "level", "node", "digest"), ABOVE)
-    links = reduce(DataFrame.unionByName, [*links, *above])
+    none = records.sparkSession.createDataFrame([], LINK)
+    links = reduce(DataFrame.unionByName, [*links, *above], none)
 
     # A leaf's own link is looked up once; the recursion needs only the nodes above.
     own = links.where("level = 0").select(F.col("node").alias("row_id"), "up_level", "up_node", "beside")
