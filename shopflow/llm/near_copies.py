@@ -262,20 +262,9 @@ def components(links: DataFrame) -> DataFrame:
     In each round every text takes the smallest key among its neighbours and itself, and
     the links move to those keys. The rounds needed grow with the logarithm of the longest chain.
 
-    Each round writes a file for each of its tasks. So a few links get few tasks, and many as many as the session sets.
+    Every task writes files in each round, so few links start in few tasks.
     """
-    conf = links.sparkSession.conf
-    usual = conf.get("spark.sql.shuffle.partitions")
-    tasks = min(int(usual), 1 + links.count() // LINKS_A_TASK)
-    conf.set("spark.sql.shuffle.partitions", tasks)
-    try:
-        return _followed(links.coalesce(tasks))
-    finally:
-        conf.set("spark.sql.shuffle.partitions", usual)
-
-
-def _followed(edges: DataFrame) -> DataFrame:
-    """The labels of :func:`components`, settled in the session's present number of tasks."""
+    edges = links.coalesce(1 + links.count() // LINKS_A_TASK)
     labels = settled(edges.select(F.explode(F.array("one", "other")).alias("text_key")).distinct().withColumn("label", F.col("text_key")))
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("other").alias("one"), F.col("one").alias("other")))
