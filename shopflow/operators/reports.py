@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopflow.functions.labels import age_years
 from shopflow.functions.timeparts import report_bound, utc_date, utc_hour, window_start
 
 SUM_TYPE = "decimal(26,2)"
@@ -294,3 +295,21 @@ def brand_repurchase(order_info: DataFrame, order_detail: DataFrame, brands: Dat
     )
     rate = F.when(F.col("buyers") > 0, F.col("repeat_buyers").cast("double") / F.col("buyers"))
     return counted.select("tm_id", "tm_name", "buyers", "repeat_buyers", rate.alias("repeat_rate"))
+
+
+def sale_detail_daily(lines: DataFrame, users: DataFrame, skus: DataFrame, categories: DataFrame) -> DataFrame:
+    """Units, orders and amount per day, buyer and SKU, with the current attributes of both.
+
+    Ages are taken on the day of the order. Unknown buyers, SKUs and categories leave nulls.
+    """
+    per_order = lines.groupBy("dt", "user_id", "sku_id", "order_id").agg(
+        F.sum("sku_num").alias("sku_num"), _sum("final_detail_amount").alias("order_amount"))
+    sold = per_order.groupBy("dt", "user_id", "sku_id").agg(
+        F.sum("sku_num").alias("sku_num"), F.count(F.lit(1)).alias("order_count"), _sum("order_amount").alias("order_amount"))
+    buyers = users.select(F.col("id").alias("user_id"), F.col("gender_name").alias("user_gender"), "birthday", "user_level")
+    names = categories.select(F.col("id").alias("sku_category3_id"), F.col("name").alias("sku_category3_name"))
+    items = skus.select(F.col("id").alias("sku_id"), "sku_name", "spu_id", F.col("tm_id").alias("sku_tm_id"),
+                        F.col("category3_id").alias("sku_category3_id")).join(names, "sku_category3_id", "left")
+    return sold.join(buyers, "user_id", "left").join(items, "sku_id", "left").select(
+        "dt", "user_id", "sku_id", "user_gender", age_years(F.col("birthday"), F.col("dt")).alias("user_age"), "user_level", "sku_name",
+        "spu_id", "sku_tm_id", "sku_category3_id", "sku_category3_name", "sku_num", "order_count", "order_amount")

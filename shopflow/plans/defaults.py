@@ -23,3 +23,6 @@ SKU_KEYS = (1, 2, 2, None, 17, 250, 999_999, 4_321, 6_000)
 STREAM_LATENESS = "3 days"
 # Pages on the way to a payment.
 FUNNEL_PAGES = ("good_detail", "cart", "trade", "payment")
+# First and last day of the report on active, new and returning devices.
+PERIOD_START = "2025-11-09"
+PERIOD_END = "2025-11-11"

@@ -27,6 +27,8 @@ def _parameters() -> dict:
         "PAGE_SIZE": str(defaults.PAGE_SIZE),
         "RANGE_START": defaults.RANGE_START,
         "RANGE_END": defaults.RANGE_END,
+        "PERIOD_START": defaults.PERIOD_START,
+        "PERIOD_END": defaults.PERIOD_END,
         "SKU_KEY_LIST": ", ".join(keys) if keys else "NULL",
         "TOPIC_START_CONDITION": " OR ".join(
             f"(msg_partition = {int(p)} AND msg_offset >= {int(o)})" for p, o in sorted(defaults.TOPIC_START_OFFSETS.items())

@@ -391,6 +391,17 @@ def item_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.item_conversion(r.app_log, r.order_detail)
 
 
+def usage_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """App starts, active devices and devices active so far, for each hour of every day."""
+    return behaviour.usage_by_hour(_wh(spark, folder).raw.app_log)
+
+
+def order_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order with the channel and entry of its buyer's last app start before it."""
+    r = _wh(spark, folder).raw
+    return behaviour.order_sources(r.app_log, r.order_info)
+
+
 def decode_line_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Order-line changes as typed lines (rows without an id left out)."""
     lines = changes.decode_order_lines(_wh(spark, folder).raw.binlog)
