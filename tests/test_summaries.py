@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopflow.operators import device_days
-from shopflow.plans import summaries
+from shopflow.plans import expected_sql, summaries
 from shopflow.sources.commit import Progress
-from tests.compare import rows_of_spark
+from shopflow.sources.together import TablesTogether
+from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
 
 
 def test_large_days_are_close(spark):
@@ -39,3 +40,32 @@ def test_summaries_of_two_runs_and_a_stop(spark, odd, tmp_path, monkeypatch):
 def test_sale_details_run_again(spark, odd, tmp_path):
     first = rows_of_spark(summaries.sale_detail_daily(spark, odd, f"{tmp_path}/out"))
     assert rows_of_spark(summaries.sale_detail_daily(spark, odd, f"{tmp_path}/out")) == first
+
+
+def test_ledger_of_two_runs_with_stops_after_each_write(spark, odd, tmp_path, monkeypatch):
+    out, early = str(tmp_path / "out"), str(tmp_path / "early")
+    for name in ("order_info", "order_detail"):
+        rows = spark.read.parquet(f"{odd}/{name}.parquet")
+        middle = rows.agg(F.expr("timestamp_seconds(avg(unix_seconds(arrival_time)))")).first()[0]
+        rows.where(F.col("arrival_time") < F.lit(middle)).write.parquet(f"{early}/{name}.parquet")
+    write = TablesTogether.write
+
+    def stop_after(table):
+        def written(self, name, rows):
+            write(self, name, rows)
+            if name == table:
+                raise RuntimeError("stopped")
+        return written
+
+    def run_with_stops(folder):
+        for table in ("orders", "lines", "ledger"):
+            with monkeypatch.context() as stopped:
+                stopped.setattr(TablesTogether, "write", stop_after(table))
+                with pytest.raises(RuntimeError):
+                    summaries.sales_ledger(spark, folder, out)
+        return rows_of_spark(summaries.sales_ledger(spark, folder, out))
+
+    expected = expected_sql.statement("sales_ledger")
+    run_with_stops(early)
+    assert_same(run_with_stops(odd), rows_of_duck(duck(odd), expected), "after a second run")
+    assert_same(rows_of_spark(summaries.sales_ledger(spark, odd, out)), rows_of_duck(duck(odd), expected), "run again")
