@@ -56,6 +56,17 @@ def string_field(value: Column) -> Column:
     return F.when(kind(value) == F.lit("STRING"), as_text(value))
 
 
+def is_object(value: Column) -> Column:
+    """The value is a JSON object, an empty one included; false if there is none."""
+    return F.coalesce(kind(value).startswith("OBJECT"), F.lit(False))
+
+
+def exact_text(value: Column) -> Column:
+    """The text of a JSON string or integer; anything else is null."""
+    k = kind(value)
+    return F.when((k == F.lit("STRING")) | k.isin(*_INTEGER_KINDS) | k.rlike(r"^DECIMAL\([0-9]+,0\)$"), as_text(value))
+
+
 def whole_number(value: Column) -> Column:
     """A JSON integer or a string of digits as bigint; anything else is null."""
     k = kind(value)

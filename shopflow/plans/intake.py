@@ -14,13 +14,14 @@ from pyspark.sql.types import StructType
 
 from shopflow.functions import jsontext as J
 from shopflow.functions.labels import age_group, age_years, gender_label
-from shopflow.functions.timeparts import utc_date
-from shopflow.operators import changes, dimensions as dims, orders as ords
+from shopflow.functions.timeparts import epoch_ms_date, utc_date
+from shopflow.operators import behaviour, changes, dimensions as dims, logs, orders as ords
 from shopflow.session import fresh_path, prepare, settled
 from shopflow.sources import topic
 from shopflow.sources.commit import Progress
 from shopflow.sources.keyed import KeyedTable
 from shopflow.sources.tables import Tables
+from shopflow.sources.together import TablesTogether
 
 TOPIC_ORDER_INTAKE = "DWD_ORDER_INTAKE"
 
@@ -29,6 +30,34 @@ DIMENSION_KEYS = {table: next(iter(fields)) for table, fields in changes.DIMENSI
 CHANGED = ("source string, id bigint, seq bigint, name string, area_code string, iso_code string, iso_3166_2 string, category2_id bigint, user_level string, "
            "birthday date, gender string, spu_id bigint, price decimal(16,2), tm_id bigint, category3_id bigint, create_time timestamp")
 
+EVENTS = "msg_offset long, kind string, pos int, mid string, ts long, page_id string, item string, error_code long"
+
+
+def event_tables(spark: SparkSession, folder: str, out: str = None) -> DataFrame:
+    """Split new app messages into tables of starts, page views, displayed items and errors; return all stored rows.
+
+    Each table is laid out by UTC day. Unreadable messages go to ``rejects``. All five count from one commit on.
+    """
+    prepare(spark)
+    tables = TablesTogether(spark, out or fresh_path(spark, "event-tables"))
+    log = Tables(spark, folder).app_log
+    fresh = settled(behaviour.decoded_events(log if tables.position is None else log.where(F.col("msg_offset") > tables.position)))
+    tables.write("rejects", logs.rejects(fresh))
+    events = fresh.where(F.col("reject_reason").isNull()).select("msg_offset", "mid", "ts", epoch_ms_date(F.col("ts")).alias("dt"), F.inline("events"))
+    for kind, columns in behaviour.EVENT_KINDS.items():
+        tables.write(kind, events.where(F.col("kind") == kind).select("msg_offset", "pos", "mid", "ts", "dt", *columns), ("dt",))
+    top = fresh.agg(F.max("msg_offset")).first()[0]
+    if top is not None:
+        tables.commit(top)
+    schema = StructType.fromDDL(EVENTS)
+
+    def stored(kind: str, columns: tuple) -> DataFrame:
+        kept = StructType([c for c in schema if c.name in ("msg_offset", "pos", "mid", "ts", *columns)])
+        rows = tables.read(kind, ["msg_offset", "pos"], kept)
+        return rows.select(*[(F.lit(kind) if c.name == "kind" else F.col(c.name) if c.name in kept.names else F.lit(None).cast(c.dataType)).alias(c.name) for c in schema])
+
+    return reduce(DataFrame.unionByName, [stored(kind, columns) for kind, columns in behaviour.EVENT_KINDS.items()])
+
 
 def change_dimensions_job(spark: SparkSession, folder: str, out: str = None) -> DataFrame:
     """Bring the six dimension tables up to date from the change feed and read them back as one table.

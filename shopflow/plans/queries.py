@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.operators import behaviour, changes, dimensions as dims, logs, orders as ords, reports
+from shopflow.operators import behaviour, changes, dimensions as dims, logs, orders as ords, persons, reports
 from shopflow.plans import defaults
 from shopflow.plans.warehouse import Warehouse
 
@@ -402,6 +402,11 @@ def order_sources(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.order_sources(r.app_log, r.order_info)
 
 
+def person_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device with its person: the devices and accounts that were used together."""
+    return persons.person_groups(_wh(spark, folder).raw.app_log)
+
+
 def decode_line_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Order-line changes as typed lines (rows without an id left out)."""
     lines = changes.decode_order_lines(_wh(spark, folder).raw.binlog)

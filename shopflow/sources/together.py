@@ -30,8 +30,10 @@ class TablesTogether:
         #: How far the input was read by the last committed run; None before the first.
         self.position = max((row["run"], row["position"]) for row in committed)[1] if committed else None
 
-    def write(self, table: str, rows: DataFrame) -> None:
-        rows.withColumn("run", F.lit(self.run).cast("long")).write.parquet(f"{self.folder}/{table}/batch={self.batch}")
+    def write(self, table: str, rows: DataFrame, partition: tuple = ()) -> None:
+        """Store this run's rows of a table, in folders by the columns ``partition``."""
+        writer = rows.withColumn("run", F.lit(self.run).cast("long")).write
+        writer.partitionBy(*partition).parquet(f"{self.folder}/{table}/batch={self.batch}")
 
     def commit(self, position: int) -> None:
         """Make this run's rows count."""

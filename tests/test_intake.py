@@ -4,6 +4,7 @@ import pytest
 
 from shopflow.plans import expected_sql, intake
 from shopflow.sources.commit import Progress
+from shopflow.sources.together import TablesTogether
 from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
 
 JOBS = ["change_dimensions_job", "dimension_history_job", "order_intake_job"]
@@ -50,3 +51,14 @@ def test_unusable_changes_are_stored(spark, tmp_path):
     assert (found["base_province", 7]["name"], found["base_province", 7]["iso_code"]) == (None, "X")
     assert (found["user_info", 1]["birthday"], found["user_info", 1]["gender"]) == (None, "M")
     assert [r["seq"] for r in spark.read.parquet(f"{tmp_path}/out/rejects/batches").collect()] == [2]
+
+
+def test_event_tables_after_stops_and_in_two_runs(spark, odd, tmp_path, monkeypatch):
+    out, expected = str(tmp_path / "out"), rows_of_duck(duck(odd), expected_sql.statement("event_tables"))
+    intake.event_tables(spark, part_of(spark, odd, str(tmp_path / "early"), {"app_log": "msg_offset < 1500"}), out)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(TablesTogether, "commit", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            intake.event_tables(spark, odd, out)
+    assert_same(rows_of_spark(intake.event_tables(spark, odd, out)), expected, "after a stop")
+    assert_same(rows_of_spark(intake.event_tables(spark, odd, out)), expected, "run again")
