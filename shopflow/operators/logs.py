@@ -102,6 +102,11 @@ def rejects(decoded: DataFrame) -> DataFrame:
     )
 
 
+def quarantined(routed_log: DataFrame) -> DataFrame:
+    """The routed messages that aren't JSON objects, as they arrived."""
+    return routed_log.where(F.col("route") == F.lit(ROUTE_REJECT)).select("msg_offset", "msg_partition", "arrival_time", "value")
+
+
 def route(app_log: DataFrame) -> DataFrame:
     """Route of each message: 'start' when a top-level ``start`` is present and
     not null ({} and '' count), 'event' for other JSON objects, 'reject' for the rest.

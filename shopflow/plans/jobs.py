@@ -24,17 +24,17 @@ from shopflow.session import fresh_folder, prepare, settled
 from shopflow.sources import archive, jdbc, topic
 from shopflow.sources.commit import CommittedSeries, Progress
 from shopflow.sources.keyed import KeyedTable
-from shopflow.sources.tables import Tables, read_stored
+from shopflow.sources.tables import Tables, read_stored, stream_table
+from shopflow.streaming import brands
+from shopflow.streaming.log_intake import CollectedLogs
+from shopflow.streaming.runner import run_available
 
 # Topics the jobs publish to.
-TOPIC_START = "APP_START"
-TOPIC_EVENT = "APP_EVENT"
 TOPIC_ORDER_INFO = "DWD_ORDER_INFO"
 TOPIC_ORDER_DETAIL = "DWD_ORDER_DETAIL"
 TOPIC_ORDER_WIDE = "DWS_ORDER_WIDE"
 
 
-
 def _provinces(r: Tables) -> DataFrame:
     return dims.bounded(dims.dim_province(r.base_province), r.base_province)
 
@@ -62,40 +62,19 @@ def log_collect_job(spark: SparkSession, folder: str, out: str = None) -> DataFr
     """Route each new log message to the start or event topic, quarantine unreadable
     ones, and archive every raw line by day of arrival.
 
-    The messages are routed once into ``routed/`` (partitioned by arrival
-    day); topics, rejects and the archive are written from that table.
-    Returns msg_offset, route and archive_dt of every routed message.
+    The stored log is read as a stream, with its position in ``checkpoint/``: a run takes the files added since the
+    last one. Returns msg_offset, route and archive_dt of every message taken in so far.
     """
     prepare(spark)
-    out = _out(spark, out, "log-collect")
-    progress = Progress(spark, f"{out}/_progress")
-    last, run = progress.last(), progress.next_run()
-    fresh = _after(Tables(spark, folder).app_log, "msg_offset", last)
-    routed = logs.routed(fresh).withColumn("run_id", F.lit(run))
-    (
-        routed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id", "archive_dt")
-        .parquet(f"{out}/routed")
-    )
-    stored = read_stored(spark, f"{out}/routed", routed.schema)
-    batch = stored.filter(F.col("run_id") == run)
-    readable = batch.filter(F.col("route") != F.lit(logs.ROUTE_REJECT))
-    topic_name = F.when(F.col("route") == F.lit(logs.ROUTE_START), F.lit(TOPIC_START)).otherwise(F.lit(TOPIC_EVENT))
-    topic.publish(
-        readable.select(topic_name.alias("topic"), F.col("msg_offset").cast("string").alias("key"), "value", "msg_offset"),
-        f"{out}/topics",
-        run,
-    )
-    batch.filter(F.col("route") == F.lit(logs.ROUTE_REJECT)).select(
-        "msg_offset", "msg_partition", "arrival_time", "value"
-    ).withColumn("run_id", F.lit(run)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "run_id"
-    ).parquet(f"{out}/rejects")
-    archive.archive_lines(batch.select("value", "archive_dt"), f"{out}/archive/run_id={run}")
-    top = _max(batch, "msg_offset")
-    progress.record(run, top if top is not None else last)
-    return stored.select("msg_offset", "route", "archive_dt").distinct()
+    return collect_logs(spark, folder, _out(spark, out, "log-collect")).select("msg_offset", "route", "archive_dt")
+
+
+def collect_logs(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Take in what is new in the log; returns all messages under ``out`` with their routes."""
+    stream = stream_table(spark, folder, "app_log")
+    collected = CollectedLogs(spark, out, logs.routed(stream).schema)
+    run_available(stream.writeStream.foreachBatch(collected.write), f"{out}/checkpoint")
+    return collected.messages.versions()
 
 
 def log_archive(spark: SparkSession, folder: str, out: str = None) -> DataFrame:
@@ -133,7 +112,7 @@ def dau_job(spark: SparkSession, folder: str, out: str = None, messages: DataFra
         "run_id"
     ).parquet(f"{out}/decoded")
     batch = read_stored(spark, f"{out}/decoded", decoded.schema).filter(F.col("run_id") == run)
-    logs.rejects(batch).write.mode("append").parquet(f"{out}/rejects")
+    KeyedTable(spark, f"{out}/rejects", ["msg_offset"], ["msg_offset"]).write_batch(logs.rejects(batch), run)
     starts = batch.filter(F.col("reject_reason").isNull() & F.col("has_start")).select(
         "msg_offset",
         *logs.COMMON_FIELDS,
@@ -438,7 +417,17 @@ def brand_stat_job(spark: SparkSession, folder: str, out: str = None, as_of=defa
     series = CommittedSeries(spark, f"{out}/series")
     _commit_change(series, before, after, run)
     Progress(spark, f"{out}/wide/_progress").record(run, None)
-    return committed_brand_series(series)
+    return brands.summed(series)
+
+
+def log_wide_changes(spark: SparkSession, folder: str, out: str, as_of, last: bool = False) -> KeyedTable:
+    """Bring the wide fact up to date and add to the log under ``out`` what changed in it; ``last`` ends the log."""
+    _, run, before, after = _updated_wide(spark, folder, f"{out}/wide", as_of)
+    rows = brands.changes(before, after)
+    log = KeyedTable(spark, f"{out}/changes", ["order_detail_id"], ["run"])
+    log.write_batch((brands.with_end(rows) if last else rows).withColumn("run", F.lit(run).cast("long")), run)
+    Progress(spark, f"{out}/wide/_progress").record(run, None)
+    return log
 
 
 def _commit_change(series: CommittedSeries, before: DataFrame, after: DataFrame, run: int) -> None:
@@ -446,11 +435,6 @@ def _commit_change(series: CommittedSeries, before: DataFrame, after: DataFrame,
     series.commit(reports.brand_stat(after).unionByName(taken), run, run)
 
 
-def committed_brand_series(series: CommittedSeries) -> DataFrame:
-    """The committed brand deltas summed per (stat_time, tm_id, tm_name)."""
-    return series.read().groupBy("stat_time", "tm_id", "tm_name").agg(F.sum("amount").cast(reports.SUM_TYPE).alias("amount"))
-
-
 # ---- the daily run ---------------------------------------------------------------
 
 
@@ -470,9 +454,10 @@ def warehouse_daily_run(spark: SparkSession, folder: str, out: str = None, day=d
     def keep(name, df):
         counts.append((name, df.count()))
 
-    keep("log_routes", log_collect_job(spark, folder, f"{out}/logs"))
+    collected = collect_logs(spark, folder, f"{out}/logs")
+    keep("log_routes", collected)
     # DAU needs only start logs: decode the start-routed messages the collector stored.
-    started = spark.read.parquet(f"{out}/logs/routed").filter(F.col("route") == F.lit(logs.ROUTE_START))
+    started = collected.filter(F.col("route") == F.lit(logs.ROUTE_START))
     starts = started.select("msg_offset", "msg_partition", "arrival_time", "value")
     keep("dau", dau_job(spark, folder, f"{out}/dau", messages=starts))
     keep("ods_changes", maxwell_route_job(spark, folder, f"{out}/changes"))
@@ -493,7 +478,7 @@ def warehouse_daily_run(spark: SparkSession, folder: str, out: str = None, day=d
     series = CommittedSeries(spark, f"{out}/brand_series")
     _commit_change(series, before, after, run)
     Progress(spark, f"{out}/wide/_progress").record(run, None)
-    keep("brand_series", committed_brand_series(series))
+    keep("brand_series", brands.summed(series))
     dau_rows = dau_table(spark, f"{out}/dau").read()
     day_reports = {
         "gmv_by_hour": reports.gmv_by_hour(wide, day),

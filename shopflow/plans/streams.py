@@ -1,55 +1,58 @@
 """Streaming query entry points: ``query(spark, folder) -> DataFrame``.
 
-Each replays stored topic tables of ``folder`` as streams (ordered segments,
-one per micro-batch), runs the streaming query to the end of its input
-with a checkpoint under the session's checkpoint folder, and returns the
-sink read back.
+Each reads stored tables of ``folder`` as streams, in place, runs the streaming query to
+the end of its input with a checkpoint under the session's checkpoint folder, and returns
+the sink read back. Runs that are stopped and restarted on the way replay their input in
+segments, as all of it is stored already.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions import jsontext as J
 from shopflow.functions.money import from_cents
 from shopflow.operators import dimensions as dims
-from shopflow.operators import logs, orders as ords
-from shopflow.plans import defaults
+from shopflow.operators import logs, orders as ords, reports
+from shopflow.plans import defaults, jobs
 from shopflow.plans.warehouse import Warehouse
 from shopflow.session import fresh_folder, prepare, settled
 from shopflow.sources import replay, topic
 from shopflow.sources.commit import CommittedSeries
 from shopflow.sources.keyed import KeyedTable
-from shopflow.sources.tables import Tables
+from shopflow.sources.tables import Tables, read_stored, read_table, stream_files, stream_table
 from shopflow.streaming import brands, dau, orders as sorders, wide
 from shopflow.streaming.runner import run_available
 
 # Micro-batches a replay is cut into.
 REPLAY_SEGMENTS = 4
-# State of an order's allocation expires this long after its latest line (event time),
-# no sooner than late lines may still arrive.
-ALLOCATION_TIMEOUT_MS = 3 * 86400 * 1000
 
 
-def _replay(spark: SparkSession, table: DataFrame, order: str, folder: str, segments: int = REPLAY_SEGMENTS):
-    bounds, files = replay.segment_bounds(table, order, segments), replay.segment_files(table, segments)
-    replay.write_segments(table, folder, order, bounds, files)
-    return replay.read_stream(spark, folder, table.schema, files)
+def _arriving(spark: SparkSession, folder: str, name: str, order: str, copy: str, phases: int) -> Iterator[DataFrame]:
+    """A stored table as a stream for each phase of a run.
+
+    A single phase reads the table in place. For more, the next part of it is added to ``copy`` before each.
+    """
+    if phases == 1:
+        yield stream_table(spark, folder, name)
+        return
+    table = read_table(spark, folder, name)
+    bounds, files = replay.segment_bounds(table, order, max(REPLAY_SEGMENTS, phases)), replay.segment_files(table, REPLAY_SEGMENTS)
+    for phase in range(phases):
+        part = bounds[len(bounds) * phase // phases : len(bounds) * (phase + 1) // phases]
+        replay.write_segments(table, copy, order, part, files)
+        yield replay.read_stream(spark, copy, table.schema, files)
 
 
 def _dau_run(spark: SparkSession, folder: str, phases: int) -> DataFrame:
     prepare(spark)
     out = fresh_folder(spark, "dau-stream")
-    log = Tables(spark, folder).app_log
-    bounds = replay.segment_bounds(log, "msg_offset", REPLAY_SEGMENTS)
     table = dau.dau_stream_table(spark, f"{out}/dau")
-    files = replay.segment_files(log, REPLAY_SEGMENTS)
-    per_phase = max(1, -(-len(bounds) // phases))
     dropped = 0
-    for i in range(0, len(bounds), per_phase):
-        replay.write_segments(log, f"{out}/source", "msg_offset", bounds[i : i + per_phase], files)
-        stream = replay.read_stream(spark, f"{out}/source", log.schema, files)
+    for stream in _arriving(spark, folder, "app_log", "msg_offset", f"{out}/source", phases):
         writer = dau.first_starts(stream).writeStream.outputMode("update").foreachBatch(dau.write_to(table))
         dropped += run_available(writer, f"{out}/checkpoint")["dropped_by_watermark"]
     spark.createDataFrame([(dropped,)], "dropped_by_watermark long").write.mode("overwrite").parquet(f"{out}/late")
@@ -70,20 +73,18 @@ def stream_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each order line once, from the line topic replayed in arrival order."""
     prepare(spark)
     out = fresh_folder(spark, "line-dedup")
-    lines = Tables(spark, folder).order_detail
-    stream = _replay(spark, lines, "arrival_time", f"{out}/source")
+    stream = stream_table(spark, folder, "order_detail")
     writer = sorders.distinct_lines(stream).writeStream.format("parquet").option("path", f"{out}/lines").outputMode("append")
     run_available(writer, f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/lines").select(*lines.columns)
+    return spark.read.parquet(f"{out}/lines").select(*stream.columns)
 
 
 def stream_order_join(spark: SparkSession, folder: str, late: str = defaults.STREAM_LATENESS) -> DataFrame:
     """Header and line streams joined within 100 s in event time."""
     prepare(spark)
     out = fresh_folder(spark, "order-join")
-    r = Tables(spark, folder)
-    heads = _replay(spark, r.order_info, "arrival_time", f"{out}/headers")
-    lines = _replay(spark, r.order_detail, "arrival_time", f"{out}/lines")
+    heads = stream_table(spark, folder, "order_info")
+    lines = stream_table(spark, folder, "order_detail")
     joined = sorders.join_headers_lines(heads, lines, late)
     writer = joined.writeStream.format("parquet").option("path", f"{out}/joined").outputMode("append")
     run_available(writer, f"{out}/checkpoint")
@@ -112,7 +113,7 @@ def stream_allocate(spark: SparkSession, folder: str, late: str = defaults.STREA
     out = fresh_folder(spark, "allocate-stream")
     r = Tables(spark, folder)
     headers = _header_totals(spark, r, out)
-    stream = _replay(spark, r.order_detail, "arrival_time", f"{out}/lines")
+    stream = stream_table(spark, folder, "order_detail")
     lines = stream.join(headers, stream["order_id"] == headers["_h_id"], "inner").select(
         F.col("id").alias("order_detail_id"),
         "order_id",
@@ -142,34 +143,11 @@ def stream_allocate(spark: SparkSession, folder: str, late: str = defaults.STREA
     return summed.select("order_detail_id", "order_id", from_cents(F.col("amount_cents")).alias("final_detail_amount"))
 
 
-def stream_allocate_per_order_state(spark: SparkSession, folder: str, late: str = defaults.STREAM_LATENESS) -> DataFrame:
-    """The same allocation with a per-order Python state function (exact arrival-order semantics)."""
-    prepare(spark)
-    out = fresh_folder(spark, "allocate-state")
-    r = Tables(spark, folder)
-    headers = _header_totals(spark, r, out)
-    stream = _replay(spark, r.order_detail, "arrival_time", f"{out}/lines")
-    lines = stream.join(headers, stream["order_id"] == headers["_h_id"], "inner").select(
-        F.col("id").alias("order_detail_id"),
-        "order_id",
-        F.col("order_price").alias("sku_price"),
-        "sku_num",
-        "final_total_amount",
-        "original_total_amount",
-        "create_time",
-    )
-    allocated = sorders.allocate_stream(lines, late, ALLOCATION_TIMEOUT_MS)
-    writer = allocated.writeStream.format("parquet").option("path", f"{out}/allocated").outputMode("append")
-    run_available(writer, f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/allocated").select("order_detail_id", "order_id", "final_detail_amount")
-
-
 def stream_first_order(spark: SparkSession, folder: str) -> DataFrame:
     """First-order flags across micro-batches of the header topic, with buyer state."""
     prepare(spark)
     out = fresh_folder(spark, "first-order-stream")
-    r = Tables(spark, folder)
-    stream = _replay(spark, r.order_info, "arrival_time", f"{out}/source")
+    stream = stream_table(spark, folder, "order_info")
     state = sorders.buyer_state_table(spark, f"{out}/user_state")
     flagged = KeyedTable(spark, f"{out}/orders", ["id"], ["id"], lowest_wins=True)
     writer = stream.writeStream.foreachBatch(sorders.first_order_writer(state, flagged))
@@ -181,8 +159,7 @@ def stream_dim_enrich(spark: SparkSession, folder: str, as_of=defaults.AS_OF) ->
     """Arriving orders enriched with the province and buyer versions in effect at arrival."""
     prepare(spark)
     out = fresh_folder(spark, "dim-enrich-stream")
-    r = Tables(spark, folder)
-    stream = _replay(spark, r.order_info, "arrival_time", f"{out}/source")
+    stream = stream_table(spark, folder, "order_info")
     table = KeyedTable(spark, f"{out}/orders", ["id"], ["id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -195,32 +172,39 @@ def stream_dim_enrich(spark: SparkSession, folder: str, as_of=defaults.AS_OF) ->
     return table.read().select("id", "province_name", "province_area_code", "user_age_group", "user_gender")
 
 
-def _brand_run(spark: SparkSession, folder: str, phases: int) -> DataFrame:
-    prepare(spark)
-    out = fresh_folder(spark, "brand-stream")
-    wide = Warehouse(spark, folder).brand_lines().select(
-        "order_detail_id", "create_time", "tm_id", "tm_name", "final_detail_amount"
-    )
-    wide.write.mode("overwrite").parquet(f"{out}/wide")
-    stored = spark.read.parquet(f"{out}/wide")
-    bounds = replay.segment_bounds(stored, "create_time", REPLAY_SEGMENTS)
-    series, files = CommittedSeries(spark, f"{out}/series"), replay.segment_files(stored, REPLAY_SEGMENTS)
-    per_phase = max(1, -(-len(bounds) // phases))
-    for i in range(0, len(bounds), per_phase):
-        replay.write_segments(stored, f"{out}/source", "create_time", bounds[i : i + per_phase], files)
-        stream = replay.read_stream(spark, f"{out}/source", stored.schema, files)
-        run_available(stream.writeStream.foreachBatch(brands.brand_delta_writer(series)), f"{out}/checkpoint")
-    return brands.summed(series)
+def _brand_changes(spark: SparkSession, folder: str, out: str, last: bool) -> DataFrame:
+    """Bring the wide fact under ``out`` up to date; returns the log of its changes as a stream."""
+    log = jobs.log_wide_changes(spark, folder, out, defaults.AS_OF, last)
+    return stream_files(spark, log.batches_folder, log.schema)
 
 
-def stream_brand_window(spark: SparkSession, folder: str) -> DataFrame:
-    """Brand revenue deltas per 5-second window from the wide-row stream, summed back."""
-    return _brand_run(spark, folder, phases=1)
+def stream_brand_window(
+    spark: SparkSession, folder: str, late: str = defaults.STREAM_LATENESS, out: str = None, last: bool = True
+) -> DataFrame:
+    """Brand revenue per 5-second window, emitted once, when the watermark has passed the window.
 
+    A run with the ``out`` of an earlier one goes on from there. Orders created more than ``late`` before the
+    latest one of earlier runs may be left out. With ``last``, no more orders will come and all windows are emitted.
+    """
+    prepare(spark)
+    out = out or fresh_folder(spark, "brand-windows")
+    windows = brands.closed_windows(_brand_changes(spark, folder, out, last), late)
+    writer = windows.writeStream.format("parquet").option("path", f"{out}/windows").outputMode("append")
+    run_available(writer, f"{out}/checkpoint")
+    return read_stored(spark, f"{out}/windows", windows.schema)
+
+
+def exactly_once_sink(spark: SparkSession, folder: str, out: str = None) -> DataFrame:
+    """Brand revenue per window, committed batch by batch with the input position, read back.
 
-def exactly_once_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Brand deltas committed with their input position across a stop and restart, read back."""
-    return _brand_run(spark, folder, phases=2)
+    A run with the ``out`` of an earlier one, finished or stopped, goes on from there.
+    """
+    prepare(spark)
+    out = out or fresh_folder(spark, "brand-stream")
+    stream = _brand_changes(spark, folder, out, last=False)
+    series = CommittedSeries(spark, f"{out}/series", reports.brand_stat(stream).schema)
+    run_available(stream.writeStream.foreachBatch(brands.commit_to(series)), f"{out}/checkpoint")
+    return brands.summed(series)
 
 
 def _wide_run(spark: SparkSession, folder: str, as_of, late: str, phases: int = 1) -> wide.WideFact:
@@ -228,16 +212,9 @@ def _wide_run(spark: SparkSession, folder: str, as_of, late: str, phases: int =
     out = fresh_folder(spark, "wide-stream")
     wh = Warehouse(spark, folder, as_of)
     fact = wide.WideFact(spark, out, settled(wh.provinces()), settled(wh.users()), settled(wh.skus()), wh.wide().schema)
-    inputs = []
-    for name, table in (("headers", wh.raw.order_info), ("lines", wh.raw.order_detail)):
-        bounds = replay.segment_bounds(table, "arrival_time", REPLAY_SEGMENTS)
-        inputs.append((table, f"{out}/{name}", bounds, replay.segment_files(table, REPLAY_SEGMENTS)))
-    for phase in range(phases):
-        streams = []
-        for table, source, bounds, files in inputs:
-            part = bounds[len(bounds) * phase // phases : len(bounds) * (phase + 1) // phases]
-            replay.write_segments(table, source, "arrival_time", part, files)
-            streams.append(replay.read_stream(spark, source, table.schema, files))
+    headers = _arriving(spark, folder, "order_info", "arrival_time", f"{out}/headers", phases)
+    lines = _arriving(spark, folder, "order_detail", "arrival_time", f"{out}/lines", phases)
+    for streams in zip(headers, lines):
         run_available(wide.joined(*streams, late).writeStream.foreachBatch(fact.write), f"{out}/checkpoint")
     return fact
 
@@ -286,7 +263,7 @@ def stream_fan_out(spark: SparkSession, folder: str, as_of=defaults.AS_OF) -> Da
                 enriched.unpersist()
             orders.unpersist()
 
-    orders = _replay(spark, r.order_info, "arrival_time", f"{out}/orders_source")
+    orders = stream_table(spark, folder, "order_info")
     run_available(orders.writeStream.foreachBatch(orders_out), f"{out}/checkpoint_orders")
     fact = _wide_run(spark, folder, as_of, defaults.STREAM_LATENESS)
     counts = [

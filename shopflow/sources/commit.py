@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopflow.sources.keyed import BATCH_COLUMNS, KeyedTable, writer_name
 from shopflow.sources.tables import read_stored
@@ -21,12 +22,15 @@ PROGRESS = "run_id long, position long"
 
 
 class CommittedSeries:
-    """An append-only table of per-batch results under ``folder``."""
+    """An append-only table of per-batch results under ``folder``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``schema`` has the columns of the rows; it is needed only to read a table before its first batch.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.schema = None
+        self.schema = KeyedTable.with_batch(schema) if schema is not None else None
 
     def commit(self, rows: DataFrame, batch_id: int, position) -> bool:
         """Write a batch and its commit record; returns False for an empty batch.

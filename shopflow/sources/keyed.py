@@ -10,7 +10,7 @@ folder, which then serves as the table's base.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
@@ -29,6 +29,11 @@ def writer_name(spark: SparkSession) -> str:
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "job"
 
 
+def written_by(spark: SparkSession, batch_id: int) -> Column:
+    """Whether a stored version comes from this writer's batch ``batch_id``."""
+    return (F.col("writer") == F.lit(writer_name(spark))) & (F.col("batch_id") == F.lit(int(batch_id)))
+
+
 class KeyedTable:
     """A keyed table under ``folder``.
 

@@ -26,12 +26,34 @@ RAW_TABLES = (
     "sku_info",
 )
 
+# The most bytes of files that a micro-batch reads, and the setting that limits it by files instead.
+BATCH_BYTES = 2**40
+BATCH_FILES = "shopflow.stream.batchFiles"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table from ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A raw table as a stream: its stored files are read where they lie, oldest first."""
+    # Spark streams a table that is one file, not a folder of files, only when a pattern names it.
+    return stream_files(spark, f"{folder.rstrip('/')}/{name}[.]parquet", read_table(spark, folder, name).schema)
+
+
+def stream_files(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet files at ``path`` as a stream.
+
+    The position is kept in the checkpoint of the query that reads the stream: each file is read once, and files
+    added later are read by the next run. The setting ``shopflow.stream.batchFiles`` says how many files a
+    micro-batch takes; unless it is set, a micro-batch takes up to ``BATCH_BYTES``.
+    """
+    files = spark.conf.get(BATCH_FILES, None)
+    limit = ("maxFilesPerTrigger", files) if files else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(path)
+
+
 def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a table that jobs write to; with a declared schema, one that isn't written yet is empty.
 

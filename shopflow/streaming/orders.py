@@ -5,15 +5,11 @@ dimension enrichment as of arrival.
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
-from shopflow.functions.money import cents, from_cents, half_up_share
+from shopflow.functions.money import cents, half_up_share
 from shopflow.operators import dimensions as dims
 from shopflow.operators import orders as ords
 from shopflow.sources.keyed import KeyedTable
@@ -62,95 +58,6 @@ def join_headers_lines(
     return joined.select("order_detail_id", "order_id", "header_time", "line_time", *header_columns, *line_columns)
 
 
-ALLOCATION_OUTPUT = "order_detail_id long, order_id long, amount_cents long"
-ALLOCATION_STATE = "origin_sum long, amount_sum long, lines long, closed boolean, seen array<long>"
-
-
-def _half_up(part: int, paid: int, total: int) -> int:
-    if total == 0:
-        return 0
-    return (2 * part * paid + total) // (2 * total)
-
-
-def allocation_state_function(timeout_ms: int):
-    """The per-order state function of :func:`allocate_stream`.
-
-    State per order: running origin and amount sums in cents, lines seen,
-    whether the closing line was emitted, and the ids already allocated (an
-    order has few lines), so a redelivered line is not allocated twice.
-    Lines of a micro-batch are taken in line-id order. A line whose arrival
-    brings the running origin to the list total (with origin > 0, or being
-    the first line seen) closes the order and takes the amount paid minus
-    the amounts already emitted; every other line takes its half-up share.
-    Amounts arrive and leave as integer cents, so Python does integer
-    arithmetic only.
-    """
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        origin_sum, amount_sum, seen, closed, done = state.get if state.exists else (0, 0, 0, False, [])
-        done = set(int(i) for i in (done if done is not None else []))
-        chunks = list(batches)
-        rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks)
-        order = rows["order_detail_id"].to_numpy().argsort(kind="stable")
-        ids = rows["order_detail_id"].to_numpy()[order]
-        origins = rows["origin_cents"].to_numpy()[order]
-        paid = int(rows["paid_cents"].iat[0])
-        total = int(rows["total_cents"].iat[0])
-        out_ids, out_amounts = [], []
-        for line_id, origin in zip(ids.tolist(), origins.tolist()):
-            if line_id in done:
-                continue
-            done.add(line_id)
-            origin_sum += origin
-            seen += 1
-            if not closed and origin_sum == total and (origin > 0 or seen == 1):
-                amount = paid - amount_sum
-                closed = True
-            else:
-                amount = _half_up(origin, paid, total)
-            amount_sum += amount
-            out_ids.append(line_id)
-            out_amounts.append(amount)
-        latest = int(rows["event_ms"].max())
-        state.update((origin_sum, amount_sum, seen, closed, sorted(done)))
-        state.setTimeoutTimestamp(max(latest + timeout_ms, state.getCurrentWatermarkMs() + 1))
-        if out_ids:
-            yield pd.DataFrame({"order_detail_id": out_ids, "order_id": [int(key[0])] * len(out_ids), "amount_cents": out_amounts})
-
-    return step
-
-
-def allocate_stream(lines: DataFrame, lateness: str, timeout_ms: int) -> DataFrame:
-    """Allocated amounts for lines arriving over several micro-batches.
-
-    ``lines`` carries order_detail_id, order_id, sku_price, sku_num,
-    final_total_amount, original_total_amount and create_time. Cents are
-    computed on the JVM side; the state function is grouped by order id; an
-    order's state expires ``timeout_ms`` after its latest line in event time.
-    """
-    prepared = lines.select(
-        "order_detail_id",
-        "order_id",
-        (cents(F.col("sku_price")) * F.col("sku_num")).alias("origin_cents"),
-        cents(F.col("final_total_amount")).alias("paid_cents"),
-        cents(F.col("original_total_amount")).alias("total_cents"),
-        (F.unix_micros(F.col("create_time")) / 1000).cast("long").alias("event_ms"),
-        "create_time",
-    )
-    keyed = prepared.withWatermark("create_time", lateness).groupBy("order_id")
-    allocated = keyed.applyInPandasWithState(
-        allocation_state_function(timeout_ms),
-        ALLOCATION_OUTPUT,
-        ALLOCATION_STATE,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    return allocated.select("order_detail_id", "order_id", from_cents(F.col("amount_cents")).alias("final_detail_amount"))
-
-
 def buyer_state_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The first order of each buyer and the batch that brought it."""
     schema = StructType([StructField(c, LongType()) for c in ("user_id", "first_order_id", "first_batch")])

@@ -11,7 +11,7 @@ from shopflow.functions.money import cents
 from shopflow.functions.timeparts import utc_date
 from shopflow.operators import orders as ords
 from shopflow.sources import topic
-from shopflow.sources.keyed import KeyedTable, writer_name
+from shopflow.sources.keyed import KeyedTable, written_by
 from shopflow.streaming import orders as sorders
 
 WIDE_TOPIC = "DWS_ORDER_WIDE"
@@ -54,7 +54,7 @@ class WideFact:
             if not days:
                 return
             self.table.write_batch(self._completed(self._flagged(lines, batch_id), days, batch_id), batch_id)
-            stored = self._versions(days).filter(self._written_by(batch_id)).select(*ords.WIDE_COLUMNS)
+            stored = self._versions(days).filter(written_by(self.table.spark, batch_id)).select(*ords.WIDE_COLUMNS)
             value = J.to_message(*ords.WIDE_COLUMNS)
             topic.publish(topic.messages(stored, WIDE_TOPIC, F.col("order_id"), value), self.topics, batch_id)
         finally:
@@ -63,9 +63,6 @@ class WideFact:
     def _versions(self, days: list) -> DataFrame:
         return self.table.versions().filter(F.col("dt").isin(days))
 
-    def _written_by(self, batch_id: int):
-        return (F.col("writer") == writer_name(self.table.spark)) & (F.col("batch_id") == batch_id)
-
     def _flagged(self, lines: DataFrame, batch_id: int) -> DataFrame:
         """The lines with the first-order flag of their order; new buyers are kept."""
         orders = lines.select(F.col("order_id").alias("id"), "user_id", "create_time").distinct()
@@ -81,7 +78,7 @@ class WideFact:
 
         Earlier lines of an order are looked up in the wide table, on the days of this batch only.
         """
-        earlier = self._versions(days).filter(~self._written_by(batch_id)).join(lines.select("order_id").distinct(), "order_id", "left_semi")
+        earlier = self._versions(days).filter(~written_by(self.table.spark, batch_id)).join(lines.select("order_id").distinct(), "order_id", "left_semi")
         sums = earlier.groupBy("order_id").agg(
             F.count(F.lit(1)).alias("earlier_lines"),
             F.sum(cents(F.col("sku_price")) * F.col("sku_num")).alias("earlier_origin"),

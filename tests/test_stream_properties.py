@@ -8,6 +8,8 @@ from collections import defaultdict
 from decimal import Decimal
 
 from shopflow.plans import queries, streams
+from shopflow.sources import replay
+from shopflow.sources.tables import BATCH_FILES, RAW_TABLES
 from tests.compare import duck
 
 START_LOGS = """
@@ -57,9 +59,22 @@ def test_dau_stream_resume_rules(spark, odd):
     _check_dau_stream(streams.stream_resume(spark, odd).collect(), odd)
 
 
-@pytest.mark.parametrize("variant", ["stream_allocate", "stream_allocate_per_order_state"])
-def test_stream_allocation_adds_up(spark, odd, variant):
-    got = {r["order_detail_id"]: r for r in getattr(streams, variant)(spark, odd).collect()}
+@pytest.fixture
+def in_parts(spark, odd, tmp_path):
+    """The odd tables with orders and lines in files by time of arrival, one file for each micro-batch."""
+    for name in RAW_TABLES:
+        table, target = spark.read.parquet(f"{odd}/{name}.parquet"), str(tmp_path / f"{name}.parquet")
+        if name in ("order_info", "order_detail"):
+            replay.write_segments(table, target, "arrival_time", replay.segment_bounds(table, "arrival_time", 4), 1)
+        else:
+            table.write.parquet(target)
+    spark.conf.set(BATCH_FILES, "1")
+    yield str(tmp_path)
+    spark.conf.unset(BATCH_FILES)
+
+
+def test_stream_allocation_adds_up(spark, odd, in_parts):
+    got = {r["order_detail_id"]: r for r in streams.stream_allocate(spark, in_parts).collect()}
     con = duck(odd)
     lines = con.execute(
         "SELECT l.id, l.order_id, l.order_price, l.sku_num, h.final_total_amount, h.original_total_amount "
@@ -83,8 +98,8 @@ def test_stream_allocation_adds_up(spark, odd, variant):
             assert sum(got[lid]["final_detail_amount"] for lid, *_ in items) == paid, oid
 
 
-def test_stream_first_order_one_per_buyer(spark, odd):
-    rows = streams.stream_first_order(spark, odd).collect()
+def test_stream_first_order_one_per_buyer(spark, in_parts):
+    rows = streams.stream_first_order(spark, in_parts).collect()
     firsts = defaultdict(int)
     for r in rows:
         firsts[r["user_id"]] += r["if_first_order"] == "1"
@@ -116,8 +131,8 @@ def test_hourly_map_matches_hourly_rows(spark, odd):
     assert maps["order_amount"] == gmv
 
 
-def test_fan_out_reaches_every_sink(spark, odd):
-    counts = {r["sink"]: r["rows"] for r in streams.stream_fan_out(spark, odd).collect()}
+def test_fan_out_reaches_every_sink(spark, odd, in_parts):
+    counts = {r["sink"]: r["rows"] for r in streams.stream_fan_out(spark, in_parts).collect()}
     con = duck(odd)
     orders = con.execute("SELECT count(DISTINCT id), count(DISTINCT user_id) FROM order_info").fetchone()
     wide = con.execute(
