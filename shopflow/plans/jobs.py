@@ -77,6 +77,31 @@ def collect_logs(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return collected.messages.versions()
 
 
+def decoded_log_job(spark: SparkSession, folder: str, out: str = None) -> DataFrame:
+    """Typed fields of every distinct log message; unreadable ones are stored apart, with their raw value."""
+    prepare(spark)
+    decoded = logs.decode(Tables(spark, folder).app_log).withColumn("reject", F.col("reject_reason").isNotNull())
+    columns = ["msg_offset", *logs.COMMON_FIELDS, "ts", "has_start", "reject_reason"]
+    rows = decoded.select(*columns, F.when(F.col("reject"), F.col("value")).alias("value"), "reject").distinct()
+    return _rejects_apart(rows, "msg_offset", _out(spark, out, "decoded-log")).select(*columns)
+
+
+def decoded_orders_job(spark: SparkSession, folder: str, out: str = None) -> DataFrame:
+    """Order-header inserts of the change feed as typed headers; rows without a usable id are stored apart, as they came."""
+    prepare(spark)
+    decoded = changes.decode_order_inserts(Tables(spark, folder).binlog)
+    rows = decoded.withColumn("data", F.when(F.col("reject"), F.col("data")))
+    stored = _rejects_apart(rows, "seq", _out(spark, out, "decoded-orders"))
+    return stored.where(~F.col("reject")).select(*changes.ORDER_HEADER_COLUMNS)
+
+
+def _rejects_apart(rows: DataFrame, key: str, folder: str) -> DataFrame:
+    """Store decoded rows in one pass, with a folder of their own for those marked ``reject``, and read them back."""
+    table = KeyedTable(rows.sparkSession, folder, [key], [key], partition="reject", schema=rows.schema)
+    table.write_batch(rows, 0)
+    return table.versions()
+
+
 def log_archive(spark: SparkSession, folder: str, out: str = None) -> DataFrame:
     """Archive every distinct raw line by UTC day of arrival and read the archive back."""
     prepare(spark)

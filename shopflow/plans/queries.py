@@ -375,9 +375,9 @@ def device_retention(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.device_retention(_wh(spark, folder).raw.app_log)
 
 
-def visits(spark: SparkSession, folder: str) -> DataFrame:
-    """Visits of each device, cut where it is silent for more than 30 minutes."""
-    return behaviour.visits(_wh(spark, folder).raw.app_log)
+def visits(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each device, cut where it is silent for more than ``gap_minutes``."""
+    return behaviour.visits(_wh(spark, folder).raw.app_log, gap_minutes)
 
 
 def page_funnel(spark: SparkSession, folder: str, steps=defaults.FUNNEL_PAGES) -> DataFrame:

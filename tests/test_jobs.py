@@ -15,6 +15,8 @@ from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
 
 JOBS = [
     ("log_collect_job", "log_routes"),
+    ("decoded_log_job", "decode_app_log"),
+    ("decoded_orders_job", "decode_order_changes"),
     ("dau_job", "daily_active_devices"),
     ("daily_keyed_sink", "latest_start_per_device_day"),
     ("maxwell_route_job", "maxwell_route"),
@@ -41,6 +43,20 @@ def test_job_output_and_rerun(spark, odd, tmp_path, job, statement):
     assert_same(again, first, job + " rerun")
 
 
+def test_unreadable_rows_are_kept_as_they_came(spark, odd, tmp_path):
+    jobs.decoded_log_job(spark, odd, str(tmp_path / "log"))
+    kept = spark.read.parquet(str(tmp_path / "log" / "batches")).where("reject = 'true'").select("msg_offset", "value")
+    expected = "SELECT DISTINCT msg_offset, value FROM app_log JOIN (" + expected_sql.statement("decode_app_log").strip().rstrip(";") + ") USING (msg_offset) WHERE reject_reason IS NOT NULL"
+    assert kept.count() > 0
+    assert_same(rows_of_spark(kept), rows_of_duck(duck(odd), expected), "rejected messages")
+    # A change made up for the test: its order has no id.
+    row = spark.createDataFrame([(-1, "order_info", "insert", '{"id": "none", "order_status": "1001"}')], "seq long, table string, type string, data string")
+    row.write.parquet(str(tmp_path / "in" / "binlog.parquet"))
+    assert jobs.decoded_orders_job(spark, str(tmp_path / "in"), str(tmp_path / "orders")).count() == 0
+    refused = spark.read.parquet(str(tmp_path / "orders" / "batches")).where("reject = 'true'")
+    assert [tuple(r) for r in refused.select("seq", "data").collect()] == [(-1, '{"id": "none", "order_status": "1001"}')]
+
+
 def test_topic_sink_publishes_enriched_headers(spark, odd, tmp_path):
     back = jobs.topic_sink(spark, odd, str(tmp_path / "topic")).collect()
     found = duck(odd).execute(expected_sql.statement("enriched_orders"))

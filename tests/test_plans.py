@@ -110,3 +110,10 @@ def test_stored_wide_fact_is_pruned_by_day(spark, odd, tmp_path):
     plan = plan_of(reports.gmv_total(wide, "2025-11-10"))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "PartitionFilters: [isnotnull(dt" in scan and "2025-11-10" in scan
+
+
+def test_visits_of_a_busy_device_are_spread_by_hour(spark, tiny):
+    """Messages are shuffled by device and hour; only what they were combined to is shuffled by device."""
+    plan = queries.visits(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    by_device = [line for line in plan.splitlines() if "Exchange hashpartitioning(mid#" in line]
+    assert len(by_device) == 2 and "_hour#" in by_device[1] and "_hour#" not in by_device[0]
