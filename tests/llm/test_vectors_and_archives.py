@@ -33,6 +33,19 @@ def test_nearest_match_brute_force(spark, monkeypatch):
     assert neighbours.nearest(df.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_nearest_replicates_no_vectors_through_the_driver(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.normal(size=4).tolist()) for i in range(400)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    search = lambda: neighbours.nearest(df, F.col("vec_id") % 10 == 0, 5)
+    whole = search().collect()
+    for name, size in (("QUERY_TILE", 9), ("CANDIDATE_TILE", 30), ("QUERY_BLOCK", 4), ("CANDIDATE_BLOCK", 11)):
+        monkeypatch.setattr(neighbours, name, size)
+    found = search()
+    assert sorted(found.collect()) == sorted(whole) and len(whole) == 200
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_pages_come_back_from_archives(spark, monkeypatch):
     monkeypatch.setattr(web_archives, "RECORDS", 3)
     # Made-up pages: copies, separators inside payloads, one longer than several segments.
