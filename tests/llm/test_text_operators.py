@@ -233,8 +233,7 @@ def test_languages_are_told_apart_and_noise_is_rejected(spark, none):
     assert {r["lang_pred"] for r in language.identified(train, nothing).collect()} == {"und"}
 
 
-def test_rare_languages_reject_noise_too(spark, monkeypatch):
-    monkeypatch.setattr(language, "CALIBRATION_ROWS", 50)
+def test_rare_languages_reject_noise_too(spark):
     random.seed(10)
     rare = [f"r{k}" for k in range(6)]
     rows = [(k, sentence("xa"), "xa") for k in range(600)] + [(1000 + k, sentence("xb"), lang) for k, lang in enumerate(rare * 2)]
@@ -242,6 +241,18 @@ def test_rare_languages_reject_noise_too(spark, monkeypatch):
     assert found.languages == [*rare, "xa"] and np.isfinite(found.limits).all()
 
 
+def test_every_text_counts_for_what_is_usual(spark):
+    random.seed(12)
+    # A few long texts among many short ones weigh more than all others together.
+    texts = ["".join(random.choices("abcdefghij", k=6)) for _ in range(12_000)] + [sentence("xa", 2_000) for _ in range(12)]
+    found = language.trained(spark.createDataFrame([(k, text, "xa") for k, text in enumerate(texts)], "doc_id long, text string, lang string"))
+    bits, letters = found.entropies(pa.array(texts))
+    usual = np.average(bits[:, 0], weights=letters)
+    judged = (bits[:, 0] * letters + usual * language.PRIOR_LETTERS) / (letters + language.PRIOR_LETTERS)
+    assert abs(found.usual[0] - usual) < 1e-3
+    assert abs(found.limits[0] - 1 - np.quantile(judged, 0.999)) < 2e-3
+
+
 def test_letter_probabilities_add_up():
     letters, starts = language.grams(plain_words(pa.array(["banana bandana cabana"])).distinct)
     model = language.LetterModel(*np.unique(letters, axis=0, return_counts=True))
