@@ -110,6 +110,20 @@ def test_network_recognises_held_out_secrets(spark):
     assert secrets.secrets(docs).count() == 4
 
 
+def test_network_judges_what_patterns_find(spark):
+    # Made-up credentials among ordinary long words.
+    rng = np.random.default_rng(8)
+    key = lambda: "".join(rng.choice(list("0123456789abcdefXYZKLM"), 30))
+    examples = [('token = "', key(), '" ok') if n % 2 else ("and the ", "international-" + "er" * rng.integers(1, 9), " of") for n in range(400)]
+    net = secrets.fitted(examples, np.arange(400) % 2)
+    docs = spark.createDataFrame([(1, f'token = "{key()}" ok'), (2, "password: international-erererer of")], "doc_id long, text string")
+    found = {r["doc_id"]: r["spans"] for r in secrets.judged(secrets.findings(docs), net).collect()}
+    assert [[(s["kind"], s["confirmed"]) for s in found[k]] for k in (1, 2)] == [[("assign", True)], [("assign", False)]]
+    assert found[2][0]["score"] < net.threshold <= found[1][0]["score"] < 1
+    unjudged = secrets.judged(secrets.findings(docs), None).collect()
+    assert [[(s["kind"], s["score"], s["confirmed"]) for s in r["spans"]] for r in unjudged] == [[("assign", None, None)]] * 2
+
+
 def test_near_copies_equal_all_pairs(spark):
     # Texts of random words: edited copies, and unrelated texts that all quote one passage.
     rng = np.random.default_rng(3)
