@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Rows that make a file of their own worthwhile.
+FILE_ROWS = 10_000
+
 
 def segment_bounds(table: DataFrame, order: str, segments: int) -> list:
     """Equal-width ``[lo, hi)`` ranges of the numeric ``order`` column covering the table."""
@@ -30,8 +33,12 @@ def segment_bounds(table: DataFrame, order: str, segments: int) -> list:
 
 
 def segment_files(table: DataFrame, segments: int) -> int:
-    """Files of a segment: as many as give each task about what a task of the table's scan reads."""
-    return max(1, -(-table.rdd.getNumPartitions() // segments))
+    """Files of a segment: one for each core, or more if a task would read more than one of the table's scan.
+
+    With fewer than ``FILE_ROWS`` rows for each core, there are fewer files.
+    """
+    cores = min(table.sparkSession.sparkContext.defaultParallelism, table.count() // (segments * FILE_ROWS))
+    return max(1, cores, -(-table.rdd.getNumPartitions() // segments))
 
 
 def write_segments(table: DataFrame, folder: str, order: str, bounds: list, files: int) -> int:

@@ -148,6 +148,12 @@ def test_fan_out_reaches_every_sink(spark, odd, in_parts):
     }
 
 
+def test_segments_have_a_file_for_every_core(spark):
+    table = spark.range(4 * 4 * replay.FILE_ROWS, numPartitions=1)
+    assert replay.segment_files(table, 4) == spark.sparkContext.defaultParallelism == 4
+    assert replay.segment_files(table.limit(100), 4) == 1
+
+
 def test_resume_equals_one_run(spark, odd):
     once = sorted(tuple(r) for r in streams.dau_dedup_stream(spark, odd).collect())
     resumed = sorted(tuple(r) for r in streams.stream_resume(spark, odd).collect())
