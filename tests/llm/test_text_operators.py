@@ -172,6 +172,20 @@ def test_near_copies_form_groups(spark, none):
     assert near_copies.groups(none).count() == 0 and near_copies.one_of_each(none).columns == none.columns
 
 
+def test_texts_without_near_copies_are_not_shuffled(spark):
+    random.seed(12)
+    docs = spark.createDataFrame([(k, " ".join(f"{random.getrandbits(40):x}" for _ in range(4000))) for k in range(300)], "doc_id long, text string").localCheckpoint()
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        return {f.getName(): f.length() for f in (files.apply(i) for i in range(files.size())) if f.getName().startswith("shuffle_")}
+
+    before = shuffled()
+    assert near_copies.one_of_each(docs).selectExpr("sum(length(text))").first()[0] > 12_000_000
+    assert sum(size for name, size in shuffled().items() if name not in before) < 6_000_000
+
+
 def test_near_copies_are_found_beside_texts_that_quote_them(spark):
     random.seed(7)
     text = lambda n: [f"w{random.randrange(9000)}" for _ in range(n)]
