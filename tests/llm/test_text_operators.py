@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -186,6 +187,17 @@ def test_texts_without_near_copies_are_not_shuffled(spark):
     assert sum(size for name, size in shuffled().items() if name not in before) < 6_000_000
 
 
+def test_long_batches_take_little_memory():
+    random.seed(13)
+    texts = [" ".join(f"w{random.randrange(9000)}" for _ in range(5000)) for _ in range(300)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(300)), pa.array(texts)], ["doc_id", "text"])
+    tracemalloc.start()
+    assert sum(part.num_rows for part in near_copies._sketched(iter([batch]))) == 300
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60_000_000
+
+
 def test_near_copies_are_found_beside_texts_that_quote_them(spark):
     random.seed(7)
     text = lambda n: [f"w{random.randrange(9000)}" for _ in range(n)]
