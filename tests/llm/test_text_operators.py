@@ -229,6 +229,15 @@ def test_sketches_meet_at_the_stated_likeness():
     assert np.mean([(sketches[k] == sketches[300 + k]).any() for k in pairs]) >= 0.98
 
 
+def test_linked_texts_are_not_compared_again(spark, monkeypatch):
+    random.seed(14)
+    base, compared, verified = [f"w{random.randrange(9000)}" for _ in range(200)], [], near_copies._verified
+    docs = spark.createDataFrame([(k, " ".join(w if random.random() > 0.02 else "new" for w in base)) for k in range(40)], "doc_id long, text string")
+    monkeypatch.setattr(near_copies, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    assert {r["links"] for r in near_copies.groups(docs).collect()} == {39}
+    assert sum(compared) == 39
+
+
 def test_chains_of_links_share_a_label(spark):
     key = lambda k: bytes([k * 37 % 251])
     links = spark.createDataFrame([(key(k), key(k + 1)) for k in range(60) if k != 30], "one binary, other binary")
